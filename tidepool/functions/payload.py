@@ -22,7 +22,12 @@ JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 
 def decode_payload(value: Column) -> Column:
     """Bytes to UTF-8 text; invalid byte sequences become the replacement character."""
-    return value.cast("string")
+    return F.make_valid_utf8(value.cast("string"))
+
+
+def is_utf8(value: Column) -> Column:
+    """True when the bytes are valid UTF-8 (NULL for NULL)."""
+    return F.is_valid_utf8(value.cast("string"))
 
 
 def encode_payload(text: Column) -> Column:
