@@ -139,3 +139,17 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     for frame in frames[1:]:
         out = out.unionByName(frame, allowMissingColumns=True)
     return out
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """The named table of ``data_dir`` as a file stream (new files are picked up as they land).
+
+    The schema is taken from the stored files' footers, so no data is scanned to infer it.
+    """
+    use_utc(spark)
+    schema = spark.read.parquet(table_path(data_dir, name)).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(data_dir)
