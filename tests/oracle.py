@@ -33,11 +33,13 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
 
 
 def normalize(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return None
+        if v.is_integer():
+            return int(v)
         return round(v, 6)
     if isinstance(v, pd.Timestamp):
         if v is pd.NaT:

@@ -35,14 +35,15 @@ def apply_defaults(rows: DataFrame, defaults: Mapping[str, Column]) -> DataFrame
 def assign_ids(rows: DataFrame, target: DataFrame, id_col: str, order: Sequence[Column]) -> DataFrame:
     """Give new rows increasing ids after the current maximum of ``target``, in ``order``.
 
-    The numbering is a ``row_number`` over the new rows only: batches of inserted rows are small
-    next to the table, which is read once for its maximum (a single aggregated value).
+    The table is read once for its maximum, a single aggregated value fetched as a scalar. The
+    numbering is a ``row_number`` over the new rows only, which are an insert batch given by the
+    caller (rows typed in, or a form's submissions), not a table-sized input.
     """
-    current = target.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_max_id"))
+    current = target.agg(F.max(id_col)).first()[0] or 0
     numbered = rows.withColumn("_pos", F.row_number().over(Window.orderBy(*order)))
-    return (numbered.crossJoin(F.broadcast(current))
-            .withColumn(id_col, (F.col("_max_id") + F.col("_pos")).cast(target.schema[id_col].dataType))
-            .drop("_max_id", "_pos"))
+    return (numbered.withColumn(id_col, (F.lit(current) + F.col("_pos"))
+                                .cast(target.schema[id_col].dataType))
+            .drop("_pos"))
 
 
 def update_rows(df: DataFrame, assignments: Mapping[str, Column], where: Column | None = None) -> DataFrame:
@@ -71,21 +72,25 @@ def id_list(spark, ids: Sequence, name: str, data_type: str = "bigint") -> DataF
 
 
 def audit_changes(before: DataFrame, after: DataFrame, key: str, as_of: str | dt.datetime,
-                  compare: Sequence[str] | None = None) -> DataFrame:
+                  compare: Sequence[str] | None = None, after_time: str | None = None) -> DataFrame:
     """A ``key, action, changed_at`` row per key inserted, updated or deleted.
 
     A full outer join on the key; rows compare on ``compare`` (all columns by default) with NULL
-    equal to NULL, so an update that changes nothing gives no row.
+    equal to NULL, so an update that changes nothing gives no row. ``changed_at`` is ``as_of``,
+    or for inserts and updates the ``after_time`` column of the new row when one is named.
     """
     cols = [c for c in (compare or before.columns) if c != key]
     b = before.select(F.col(key).alias("_k"), F.struct(*cols).alias("_b"), F.lit(True).alias("_in_b"))
-    a = after.select(F.col(key).alias("_k2"), F.struct(*cols).alias("_a"), F.lit(True).alias("_in_a"))
+    a = after.select(F.col(key).alias("_k2"), F.struct(*cols).alias("_a"), F.lit(True).alias("_in_a"),
+                     (F.col(after_time) if after_time else F.lit(None).cast("timestamp")).alias("_t"))
     joined = b.join(a, F.col("_k") == F.col("_k2"), "full_outer")
     action = (F.when(F.col("_in_b").isNull(), F.lit("INSERT"))
               .when(F.col("_in_a").isNull(), F.lit("DELETE"))
               .when(~F.col("_b").eqNullSafe(F.col("_a")), F.lit("UPDATE")))
+    stamp = ts_literal(as_of)
+    changed_at = F.when(F.col("_in_a").isNull(), stamp).otherwise(F.coalesce(F.col("_t"), stamp))
     return (joined.select(F.coalesce("_k", "_k2").alias(key), action.alias("action"),
-                          ts_literal(as_of).alias("changed_at"))
+                          changed_at.alias("changed_at"))
             .where(F.col("action").isNotNull()))
 
 
