@@ -60,8 +60,10 @@ def delete_rows(df: DataFrame, where: Column | None = None, keys: DataFrame | No
     if where is not None:
         out = out.where(~F.coalesce(where, F.lit(False)))
     if keys is not None:
-        out = out.join(keys.select(*on).where(F.greatest(*[F.col(k).isNotNull() for k in on])),
-                       list(on), "left_anti")
+        present = keys.select(*on)
+        for k in on:
+            present = present.where(F.col(k).isNotNull())
+        out = out.join(present.distinct(), list(on), "left_anti")
     return out
 
 
@@ -123,3 +125,67 @@ def reconcile_tables(source: DataFrame, copy: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.greatest(F.col("_s") - F.col("_c"), F.lit(0))), F.lit(0)).cast("long").alias("missing"),
         F.coalesce(F.sum(F.greatest(F.col("_c") - F.col("_s"), F.lit(0))), F.lit(0)).cast("long").alias("extra"))
     return totals.withColumn("same", (F.col("missing") == 0) & (F.col("extra") == 0))
+
+
+def _rename(spark, source: str, target: str) -> bool:
+    """Move a folder with the Hadoop file system: a single metadata operation on HDFS and local
+    disks, so readers of ``target`` see the whole folder or nothing."""
+    jvm = spark._jvm
+    src = jvm.org.apache.hadoop.fs.Path(source)
+    fs = src.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.rename(src, jvm.org.apache.hadoop.fs.Path(target))
+
+
+def _rows_in(spark, path: str) -> int:
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    if not p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p):
+        return 0
+    return spark.read.parquet(path).count()
+
+
+LOAD_REPORT_SCHEMA = "status string, written bigint, failed bigint"
+
+
+def load_checked(spark, batch: DataFrame, rules, target: str, drop: Sequence[str] = ()) -> DataFrame:
+    """Write a whole batch to ``target`` only if no row breaks a rule; otherwise write nothing.
+
+    One aggregation counts the rows that break a rule. A clean batch is written to a staging
+    folder next to the target and renamed into place. Returns one row: ``status`` ('committed'
+    or 'rolled_back'), ``written`` (rows in the target afterwards) and ``failed``.
+    """
+    from tidepool.operators.quality import failed_rules
+
+    failed = batch.where(F.size(failed_rules(rules)) > 0).count()
+    if failed == 0:
+        staging = f"{target.rstrip('/')}-staging"
+        batch.drop(*drop).write.mode("errorifexists").parquet(staging)
+        if not _rename(spark, staging, target):
+            raise RuntimeError(f"could not publish {staging} as {target}")
+        status = "committed"
+    else:
+        status = "rolled_back"
+    return spark.createDataFrame([(status, _rows_in(spark, target), failed)], LOAD_REPORT_SCHEMA)
+
+
+def apply_all_or_nothing(spark, df: DataFrame, assignments: Mapping[str, Column],
+                         fits: Mapping[str, tuple[int, int]], dest: str) -> tuple[DataFrame, str]:
+    """Apply ``assignments`` to every row only if every new value fits its declared decimal type.
+
+    Returns the table after the change and 'committed', written to ``dest``; or, when a value
+    would overflow, the unchanged table and 'rolled_back' (nothing is written).
+    """
+    from tidepool.operators.quality import fits_decimal
+
+    changed = df.withColumns({f"_new_{c}": e for c, e in assignments.items()})
+    broken = F.lit(False)
+    for c, (p, s) in fits.items():
+        new = F.col(f"_new_{c}")
+        broken = broken | (new.isNotNull() & ~fits_decimal(new, p, s))
+    if changed.where(broken).limit(1).count() > 0:
+        return df, "rolled_back"
+    result = changed.select(*[
+        F.col(f"_new_{c}").cast(df.schema[c].dataType).alias(c) if c in assignments else F.col(c)
+        for c in df.columns])
+    result.write.mode("errorifexists").parquet(dest)
+    return spark.read.parquet(dest), "committed"

@@ -44,9 +44,9 @@ class TableSpec:
 
 
 def fits_decimal(col: Column, precision: int, scale: int) -> Column:
-    """True when the value fits ``decimal(precision, scale)`` without loss."""
+    """True when the value fits ``decimal(precision, scale)`` without loss; NULL for NULL."""
     target = col.try_cast(f"decimal({precision},{scale})")
-    return target.isNotNull() & (target == col)
+    return F.when(col.isNotNull(), F.coalesce(target == col, F.lit(False)))
 
 
 def failed_rules(rules: Sequence[Rule]) -> Column:

@@ -84,7 +84,7 @@ def scan_json(spark: SparkSession, path: str, schema: StructType | str | None =
 
 def scan_text(spark: SparkSession, path: str, whole: bool = True) -> DataFrame:
     """UTF-8 text objects; ``whole`` gives one row per object with its full text."""
-    df = spark.read.option("wholetext", whole).text(path)
+    df = spark.read.text(path, wholetext=whole)
     return df.withColumn("path", F.input_file_name()) if whole else df
 
 
