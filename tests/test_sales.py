@@ -22,6 +22,8 @@ EXACT = [
     (sales.parquet_scan, sales.PARQUET_SCAN_SQL, False),
     (sales.csv_roundtrip, sales.ALL_SALES_SQL, False),
     (sales.copy_reconcile, sales.COPY_RECONCILE_SQL, False),
+    (sales.user_segments, sales.USER_SEGMENTS_SQL, False),
+    (sales.orders_above_user_mean, sales.ORDERS_ABOVE_USER_MEAN_SQL, False),
 ]
 
 

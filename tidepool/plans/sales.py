@@ -10,6 +10,8 @@ compares the two.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -402,3 +404,90 @@ SELECT count(*) AS source_rows, count(*) AS copy_rows, CAST(0 AS BIGINT) AS miss
        CAST(0 AS BIGINT) AS extra, true AS same
 FROM shop_transactions
 """
+
+
+def jdbc_copy(spark: SparkSession, data_dir: str, url: str, table: str = "shop_transactions",
+              batch_size: int = 10000, read_parts: int = 8,
+              properties: dict[str, str] | None = None) -> DataFrame:
+    """Copy the sales lines (one per transaction) into a database table and read them back.
+
+    The insert runs from every task in batches; the read splits ``transaction_id`` into
+    ``read_parts`` ranges between its smallest and largest value, one query per task.
+    """
+    from tidepool.sinks.jdbc import write_jdbc
+    from tidepool.sources.tables import scan_jdbc
+
+    rows = unique_sales(spark, data_dir)
+    write_jdbc(rows, url, table, batch_size=batch_size, properties=properties)
+    bounds = rows.agg(F.min("transaction_id"), F.max("transaction_id")).first()
+    back = scan_jdbc(spark, url, table, split_on="transaction_id", lower=bounds[0], upper=bounds[1],
+                     parts=read_parts, properties=properties)
+    return back.select(*[F.col(c).cast(t) for c, t in rows.dtypes])
+
+
+# --- SQL composition: named sub-results and correlated subqueries ----------------------------
+
+def run_sql(spark: SparkSession, sql: str, views: dict[str, DataFrame],
+            args: dict[str, object] | None = None) -> DataFrame:
+    """Run a SQL statement over DataFrames registered as temporary views, with named parameters."""
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql, args=args or {})
+
+
+USER_SEGMENTS_QUERY = """
+WITH spend AS (
+  SELECT user_id, sum(total_amount) AS spend FROM sales_lines GROUP BY user_id),
+segments AS (
+  SELECT user_id, spend,
+         CASE WHEN spend < :small THEN 'small' WHEN spend < :large THEN 'medium' ELSE 'large' END AS segment
+  FROM spend)
+SELECT segment, count(*) AS users, CAST(sum(spend) AS DECIMAL(20,2)) AS spend
+FROM segments GROUP BY segment
+"""
+
+
+def user_segments(spark: SparkSession, data_dir: str, small: str = "1000.00",
+                  large: str = "10000.00") -> DataFrame:
+    """Users per spend segment (below ``small``, below ``large``, the rest), with their spend.
+
+    Written as named sub-results (a CTE) with the thresholds as SQL parameters.
+    """
+    return run_sql(spark, USER_SEGMENTS_QUERY, {"sales_lines": unique_sales(spark, data_dir)},
+                   {"small": Decimal(small), "large": Decimal(large)})
+
+
+USER_SEGMENTS_SQL = """
+WITH t AS (SELECT DISTINCT ON (transaction_id) * FROM shop_transactions),
+spend AS (SELECT user_id, sum(total_amount) AS spend FROM t GROUP BY user_id),
+segments AS (SELECT user_id, spend,
+                    CASE WHEN spend < 1000.00 THEN 'small' WHEN spend < 10000.00 THEN 'medium' ELSE 'large' END AS segment
+             FROM spend)
+SELECT segment, count(*) AS users, CAST(sum(spend) AS DECIMAL(20,2)) AS spend FROM segments GROUP BY segment
+"""
+
+ORDERS_ABOVE_USER_MEAN_QUERY = """
+WITH orders AS (
+  SELECT user_id, order_id, sum(total_amount) AS order_total FROM sales_lines GROUP BY user_id, order_id)
+SELECT o.user_id, o.order_id, CAST(o.order_total AS DECIMAL(20,2)) AS order_total
+FROM orders o
+WHERE o.order_total > (SELECT avg(i.order_total) FROM orders i WHERE i.user_id = o.user_id)
+"""
+
+
+def orders_above_user_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose total is above the mean order total of the same user.
+
+    A correlated subquery: Catalyst rewrites it into an aggregate per user joined back on the
+    user, so the mean is computed once per user, combined map-side, not once per order.
+    """
+    return run_sql(spark, ORDERS_ABOVE_USER_MEAN_QUERY, {"sales_lines": unique_sales(spark, data_dir)})
+
+
+ORDERS_ABOVE_USER_MEAN_SQL = """
+WITH t AS (SELECT DISTINCT ON (transaction_id) * FROM shop_transactions),
+orders AS (SELECT user_id, order_id, sum(total_amount) AS order_total FROM t GROUP BY user_id, order_id)
+SELECT o.user_id, o.order_id, CAST(o.order_total AS DECIMAL(20,2)) AS order_total
+FROM orders o
+WHERE o.order_total > (SELECT avg(i.order_total) FROM orders i WHERE i.user_id = o.user_id)
+"""
