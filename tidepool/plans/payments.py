@@ -203,7 +203,7 @@ def session_totals(spark: SparkSession, data_dir: str, gap_seconds: int = 300) -
     payments = accepted(_payments(spark, data_dir)).select(
         "partition", "offset", "user_id", "amount", "event_time")
     numbered = sessions(payments, ["user_id"], "event_time", gap_seconds,
-                        tie_break=[F.col("partition"), F.col("offset")])
+                        tie_break=["partition", "offset"])
     gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(gap_seconds))
     return (numbered.groupBy("user_id", "session_no")
             .agg(F.min("event_time").alias("session_start"),

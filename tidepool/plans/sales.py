@@ -189,7 +189,7 @@ def user_running_total(spark: SparkSession, data_dir: str, chunk_seconds: int =
     """
     sales = unique_sales(spark, data_dir).select("transaction_id", "user_id", "created_at",
                                                  "total_amount")
-    out = prefix_aggregates(sales, ["user_id"], [F.col("created_at"), F.col("transaction_id")],
+    out = prefix_aggregates(sales, ["user_id"], ["created_at", "transaction_id"],
                             time_chunk("created_at", chunk_seconds),
                             sums={"running_total": F.col("total_amount")}, position="seq")
     return out.select("transaction_id", "user_id", "created_at", "seq",
