@@ -1,0 +1,47 @@
+"""Generated tables: repeatable under any partitioning, within their ranges, links distinct."""
+
+from pyspark.sql import functions as F
+
+from tidepool.operators.quality import check_references, check_unique
+from tidepool.sources import generate as gen
+from tests.oracle import spark_rows
+
+
+def test_sales_are_repeatable_and_consistent(spark):
+    a = gen.generate_sales(spark, 2000, seed=7, parts=3)
+    b = gen.generate_sales(spark, 2000, seed=7, parts=11)
+    assert sorted(spark_rows(a)[1]) == sorted(spark_rows(b)[1])
+    bad = a.where((F.col("total_amount") != F.col("quantity") * F.col("price"))
+                  | ~F.col("quantity").between(1, 5) | ~F.col("price").between(5, 500)
+                  | ~F.col("user_id").between(1, 5_000_000)).count()
+    assert bad == 0
+    span = a.agg(F.min("created_at"), F.max("created_at")).first()
+    assert (span[1] - span[0]).days <= 365
+    assert a.select("transaction_id").distinct().count() == 2000
+
+
+def test_messages_parse_as_their_kind(spark):
+    from tidepool.streaming.payments import parse_payments
+
+    records = gen.generate_messages(spark, "payments", 500, seed=3)
+    parsed = parse_payments(records)
+    assert parsed.where("reason IS NOT NULL").count() == 0
+    assert parsed.where("CAST(user_id AS INT) NOT BETWEEN 1 AND 9999").count() == 0
+    offsets = records.groupBy("partition").agg(F.min("offset"), F.max("offset"), F.count("*")).collect()
+    assert all(r[1] == 0 and r[2] == r[3] - 1 for r in offsets)
+
+
+def test_links_are_distinct_and_resolve(spark):
+    students = gen.generate_students(spark, 300, seed=5)
+    courses = gen.generate_courses(spark, 12, seed=5)
+    skills = gen.generate_skills(spark)
+    enrolled = gen.generate_links(students, "student_id", courses, "course_id", 1, 5, seed=5)
+    skilled = gen.generate_links(students, "student_id", skills, "skill_id", 1, 4, seed=5)
+    assert check_unique(enrolled, ["student_id", "course_id"], "enrollments").count() == 0
+    assert check_unique(skilled, ["student_id", "skill_id"], "student_skill_map").count() == 0
+    counts = [r[1] for r in enrolled.groupBy("student_id").count().collect()]
+    assert min(counts) >= 1 and max(counts) <= 5 and len(counts) == 300
+    assert check_references(enrolled, courses, "course_id", "course_id", "e.course_id",
+                            F.col("student_id")).count() == 0
+    emails = students.where(~F.col("email").rlike(r"^[a-z]+\.[a-z]+@[a-z]+\.example$")).count()
+    assert emails == 0
