@@ -43,12 +43,29 @@ FROM page_view_deltas GROUP BY 1, 2 HAVING sum(views) <> 0
 """
 
 
+def _stream(spark: SparkSession, data_dir: str, name: str, source: str | None,
+            max_files_per_trigger: int | None) -> DataFrame:
+    """Rows of table ``name`` as a stream, or of every Parquet file landing in ``source``."""
+    if not source:
+        return stream_table(spark, data_dir, name, max_files_per_trigger)
+    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet").schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source)
+
+
 def page_views_stream_merge(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the summed page-view table current as deltas arrive in micro-batches."""
+                            max_files_per_trigger: int | None = None,
+                            source: str | None = None) -> DataFrame:
+    """Keep the summed page-view table current as deltas arrive in micro-batches.
+
+    ``source`` is a landing folder of delta files; by default the stored deltas are streamed.
+    Rerunning with the same ``work_dir`` resumes after the last applied batch.
+    """
     work = work_dir or new_work_dir(spark, "page_views")
     table = BatchTable(f"{work}/deltas")
-    deltas = stream_table(spark, data_dir, PAGE_VIEWS, max_files_per_trigger)
+    deltas = _stream(spark, data_dir, PAGE_VIEWS, source, max_files_per_trigger)
     reduce = microbatch_reduce(PAGE_KEYS, [F.sum("views").alias("views")])
     drain(deltas.writeStream.foreachBatch(table.sink(reduce)), f"{work}/checkpoints/deltas")
     return merge_summing(table.read(spark).drop("batch"), PAGE_KEYS, ["views"])
@@ -72,11 +89,16 @@ PROFILES_LATEST_SQL = _LATEST_PROFILE_SQL.format(where="")
 
 
 def profiles_stream_latest(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the latest-version profile table current as profile rows arrive in micro-batches."""
+                           max_files_per_trigger: int | None = None,
+                           source: str | None = None) -> DataFrame:
+    """Keep the latest-version profile table current as profile rows arrive in micro-batches.
+
+    ``source`` is a landing folder of profile files; by default the stored rows are streamed.
+    Rerunning with the same ``work_dir`` resumes after the last applied batch.
+    """
     work = work_dir or new_work_dir(spark, "profiles")
     table = BatchTable(f"{work}/versions")
-    rows = stream_table(spark, data_dir, PROFILES, max_files_per_trigger)
+    rows = _stream(spark, data_dir, PROFILES, source, max_files_per_trigger)
 
     def reduce(batch: DataFrame) -> DataFrame:
         return merge_latest(batch, ["user_id"], latest_profile_order())

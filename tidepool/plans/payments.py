@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.payload import encode_json
 from tidepool.operators.sequences import sessions
 from tidepool.session import new_work_dir
-from tidepool.sources.topics import kafka_writer_options, topic_table_records
+from tidepool.sources.topics import kafka_writer_options, read_topic, topic_table_records
 from tidepool.streaming.payments import (PAYMENTS_TOPIC, accepted, parse_payments, parsed_objects,
                                          rejected, window_totals as windowed)
 from tidepool.streaming.runner import BatchTable, drain
@@ -22,14 +22,27 @@ from tidepool.streaming.runner import BatchTable, drain
 PUBLISHED_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 
 
-def _payments(spark: SparkSession, data_dir: str, stream: bool = False) -> DataFrame:
-    return parse_payments(topic_table_records(spark, data_dir, PAYMENTS_TOPIC, stream=stream))
+def _records(spark: SparkSession, data_dir: str, stream: bool, source: str | None = None,
+             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Payment records: from ``source`` (``kafka://...`` or a folder of topic-record files) when
+    given, else from the ``topic_records`` table of ``data_dir``."""
+    if source:
+        return read_topic(spark, source, PAYMENTS_TOPIC, stream=stream,
+                          max_files_per_trigger=max_files_per_trigger)
+    return topic_table_records(spark, data_dir, PAYMENTS_TOPIC, stream=stream,
+                               max_files_per_trigger=max_files_per_trigger)
+
+
+def _payments(spark: SparkSession, data_dir: str, stream: bool = False, source: str | None = None,
+              max_files_per_trigger: int | None = None) -> DataFrame:
+    return parse_payments(_records(spark, data_dir, stream, source, max_files_per_trigger))
 
 
 # --- streaming jobs ---------------------------------------------------------------------------
 
 def window_totals(spark: SparkSession, data_dir: str, every: str = "1 minute",
-                  delay: str = "2 minutes", work_dir: str | None = None) -> DataFrame:
+                  delay: str = "2 minutes", work_dir: str | None = None, source: str | None = None,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-user 1-minute payment totals under a 2-minute watermark, as a stored table.
 
     One stream aggregates accepted records in update mode; every micro-batch's changed totals are
@@ -38,7 +51,7 @@ def window_totals(spark: SparkSession, data_dir: str, every: str = "1 minute",
     """
     work = work_dir or new_work_dir(spark, "payment_window_totals")
     totals = BatchTable(f"{work}/totals")
-    parsed = _payments(spark, data_dir, stream=True)
+    parsed = _payments(spark, data_dir, True, source, max_files_per_trigger)
     drain(windowed(accepted(parsed), every=every, delay=delay).writeStream
           .outputMode("update").foreachBatch(totals.sink()), f"{work}/checkpoints/totals")
     drain(rejected(parsed).writeStream.format("parquet").option("path", f"{work}/rejects"),
@@ -64,12 +77,13 @@ FROM f WHERE event_time IS NOT NULL GROUP BY 1, 2, 3
 """
 
 
-def stream_messages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_messages(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                    source: str | None = None) -> DataFrame:
     """Each record's value as text, record by record, appended to a file sink."""
     work = work_dir or new_work_dir(spark, "payment_stream_messages")
     from tidepool.functions.payload import decode_payload
 
-    records = topic_table_records(spark, data_dir, PAYMENTS_TOPIC, stream=True)
+    records = _records(spark, data_dir, True, source)
     messages = records.select("partition", "offset", "timestamp",
                               decode_payload(F.col("value")).alias("message"))
     drain(messages.writeStream.format("parquet").option("path", f"{work}/messages"),

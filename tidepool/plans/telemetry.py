@@ -9,7 +9,7 @@ from tidepool.functions.payload import decode_payload, is_json_object, is_utf8,
 from tidepool.operators.changes import table_ready
 from tidepool.session import new_work_dir
 from tidepool.sources.tables import load_table
-from tidepool.sources.topics import topic_table_records
+from tidepool.sources.topics import read_topic, topic_table_records
 from tidepool.streaming.runner import drain
 
 PINGS_TOPIC = "vessel-pings"
@@ -23,16 +23,19 @@ def reading(value: Column) -> Column:
     return F.when(valid, number.cast("smallint"))
 
 
-def materialize(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def materialize(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                source: str | None = None) -> DataFrame:
     """Keep a telemetry table filled from the pings topic, one row per valid reading.
 
     The stream appends valid readings, stamped with their ingest time (never earlier than the
     broker's append time), to a Parquet table, and invalid records to a rejects folder. The file
     sink commits each micro-batch exactly once against the checkpoint, so a restart neither
-    loses nor repeats records.
+    loses nor repeats records. ``source`` (a landing folder or ``kafka://...``) replaces the
+    stored topic table as input; rerunning with the same ``work_dir`` resumes.
     """
     work = work_dir or new_work_dir(spark, "telemetry")
-    records = topic_table_records(spark, data_dir, PINGS_TOPIC, stream=True)
+    records = (read_topic(spark, source, PINGS_TOPIC) if source
+               else topic_table_records(spark, data_dir, PINGS_TOPIC, stream=True))
     parsed = records.select("partition", "offset", "timestamp", "value",
                             reading(F.col("value")).alias("random_int"))
     valid = parsed.where(F.col("random_int").isNotNull()).select(
