@@ -77,3 +77,22 @@ def microbatch_reduce(keys: Sequence[str], aggregates: Sequence[Column]
     def reduce(batch: DataFrame) -> DataFrame:
         return batch.groupBy(*keys).agg(*aggregates)
     return reduce
+
+
+def to_console(stream: DataFrame, mode: str = "append", rows: int = 20,
+               truncate: bool = False) -> DataStreamWriter:
+    """A writer that prints every micro-batch (for watching a job; attach a checkpoint)."""
+    return (stream.writeStream.format("console").outputMode(mode)
+            .option("numRows", rows).option("truncate", truncate))
+
+
+def compact(spark: SparkSession, table: BatchTable, merge: Callable[[DataFrame], DataFrame],
+            dest: str) -> str:
+    """Fold every stored micro-batch of ``table`` into one merged table at ``dest``.
+
+    ``merge`` is the table's merge rule (summing or latest version) applied to all stored rows;
+    the result is written to a new folder, so readers of the batch folders are never disturbed.
+    Later batches can be merged on top of it with the same rule.
+    """
+    merge(table.read(spark).drop(BATCH_COLUMN)).write.mode("errorifexists").parquet(dest)
+    return dest
