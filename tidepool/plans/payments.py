@@ -17,7 +17,7 @@ from tidepool.session import new_work_dir
 from tidepool.sources.topics import kafka_writer_options, read_topic, topic_table_records
 from tidepool.streaming.payments import (PAYMENTS_TOPIC, accepted, parse_payments, parsed_objects,
                                          rejected, window_totals as windowed)
-from tidepool.streaming.runner import BatchTable, drain
+from tidepool.streaming.runner import BatchTable, drain, drain_all
 
 PUBLISHED_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 
@@ -52,10 +52,11 @@ def window_totals(spark: SparkSession, data_dir: str, every: str = "1 minute",
     work = work_dir or new_work_dir(spark, "payment_window_totals")
     totals = BatchTable(f"{work}/totals")
     parsed = _payments(spark, data_dir, True, source, max_files_per_trigger)
-    drain(windowed(accepted(parsed), every=every, delay=delay).writeStream
-          .outputMode("update").foreachBatch(totals.sink()), f"{work}/checkpoints/totals")
-    drain(rejected(parsed).writeStream.format("parquet").option("path", f"{work}/rejects"),
-          f"{work}/checkpoints/rejects")
+    drain_all([
+        (windowed(accepted(parsed), every=every, delay=delay).writeStream
+         .outputMode("update").foreachBatch(totals.sink()), f"{work}/checkpoints/totals"),
+        (rejected(parsed).writeStream.format("parquet").option("path", f"{work}/rejects"),
+         f"{work}/checkpoints/rejects")])
     return totals.latest_per_key(spark, ["window_start", "user_id"]).select(
         "window_start", "window_end", "user_id", "total_amount")
 
@@ -249,14 +250,18 @@ FROM s GROUP BY user_id, session_no
 """
 
 
-def sliding_currency_totals(spark: SparkSession, data_dir: str, length: str = "5 minutes",
-                            slide: str = "1 minute") -> DataFrame:
-    """Totals per currency over 5-minute windows that start at every minute."""
+def sliding_currency_totals(spark: SparkSession, data_dir: str, length_s: int = 300,
+                            slide_s: int = 60) -> DataFrame:
+    """Totals per currency over 5-minute windows that start at every minute.
+
+    Payments are summed per minute and currency first; each minute then feeds the five windows
+    that contain it.
+    """
+    from tidepool.operators.timeseries import sliding_sums
+
     payments = accepted(_payments(spark, data_dir))
-    grouped = payments.groupBy(F.window("event_time", length, slide).alias("w"), "currency").agg(
-        F.count(F.lit(1)).alias("tx_count"), F.sum("amount").alias("total_amount"))
-    return grouped.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                          "currency", "tx_count", "total_amount")
+    return sliding_sums(payments, "event_time", ["currency"], length_s, slide_s, "tx_count",
+                        {"total_amount": "amount"})
 
 
 SLIDING_CURRENCY_TOTALS_SQL = """

@@ -10,7 +10,7 @@ from tidepool.operators.changes import table_ready
 from tidepool.session import new_work_dir
 from tidepool.sources.tables import load_table
 from tidepool.sources.topics import read_topic, topic_table_records
-from tidepool.streaming.runner import drain
+from tidepool.streaming.runner import drain_all
 
 PINGS_TOPIC = "vessel-pings"
 
@@ -43,10 +43,10 @@ def materialize(spark: SparkSession, data_dir: str, work_dir: str | None = None,
         F.greatest(F.current_timestamp(), F.col("timestamp")).alias("ingest_time"))
     invalid = parsed.where(F.col("random_int").isNull()).select(
         "partition", "offset", decode_payload(F.col("value")).alias("raw"))
-    drain(valid.writeStream.format("parquet").option("path", f"{work}/telemetry"),
-          f"{work}/checkpoints/telemetry")
-    drain(invalid.writeStream.format("parquet").option("path", f"{work}/rejects"),
-          f"{work}/checkpoints/rejects")
+    drain_all([(valid.writeStream.format("parquet").option("path", f"{work}/telemetry"),
+                f"{work}/checkpoints/telemetry"),
+               (invalid.writeStream.format("parquet").option("path", f"{work}/rejects"),
+                f"{work}/checkpoints/rejects")])
     return spark.read.parquet(f"{work}/telemetry")
 
 

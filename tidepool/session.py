@@ -33,6 +33,10 @@ def build_session(master: str | None = None, app_name: str = "tidepool",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # Streaming state (open windows, seen ids) in RocksDB: off the JVM heap, so state that
+        # grows with the number of keys does not lengthen garbage collection.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

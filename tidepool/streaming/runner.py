@@ -38,6 +38,29 @@ def drain(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = 6
     return query
 
 
+def drain_all(writers: Sequence[tuple[DataStreamWriter, str]],
+              timeout_s: float | None = 600) -> list[StreamingQuery]:
+    """Start several queries on what is available now, run them side by side, wait for all.
+
+    Each pair is a writer and its own checkpoint folder. Queries that read the same source (a
+    result and its rejects output) then share the cluster instead of running one after another.
+    """
+    queries = [w.option("checkpointLocation", c).trigger(availableNow=True).start()
+               for w, c in writers]
+    try:
+        for query in queries:
+            if not query.awaitTermination(timeout_s):
+                raise TimeoutError(f"streaming query did not drain within {timeout_s} s")
+            error = query.exception()
+            if error is not None:
+                raise RuntimeError(f"streaming query failed: {error}")
+    finally:
+        for query in queries:
+            if query.isActive:
+                query.stop()
+    return queries
+
+
 class BatchTable:
     """A folder of micro-batch outputs, one sub-folder ``batch=<id>`` per batch id."""
 
