@@ -2,7 +2,7 @@
 
 import pytest
 
-from tidepool.functions.glob import glob_matches, glob_to_regex
+from tidepool.functions.glob import glob_matches
 from tidepool.operators import channels as routing
 from tidepool.plans import channels
 from tests.oracle import assert_same, spark_rows

@@ -1,7 +1,6 @@
 """Object round trips, listings, raw ingest, memory tables and the hierarchy walk."""
 
 import hashlib
-import os
 
 import pytest
 

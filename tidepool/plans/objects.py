@@ -17,7 +17,7 @@ from tidepool.operators.channels import data_messages
 from tidepool.session import new_work_dir
 from tidepool.sinks.files import write_csv, write_json
 from tidepool.sinks.tables import cache_table
-from tidepool.sources.tables import load_table, scan_csv, scan_json, scan_objects
+from tidepool.sources.tables import load_table, scan_csv, scan_objects
 
 RAW_PREFIX = "raw"
 
