@@ -17,7 +17,7 @@ from tidepool.operators.channels import data_messages
 from tidepool.session import new_work_dir
 from tidepool.sinks.files import write_csv, write_json
 from tidepool.sinks.tables import cache_table
-from tidepool.sources.tables import load_table, scan_csv, scan_objects
+from tidepool.sources.tables import load_table, scan_csv, scan_json, scan_objects
 
 RAW_PREFIX = "raw"
 
@@ -27,8 +27,7 @@ def json_object_roundtrip(spark: SparkSession, data_dir: str, prefix: str | None
     positions = load_table(spark, data_dir, "vessel_positions")
     prefix = prefix or new_work_dir(spark, "vessel_json")
     write_json(positions, prefix)
-    return (spark.read.schema(positions.schema).option("timestampFormat", JSON_TIMESTAMP_FORMAT)
-            .json(prefix))
+    return scan_json(spark, prefix, schema=positions.schema, timestamp_format=JSON_TIMESTAMP_FORMAT)
 
 
 ALL_POSITIONS_SQL = "SELECT * FROM vessel_positions"

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.time import bucket_start, local_wall_clock, month_key, ts_literal
+from tidepool.functions.values import line_total
 from tidepool.operators.quality import Rule, first_failed_rule
 from tidepool.operators.relational import drop_copies, top_k
 from tidepool.operators.sequences import prefix_aggregates, time_chunk
@@ -238,7 +239,7 @@ FROM t
 
 def line_total_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose stored total differs from quantity times price (exact, in cents)."""
-    expected = (F.col("quantity").cast("decimal(10,0)") * F.col("price")).cast("decimal(21,2)")
+    expected = line_total(F.col("quantity"), F.col("price"))
     return (unique_sales(spark, data_dir).where(F.col("price").isNotNull())
             .select("transaction_id", "quantity", "price", "total_amount",
                     expected.alias("expected"))

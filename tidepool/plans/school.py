@@ -9,6 +9,7 @@ did.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -30,6 +31,8 @@ STUDENT_COLUMNS = ["student_id", "first_name", "last_name", "birthdate", "email"
                    "registered_at", "grade", "profile_picture"]
 NAME_LIMIT = 50
 
+log = logging.getLogger(__name__)
+
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return load_table(spark, data_dir, name)
@@ -527,9 +530,10 @@ def grade_bump(spark: SparkSession, data_dir: str, delta: str = "0.50",
 
     students = _t(spark, data_dir, STUDENTS)
     bumped = F.col("grade") + F.lit(delta).cast("decimal(4,2)")
-    result, _status = apply_all_or_nothing(
+    result, status = apply_all_or_nothing(
         spark, students, {"grade": bumped}, fits={"grade": (4, 2)},
         dest=dest or new_work_dir(spark, "students_grade_bump"))
+    log.info("grade change of %s: %s", delta, status)
     return result.select("student_id", "grade")
 
 

@@ -73,10 +73,12 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 
 
 def scan_json(spark: SparkSession, path: str, schema: StructType | str | None = None,
-              multi_line: bool = False) -> DataFrame:
+              multi_line: bool = False, timestamp_format: str | None = None) -> DataFrame:
     """JSON records, one per line (or one document per file with ``multi_line``)."""
     use_utc(spark)
     reader = spark.read.option("multiLine", multi_line)
+    if timestamp_format:
+        reader = reader.option("timestampFormat", timestamp_format)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
