@@ -130,7 +130,7 @@ def minute_counts(spark: SparkSession, data_dir: str, every: str = "1 minute",
                       "channel", "messages", "bytes"))
     table = BatchTable(f"{work}/counts")
     drain(counts.writeStream.outputMode("update").foreachBatch(table.sink()),
-          f"{work}/checkpoints/counts")
+          f"{work}/checkpoints/counts", spark=spark)
     return table.latest_per_key(spark, ["window_start", "channel"]).select(
         "window_start", "window_end", "channel", "messages", "bytes")
 
@@ -150,14 +150,28 @@ def map_messages(messages: DataFrame, handler: Callable[[pd.DataFrame], pd.DataF
     """Run a user's pandas handler over batches of messages on the executors.
 
     Each task hands Arrow batches of its partition to ``handler`` and streams the returned frames
-    back; nothing is collected to the driver, and the same call works on a stream.
+    back; nothing is collected to the driver, and the same call works on a stream. The handler's
+    module is shipped with the function itself, so executors need not have it installed.
     """
+    ship_by_value(handler)
+
     def run(batches):
         for batch in batches:
             yield handler(batch)
     return messages.mapInPandas(run, schema)
 
 
+def ship_by_value(fn: Callable) -> None:
+    """Pickle ``fn``'s module by value, so Python workers can run it without importing it."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    module = sys.modules.get(getattr(fn, "__module__", "") or "")
+    if module is not None and module.__name__ not in ("__main__", "builtins"):
+        cloudpickle.register_pickle_by_value(module)
+
+
 MESSAGE_DIGEST_SCHEMA = "msg_id bigint, channel string, n_chars int, n_words int, shouted boolean"
 
 

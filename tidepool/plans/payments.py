@@ -56,7 +56,7 @@ def window_totals(spark: SparkSession, data_dir: str, every: str = "1 minute",
         (windowed(accepted(parsed), every=every, delay=delay).writeStream
          .outputMode("update").foreachBatch(totals.sink()), f"{work}/checkpoints/totals"),
         (rejected(parsed).writeStream.format("parquet").option("path", f"{work}/rejects"),
-         f"{work}/checkpoints/rejects")])
+         f"{work}/checkpoints/rejects")], spark=spark)
     return totals.latest_per_key(spark, ["window_start", "user_id"]).select(
         "window_start", "window_end", "user_id", "total_amount")
 
@@ -132,7 +132,7 @@ def dedup_window_totals(spark: SparkSession, data_dir: str, every: str = "1 minu
                .dropDuplicatesWithinWatermark(["tx_id"]))
     without_id = parsed.where(F.col("tx_id").isNull())
     drain(with_id.unionByName(without_id).writeStream.format("parquet")
-          .option("path", f"{work}/payments"), f"{work}/checkpoints/dedup")
+          .option("path", f"{work}/payments"), f"{work}/checkpoints/dedup", spark=spark)
     kept = spark.read.parquet(f"{work}/payments")
     return windowed(kept, every=every, delay=None, count_name="tx_count")
 

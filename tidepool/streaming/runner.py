@@ -21,13 +21,36 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 BATCH_COLUMN = "batch"
 
 
+def _start(writer: DataStreamWriter, spark: SparkSession | None,
+           state_partitions: int | None) -> StreamingQuery:
+    """Start a query whose state (if any) is spread over ``state_partitions`` partitions.
+
+    A stateful query fixes its partition count when it first starts (later runs take it from
+    the checkpoint). It defaults to the cluster's parallelism, one state partition per core,
+    rather than the session's shuffle width, which is sized for batch shuffles.
+    """
+    if spark is None:
+        return writer.start()
+    wanted = state_partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def drain(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = 600,
-          query_name: str | None = None) -> StreamingQuery:
-    """Start the query on everything available now, wait until it stops, and surface failures."""
+          query_name: str | None = None, spark: SparkSession | None = None,
+          state_partitions: int | None = None) -> StreamingQuery:
+    """Start the query on everything available now, wait until it stops, and surface failures.
+
+    With ``spark`` given, state partitions are sized as in ``_start``.
+    """
     writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if query_name:
         writer = writer.queryName(query_name)
-    query = writer.start()
+    query = _start(writer, spark, state_partitions)
     finished = query.awaitTermination(timeout_s)
     if not finished:
         query.stop()
@@ -38,15 +61,16 @@ def drain(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = 6
     return query
 
 
-def drain_all(writers: Sequence[tuple[DataStreamWriter, str]],
-              timeout_s: float | None = 600) -> list[StreamingQuery]:
+def drain_all(writers: Sequence[tuple[DataStreamWriter, str]], timeout_s: float | None = 600,
+              spark: SparkSession | None = None,
+              state_partitions: int | None = None) -> list[StreamingQuery]:
     """Start several queries on what is available now, run them side by side, wait for all.
 
     Each pair is a writer and its own checkpoint folder. Queries that read the same source (a
     result and its rejects output) then share the cluster instead of running one after another.
     """
-    queries = [w.option("checkpointLocation", c).trigger(availableNow=True).start()
-               for w, c in writers]
+    queries = [_start(w.option("checkpointLocation", c).trigger(availableNow=True), spark,
+                      state_partitions) for w, c in writers]
     try:
         for query in queries:
             if not query.awaitTermination(timeout_s):
