@@ -83,10 +83,16 @@ def test_load_checked_commits_a_clean_batch(spark, tmp_path):
     from tidepool.operators.changes import load_checked
     from tidepool.operators.quality import Rule
 
+    rules = [Rule("name_length", F.length("first_name") <= 50)]
     batch = spark.createDataFrame([(1, "Ada"), (2, "Linus")], "student_id bigint, first_name string")
-    report = load_checked(spark, batch, [Rule("name_length", F.length("first_name") <= 50)],
-                          str(tmp_path / "target")).first()
+    report = load_checked(spark, batch, rules, str(tmp_path / "target"), ["student_id"]).first()
     assert (report.status, report.written, report.failed) == ("committed", 2, 0)
+    # An id given three times fails all three rows; a long name fails its own row.
+    bad = spark.createDataFrame([(1, "Ada"), (1, "Ada"), (1, "Bo"), (2, "x" * 51), (3, "Cy")],
+                                "student_id bigint, first_name string")
+    report = load_checked(spark, bad, rules, str(tmp_path / "other"), ["student_id"]).first()
+    assert (report.status, report.written, report.failed) == ("rolled_back", 0, 4)
+    assert not (tmp_path / "other").exists()
 
 
 def test_add_students_defaults_and_ids(spark):

@@ -147,25 +147,36 @@ def _rows_in(spark, path: str) -> int:
 LOAD_REPORT_SCHEMA = "status string, written bigint, failed bigint"
 
 
-def load_checked(spark, batch: DataFrame, rules, target: str, drop: Sequence[str] = ()) -> DataFrame:
+def load_checked(spark, batch: DataFrame, rules, target: str,
+                 unique_key: Sequence[str] | None = None) -> DataFrame:
     """Write a whole batch to ``target`` only if no row breaks a rule; otherwise write nothing.
 
-    One aggregation counts the rows that break a rule. A clean batch is written to a staging
-    folder next to the target and renamed into place. Returns one row: ``status`` ('committed'
-    or 'rolled_back'), ``written`` (rows in the target afterwards) and ``failed``.
+    Row rules are checked per row; with ``unique_key`` a key that occurs more than once in the
+    batch fails all of its rows. Both are counted by one aggregation per key, combined map-side,
+    so a key repeated across much of the batch is never gathered in one task. A clean batch is
+    written to a staging folder next to the target and renamed into place. Returns one row:
+    ``status`` ('committed' or 'rolled_back'), ``written`` (rows in the target afterwards) and
+    ``failed`` (rows breaking a rule).
     """
     from tidepool.operators.quality import failed_rules
 
-    failed = batch.where(F.size(failed_rules(rules)) > 0).count()
+    broken = (F.size(failed_rules(rules)) > 0).cast("long")
+    if unique_key:
+        per_key = batch.groupBy(*unique_key).agg(F.count(F.lit(1)).alias("_n"),
+                                                 F.sum(broken).alias("_k"))
+        failing = F.when(F.col("_n") > 1, F.col("_n")).otherwise(F.col("_k"))
+        failed = per_key.agg(F.sum(failing)).first()[0] or 0
+    else:
+        failed = batch.agg(F.sum(broken)).first()[0] or 0
     if failed == 0:
         staging = f"{target.rstrip('/')}-staging"
-        batch.drop(*drop).write.mode("errorifexists").parquet(staging)
+        batch.write.mode("errorifexists").parquet(staging)
         if not _rename(spark, staging, target):
             raise RuntimeError(f"could not publish {staging} as {target}")
         status = "committed"
     else:
         status = "rolled_back"
-    return spark.createDataFrame([(status, _rows_in(spark, target), failed)], LOAD_REPORT_SCHEMA)
+    return spark.createDataFrame([(status, _rows_in(spark, target), int(failed))], LOAD_REPORT_SCHEMA)
 
 
 def apply_all_or_nothing(spark, df: DataFrame, assignments: Mapping[str, Column],

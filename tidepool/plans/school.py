@@ -165,22 +165,21 @@ WHERE grade IS NOT NULL AND TRY_CAST(grade AS DECIMAL(4,2)) IS DISTINCT FROM gra
 def load_checked(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load all student rows into an empty target only if every row passes the table's rules.
 
-    One aggregation counts the failing rows; only when there are none is the batch written, to a
-    staging folder that is then renamed into place, so readers see all rows or none.
+    One aggregation per student id counts the failing rows (an id given twice fails both rows);
+    only when there are none is the batch written, to a staging folder that is then renamed into
+    place, so readers see all rows or none.
     """
     from tidepool.operators.changes import load_checked as load
 
     batch = _t(spark, data_dir, STUDENTS)
-    repeated = F.count(F.lit(1)).over(Window.partitionBy("student_id")) > 1
     rules = [
         Rule("student_id_not_null", F.col("student_id").isNotNull(), null_passes=False),
-        Rule("student_id_unique", ~F.col("_repeated")),
         Rule("first_name_length", F.length("first_name") <= NAME_LIMIT),
         Rule("last_name_length", F.length("last_name") <= NAME_LIMIT),
         Rule("grade_precision", fits_decimal(F.col("grade"), 4, 2)),
     ]
     target = target or new_work_dir(spark, "students_loaded")
-    return load(spark, batch.withColumn("_repeated", repeated), rules, target, drop=["_repeated"])
+    return load(spark, batch, rules, target, unique_key=["student_id"])
 
 
 LOAD_CHECKED_SQL = """
