@@ -20,6 +20,7 @@ from tidepool.functions.values import line_total
 from tidepool.operators.quality import Rule, first_failed_rule
 from tidepool.operators.relational import drop_copies, top_k
 from tidepool.operators.sequences import prefix_aggregates, time_chunk
+from tidepool.operators.timeseries import filter_time_range
 from tidepool.session import new_work_dir
 from tidepool.sinks.files import CSV_TIMESTAMP_FORMAT, write_csv, write_parquet, write_sorted_partitions
 from tidepool.sinks.tables import create_table
@@ -60,8 +61,8 @@ def revenue_5min(spark: SparkSession, data_dir: str, start: str = "2026-03-01 00
     The time filter is applied to the raw scan, so Parquet row groups outside the range are
     skipped before copies are dropped; empty buckets are absent.
     """
-    raw = load_table(spark, data_dir, SALES).where(
-        F.col("created_at").between(ts_literal(start), ts_literal(end)))
+    raw = filter_time_range(load_table(spark, data_dir, SALES), "created_at",
+                            ts_literal(start), ts_literal(end))
     return (drop_copies(raw, "transaction_id")
             .groupBy(bucket_start(F.col("created_at"), every_seconds).alias("time"))
             .agg(F.sum("total_amount").cast(MONEY).alias("revenue"))
