@@ -335,14 +335,22 @@ def bulk_load(spark: SparkSession, data_dir: str, dest: str | None = None,
 
     Valid rows are stored unchanged, plus ``month``: one folder per month, sorted by
     ``created_at, user_id`` inside each file, ZSTD-compressed. Refused rows go to a quarantine
-    table with their reason. Both are written to fresh folders, never over the input.
+    table with their reason. Both are written to fresh folders, never over the input. The checked
+    rows feed both writes, so they are kept on the executors' disks between the two (and rebuilt
+    from the input if an executor is lost) instead of being de-duplicated twice.
     """
+    from pyspark import StorageLevel
+
     checked = _checked_sales(spark, data_dir).withColumn("month", _month())
     dest = dest or new_work_dir(spark, "sales_fact")
     rejects_dest = rejects_dest or new_work_dir(spark, "sales_quarantine")
-    valid = checked.where(F.col("reason").isNull()).drop("reason")
-    write_sorted_partitions(valid, dest, "month", ["created_at", "user_id"])
-    write_parquet(checked.where(F.col("reason").isNotNull()), rejects_dest)
+    checked.persist(StorageLevel.DISK_ONLY)
+    try:
+        valid = checked.where(F.col("reason").isNull()).drop("reason")
+        write_sorted_partitions(valid, dest, "month", ["created_at", "user_id"])
+        write_parquet(checked.where(F.col("reason").isNotNull()), rejects_dest)
+    finally:
+        checked.unpersist()
     return spark.read.parquet(dest).select(*SALES_COLUMNS, "month")
 
 

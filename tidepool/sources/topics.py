@@ -35,7 +35,8 @@ def kafka_writer_options(bootstrap: str, topic: str) -> dict[str, str]:
 
 def read_topic(spark: SparkSession, source: str, topic: str, starting: str = "earliest",
                stream: bool = True, glob: str | None = None,
-               max_files_per_trigger: int | None = None) -> DataFrame:
+               max_files_per_trigger: int | None = None,
+               max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Records of ``topic`` as a stream (or a batch when ``stream`` is false).
 
     ``source`` is ``kafka://host:port[,host:port]`` for a Kafka cluster, or a folder of Parquet
@@ -44,7 +45,8 @@ def read_topic(spark: SparkSession, source: str, topic: str, starting: str = "ea
     """
     use_utc(spark)
     if source.startswith(KAFKA_PREFIX):
-        opts = kafka_reader_options(source[len(KAFKA_PREFIX):], topic, starting)
+        opts = kafka_reader_options(source[len(KAFKA_PREFIX):], topic, starting,
+                                    max_offsets_per_trigger if stream else None)
         reader = spark.readStream if stream else spark.read
         return reader.format("kafka").options(**opts).load()
     if stream:
