@@ -122,3 +122,15 @@ def test_compaction_keeps_the_merged_view(spark, small_dir, tmp_path):
     dest = compact(spark, table, lambda rows: merge_summing(rows, ["event_date", "page_id"], ["views"]),
                    str(tmp_path / "compacted"))
     assert sorted(spark_rows(spark.read.parquet(dest))[1]) == sorted(spark_rows(merged)[1])
+
+
+def test_batch_reporter_reports_empty_batches(spark):
+    from tidepool.streaming.each_batch import BatchReporter
+
+    lines = []
+    reporter = BatchReporter(preview_rows=2, printer=lines.append)
+    reporter(spark.createDataFrame([], "message string"), 0)
+    reporter(spark.createDataFrame([("a",), ("b",), ("c",)], "message string"), 1)
+    rows = reporter.as_frame(spark).orderBy("batch_id").collect()
+    assert [(r.batch_id, r.rows, r.empty, len(r.preview)) for r in rows] == [(0, 0, True, 0), (1, 3, False, 2)]
+    assert lines[0] == "batch 0: empty"

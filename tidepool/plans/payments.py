@@ -307,9 +307,9 @@ SELECT * FROM (""" + _object_fields_sql(
 
 def user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum, mean and count of payment amounts per user in one pass (NULL user is a group)."""
-    return parsed_objects(_payments(spark, data_dir)).groupBy("user_id").agg(
-        F.sum("amount").alias("total"), F.avg("amount").alias("mean"),
-        F.count(F.lit(1)).alias("n"))
+    from tidepool.operators.relational import group_summary
+
+    return group_summary(parsed_objects(_payments(spark, data_dir)), ["user_id"], "amount")
 
 
 USER_SUMMARY_SQL = """

@@ -22,7 +22,7 @@ from tidepool.operators.layout import hash_bucket, range_label, route, write_rou
 from tidepool.operators.quality import Rule, check_references, check_rows, check_unique, fits_decimal
 from tidepool.session import new_work_dir
 from tidepool.sinks.files import write_parquet
-from tidepool.sources.tables import load_table
+from tidepool.sources.tables import load_table, union_all
 
 STUDENTS, COURSES, ENROLLMENTS = "students", "courses", "enrollments"
 SKILLS, SKILL_MAP = "skills", "student_skill_map"
@@ -64,11 +64,7 @@ def check_school_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Primary, composite and unique key values seen more than once."""
     keys = [(STUDENTS, ["student_id"]), (COURSES, ["course_id"]), (ENROLLMENTS, ["enrollment_id"]),
             (SKILLS, ["skill_id"]), (SKILLS, ["skill_name"]), (SKILL_MAP, ["student_id", "skill_id"])]
-    frames = [check_unique(_t(spark, data_dir, table), cols, table) for table, cols in keys]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+    return union_all(check_unique(_t(spark, data_dir, table), cols, table) for table, cols in keys)
 
 
 CHECK_UNIQUE_SQL = """
@@ -109,10 +105,7 @@ def check_school_references(spark: SparkSession, data_dir: str) -> DataFrame:
         check_references(links, skills, "skill_id", "skill_id",
                          "student_skill_map.skill_id", link_key),
     ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return union_all(parts)
 
 
 CHECK_REFERENCES_SQL = """
