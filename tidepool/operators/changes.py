@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.time import ts_literal
+from tidepool.operators.quality import failed_rules, fits_decimal
 
 
 def insert_rows(target: DataFrame, rows: DataFrame) -> DataFrame:
@@ -158,8 +159,6 @@ def load_checked(spark, batch: DataFrame, rules, target: str,
     ``status`` ('committed' or 'rolled_back'), ``written`` (rows in the target afterwards) and
     ``failed`` (rows breaking a rule).
     """
-    from tidepool.operators.quality import failed_rules
-
     broken = (F.size(failed_rules(rules)) > 0).cast("long")
     if unique_key:
         per_key = batch.groupBy(*unique_key).agg(F.count(F.lit(1)).alias("_n"),
@@ -186,8 +185,6 @@ def apply_all_or_nothing(spark, df: DataFrame, assignments: Mapping[str, Column]
     Returns the table after the change and 'committed', written to ``dest``; or, when a value
     would overflow, the unchanged table and 'rolled_back' (nothing is written).
     """
-    from tidepool.operators.quality import fits_decimal
-
     changed = df.withColumns({f"_new_{c}": e for c, e in assignments.items()})
     broken = F.lit(False)
     for c, (p, s) in fits.items():

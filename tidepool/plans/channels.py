@@ -3,9 +3,11 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -163,10 +165,6 @@ def map_messages(messages: DataFrame, handler: Callable[[pd.DataFrame], pd.DataF
 
 def ship_by_value(fn: Callable) -> None:
     """Pickle ``fn``'s module by value, so Python workers can run it without importing it."""
-    import sys
-
-    from pyspark import cloudpickle
-
     module = sys.modules.get(getattr(fn, "__module__", "") or "")
     if module is not None and module.__name__ not in ("__main__", "builtins"):
         cloudpickle.register_pickle_by_value(module)

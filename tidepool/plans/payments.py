@@ -11,12 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.functions.payload import encode_json
+from tidepool.functions.payload import decode_payload, encode_json
+from tidepool.operators.relational import group_summary, value_counts
 from tidepool.operators.sequences import sessions
+from tidepool.operators.timeseries import sliding_sums
 from tidepool.session import new_work_dir
 from tidepool.sources.topics import kafka_writer_options, read_topic, topic_table_records
 from tidepool.streaming.payments import (PAYMENTS_TOPIC, accepted, parse_payments, parsed_objects,
                                          rejected, window_totals as windowed)
+from tidepool.streaming.each_batch import BatchReporter
 from tidepool.streaming.runner import BatchTable, drain, drain_all
 
 PUBLISHED_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
@@ -82,8 +85,6 @@ def stream_messages(spark: SparkSession, data_dir: str, work_dir: str | None = N
                     source: str | None = None) -> DataFrame:
     """Each record's value as text, record by record, appended to a file sink."""
     work = work_dir or new_work_dir(spark, "payment_stream_messages")
-    from tidepool.functions.payload import decode_payload
-
     records = _records(spark, data_dir, True, source)
     messages = records.select("partition", "offset", "timestamp",
                               decode_payload(F.col("value")).alias("message"))
@@ -105,9 +106,6 @@ def batch_report(spark: SparkSession, data_dir: str, preview_rows: int = 3,
     The count runs on the executors; only ``preview_rows`` values per batch reach the driver.
     An empty batch reports 0 rows and an empty preview.
     """
-    from tidepool.functions.payload import decode_payload
-    from tidepool.streaming.each_batch import BatchReporter
-
     work = work_dir or new_work_dir(spark, "payment_batch_report")
     records = topic_table_records(spark, data_dir, PAYMENTS_TOPIC, stream=True,
                                   max_files_per_trigger=max_files_per_trigger)
@@ -257,8 +255,6 @@ def sliding_currency_totals(spark: SparkSession, data_dir: str, length_s: int =
     Payments are summed per minute and currency first; each minute then feeds the five windows
     that contain it.
     """
-    from tidepool.operators.timeseries import sliding_sums
-
     payments = accepted(_payments(spark, data_dir))
     return sliding_sums(payments, "event_time", ["currency"], length_s, slide_s, "tx_count",
                         {"total_amount": "amount"})
@@ -307,8 +303,6 @@ SELECT * FROM (""" + _object_fields_sql(
 
 def user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum, mean and count of payment amounts per user in one pass (NULL user is a group)."""
-    from tidepool.operators.relational import group_summary
-
     return group_summary(parsed_objects(_payments(spark, data_dir)), ["user_id"], "amount")
 
 
@@ -321,8 +315,6 @@ SELECT user_id, sum(amount) AS total, avg(amount) AS mean, count(*) AS n FROM ("
 
 def currency_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments per non-null currency as sent, largest first, ties by currency."""
-    from tidepool.operators.relational import value_counts
-
     return value_counts(parsed_objects(_payments(spark, data_dir)), "currency")
 
 

@@ -12,19 +12,22 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.time import bucket_start, local_wall_clock, month_key, ts_literal
 from tidepool.functions.values import line_total
+from tidepool.operators.changes import reconcile_tables
 from tidepool.operators.quality import Rule, first_failed_rule
 from tidepool.operators.relational import drop_copies, top_k
 from tidepool.operators.sequences import prefix_aggregates, time_chunk
 from tidepool.operators.timeseries import filter_time_range
 from tidepool.session import new_work_dir
 from tidepool.sinks.files import CSV_TIMESTAMP_FORMAT, write_csv, write_parquet, write_sorted_partitions
+from tidepool.sinks.jdbc import write_jdbc
 from tidepool.sinks.tables import create_table
-from tidepool.sources.tables import load_table, scan_csv, table_path
+from tidepool.sources.tables import load_table, scan_csv, scan_jdbc, table_path
 
 SALES = "shop_transactions"
 MONEY = "decimal(20,2)"
@@ -164,8 +167,6 @@ def product_rank_monthly(spark: SparkSession, data_dir: str, top: int = 3) -> Da
     product and month however large the fact table is; the ``rank <= top`` filter lets Spark
     keep only each partition's leaders before the window's shuffle (``WindowGroupLimit``).
     """
-    from pyspark.sql import Window
-
     revenue = (unique_sales(spark, data_dir).groupBy(_month().alias("month"), "product_id")
                .agg(F.sum("total_amount").cast(MONEY).alias("revenue")))
     w = Window.partitionBy("month").orderBy(F.col("revenue").desc())
@@ -339,8 +340,6 @@ def bulk_load(spark: SparkSession, data_dir: str, dest: str | None = None,
     rows feed both writes, so they are kept on the executors' disks between the two (and rebuilt
     from the input if an executor is lost) instead of being de-duplicated twice.
     """
-    from pyspark import StorageLevel
-
     checked = _checked_sales(spark, data_dir).withColumn("month", _month())
     dest = dest or new_work_dir(spark, "sales_fact")
     rejects_dest = rejects_dest or new_work_dir(spark, "sales_quarantine")
@@ -401,8 +400,6 @@ ALL_SALES_SQL = "SELECT * FROM shop_transactions"
 
 def copy_reconcile(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
     """Copy the sales table to a new location and confirm the copy holds the same rows."""
-    from tidepool.operators.changes import reconcile_tables
-
     source = load_table(spark, data_dir, SALES)
     dest = dest or new_work_dir(spark, "sales_copy")
     write_parquet(source, dest)
@@ -424,9 +421,6 @@ def jdbc_copy(spark: SparkSession, data_dir: str, url: str, table: str = "shop_t
     The insert runs from every task in batches; the read splits ``transaction_id`` into
     ``read_parts`` ranges between its smallest and largest value, one query per task.
     """
-    from tidepool.sinks.jdbc import write_jdbc
-    from tidepool.sources.tables import scan_jdbc
-
     rows = unique_sales(spark, data_dir)
     write_jdbc(rows, url, table, batch_size=batch_size, properties=properties)
     bounds = rows.agg(F.min("transaction_id"), F.max("transaction_id")).first()

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.routines import register_double_value, register_sum_to
 from tidepool.functions.time import ts_literal
-from tidepool.operators.changes import audit_changes, delete_rows, id_list, update_rows
+from tidepool.operators.changes import (apply_all_or_nothing, apply_defaults, assign_ids,
+                                        audit_changes, delete_rows, id_list, insert_rows,
+                                        load_checked as load, update_rows)
 from tidepool.operators.layout import hash_bucket, range_label, route, write_routed
 from tidepool.operators.quality import Rule, check_references, check_rows, check_unique, fits_decimal
 from tidepool.session import new_work_dir
@@ -162,8 +164,6 @@ def load_checked(spark: SparkSession, data_dir: str, target: str | None = None)
     only when there are none is the batch written, to a staging folder that is then renamed into
     place, so readers see all rows or none.
     """
-    from tidepool.operators.changes import load_checked as load
-
     batch = _t(spark, data_dir, STUDENTS)
     rules = [
         Rule("student_id_not_null", F.col("student_id").isNotNull(), null_passes=False),
@@ -518,8 +518,6 @@ def grade_bump(spark: SparkSession, data_dir: str, delta: str = "0.50",
     If any new grade does not fit numeric(4,2) the change is rolled back and the grades stay as
     they were; otherwise the changed table is written to a new folder and returned from there.
     """
-    from tidepool.operators.changes import apply_all_or_nothing
-
     students = _t(spark, data_dir, STUDENTS)
     bumped = F.col("grade") + F.lit(delta).cast("decimal(4,2)")
     result, status = apply_all_or_nothing(
@@ -604,8 +602,6 @@ def add_students(students: DataFrame, new_rows: DataFrame, as_of: str | dt.datet
     omitted columns are NULL and an explicit NULL stays NULL. New ids continue after the largest
     stored id, in the ``order`` of the given rows.
     """
-    from tidepool.operators.changes import apply_defaults, assign_ids, insert_rows
-
     filled = apply_defaults(new_rows, {"is_active": F.lit(True), "registered_at": ts_literal(as_of)})
     numbered = assign_ids(filled, students, "student_id", [F.col(order)]).drop(order)
     return insert_rows(students, numbered)
