@@ -106,13 +106,16 @@ def monthly_summary(spark: SparkSession, data_dir: str,
                     table_name: str = "sales_monthly_summary") -> DataFrame:
     """Transactions, revenue and distinct buyers per month, stored as a named table.
 
-    The table is created from the query (replacing one of the same name) in a fresh folder of
+    Lines are first summed per (month, buyer), then per month: the distinct count is the number
+    of buyer rows, so no row is duplicated for a separate distinct aggregation. The table is
+    created from the query (replacing one of the same name) in a fresh folder of
     the shared work area and read back by name.
     """
-    summary = (unique_sales(spark, data_dir).groupBy(_month().alias("month"))
-               .agg(F.count(F.lit(1)).alias("transactions"),
-                    F.sum("total_amount").cast(MONEY).alias("revenue"),
-                    F.countDistinct("user_id").alias("buyers")))
+    per_buyer = (unique_sales(spark, data_dir).groupBy(_month().alias("month"), "user_id")
+                 .agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("spend")))
+    summary = per_buyer.groupBy("month").agg(
+        F.sum("n").alias("transactions"), F.sum("spend").cast(MONEY).alias("revenue"),
+        F.count(F.lit(1)).alias("buyers"))
     return create_table(spark, table_name, summary, location=new_work_dir(spark, table_name))
 
 
@@ -257,12 +260,20 @@ FROM t WHERE price IS NOT NULL AND total_amount <> CAST(quantity AS DECIMAL(10,0
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per order: lines, items, total, first and last time, distinct users."""
-    return unique_sales(spark, data_dir).groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("long").alias("items"),
-        F.sum("total_amount").cast(MONEY).alias("order_total"),
-        F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"),
-        F.countDistinct("user_id").alias("users"))
+    """One row per order: lines, items, total, first and last time, distinct users.
+
+    Summed per (order, user) first and then per order, so the distinct user count needs no
+    extra pass.
+    """
+    per_user = unique_sales(spark, data_dir).groupBy("order_id", "user_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("items"),
+        F.sum("total_amount").alias("order_total"),
+        F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"))
+    return per_user.groupBy("order_id").agg(
+        F.sum("lines").alias("lines"), F.sum("items").cast("long").alias("items"),
+        F.sum("order_total").cast(MONEY).alias("order_total"),
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"),
+        F.count("user_id").alias("users"))
 
 
 ORDER_TOTALS_SQL = """

@@ -297,9 +297,10 @@ def course_enrollment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Enrollments are counted per course first and joined to the courses afterwards, so the join
     sees one row per course instead of every enrollment.
     """
-    per_course = (_t(spark, data_dir, ENROLLMENTS).where(F.col("course_id").isNotNull())
-                  .groupBy("course_id").agg(F.count(F.lit(1)).alias("enrollments"),
-                                            F.countDistinct("student_id").alias("students")))
+    per_student = (_t(spark, data_dir, ENROLLMENTS).where(F.col("course_id").isNotNull())
+                   .groupBy("course_id", "student_id").agg(F.count(F.lit(1)).alias("n")))
+    per_course = per_student.groupBy("course_id").agg(F.sum("n").alias("enrollments"),
+                                                      F.count("student_id").alias("students"))
     courses = _t(spark, data_dir, COURSES).select("course_id", "course_name")
     return (courses.join(per_course, "course_id", "left")
             .select("course_id", "course_name",
