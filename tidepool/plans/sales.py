@@ -21,7 +21,7 @@ from tidepool.functions.values import line_total
 from tidepool.operators.changes import reconcile_tables
 from tidepool.operators.quality import Rule, first_failed_rule
 from tidepool.operators.relational import drop_copies, top_k
-from tidepool.operators.sequences import prefix_aggregates, time_chunk
+from tidepool.operators.sequences import prefix_aggregates, time_chunks
 from tidepool.operators.timeseries import filter_time_range
 from tidepool.session import new_work_dir
 from tidepool.sinks.files import CSV_TIMESTAMP_FORMAT, write_csv, write_parquet, write_sorted_partitions
@@ -187,16 +187,17 @@ SELECT month, product_id, revenue, rank FROM k WHERE rank <= 3
 """
 
 
-def user_running_total(spark: SparkSession, data_dir: str, chunk_seconds: int = 3600) -> DataFrame:
+def user_running_total(spark: SparkSession, data_dir: str,
+                       max_chunk_rows: int = 1_000_000) -> DataFrame:
     """Each user's cumulative spend after each transaction, ordered by time then id.
 
-    A heavy user is split into hourly chunks (``sequences.prefix_aggregates``), so no single task
-    has to sort all of that user's rows.
+    A user's rows are cut into days, and heavy days into minutes (``sequences.time_chunks``), so
+    no single task has to sort all of a heavy user's rows.
     """
     sales = unique_sales(spark, data_dir).select("transaction_id", "user_id", "created_at",
                                                  "total_amount")
-    out = prefix_aggregates(sales, ["user_id"], ["created_at", "transaction_id"],
-                            time_chunk("created_at", chunk_seconds),
+    sales, chunk = time_chunks(sales, ["user_id"], "created_at", max_rows=max_chunk_rows)
+    out = prefix_aggregates(sales, ["user_id"], ["created_at", "transaction_id"], chunk,
                             sums={"running_total": F.col("total_amount")}, position="seq")
     return out.select("transaction_id", "user_id", "created_at", "seq",
                       F.col("running_total").cast(MONEY).alias("running_total"))
