@@ -15,7 +15,7 @@ from tidepool.functions.payload import decode_payload, encode_json
 from tidepool.operators.relational import group_summary, value_counts
 from tidepool.operators.sequences import sessions
 from tidepool.operators.timeseries import sliding_sums
-from tidepool.session import new_work_dir
+from tidepool.session import new_work_dir, work_root
 from tidepool.sources.topics import kafka_writer_options, read_topic, topic_table_records
 from tidepool.streaming.payments import (PAYMENTS_TOPIC, accepted, parse_payments, parsed_objects,
                                          rejected, window_totals as windowed)
@@ -211,10 +211,13 @@ def session_totals(spark: SparkSession, data_dir: str, gap_seconds: int = 300) -
     """Per-user sessions that close after 5 minutes without a payment, with their totals.
 
     Sessions are numbered by the chunked sequence operator, so the heaviest payer is split over
-    many tasks; the totals are then a plain aggregation per (user, session).
+    many tasks; the totals are then a plain aggregation per (user, session). The parsed payments
+    (five narrow columns) are checkpointed once to the shared checkpoint folder, because the
+    chunk sizing and the numbering read them more than once.
     """
+    work_root(spark)
     payments = accepted(_payments(spark, data_dir)).select(
-        "partition", "offset", "user_id", "amount", "event_time")
+        "partition", "offset", "user_id", "amount", "event_time").checkpoint()
     numbered = sessions(payments, ["user_id"], "event_time", gap_seconds,
                         tie_break=["partition", "offset"])
     gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(gap_seconds))

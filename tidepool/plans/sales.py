@@ -196,7 +196,8 @@ def user_running_total(spark: SparkSession, data_dir: str,
     """
     sales = unique_sales(spark, data_dir).select("transaction_id", "user_id", "created_at",
                                                  "total_amount")
-    sales, chunk = time_chunks(sales, ["user_id"], "created_at", max_rows=max_chunk_rows)
+    sales, chunk = time_chunks(sales, ["user_id"], "created_at", max_rows=max_chunk_rows,
+                               counts_from=load_table(spark, data_dir, SALES))
     out = prefix_aggregates(sales, ["user_id"], ["created_at", "transaction_id"], chunk,
                             sums={"running_total": F.col("total_amount")}, position="seq")
     return out.select("transaction_id", "user_id", "created_at", "seq",
