@@ -134,3 +134,9 @@ def test_batch_reporter_reports_empty_batches(spark):
     rows = reporter.as_frame(spark).orderBy("batch_id").collect()
     assert [(r.batch_id, r.rows, r.empty, len(r.preview)) for r in rows] == [(0, 0, True, 0), (1, 3, False, 2)]
     assert lines[0] == "batch 0: empty"
+
+
+def test_telemetry_appends_to_a_named_table(spark, small_dir, tmp_path):
+    out = telemetry.materialize(spark, small_dir, work_dir=str(tmp_path / "work"),
+                                table="telemetry_readings_test")
+    assert out.count() == spark.table("telemetry_readings_test").count() > 0

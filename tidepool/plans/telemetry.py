@@ -24,11 +24,13 @@ def reading(value: Column) -> Column:
 
 
 def materialize(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                source: str | None = None) -> DataFrame:
+                source: str | None = None, table: str | None = None) -> DataFrame:
     """Keep a telemetry table filled from the pings topic, one row per valid reading.
 
     The stream appends valid readings, stamped with their ingest time (never earlier than the
-    broker's append time), to a Parquet table, and invalid records to a rejects folder. The file
+    broker's append time), to Parquet files in the work folder (registered as the catalog table
+    ``table`` when a name is given; an existing table of that name is appended to), and invalid
+    records to a rejects folder. The file
     sink commits each micro-batch exactly once against the checkpoint, so a restart neither
     loses nor repeats records. ``source`` (a landing folder or ``kafka://...``) replaces the
     stored topic table as input; rerunning with the same ``work_dir`` resumes.
@@ -44,10 +46,10 @@ def materialize(spark: SparkSession, data_dir: str, work_dir: str | None = None,
     invalid = parsed.where(F.col("random_int").isNull()).select(
         "partition", "offset", decode_payload(F.col("value")).alias("raw"))
     drain_all([(valid.writeStream.format("parquet").option("path", f"{work}/telemetry"),
-                f"{work}/checkpoints/telemetry"),
+                f"{work}/checkpoints/telemetry", table),
                (invalid.writeStream.format("parquet").option("path", f"{work}/rejects"),
                 f"{work}/checkpoints/rejects")])
-    return spark.read.parquet(f"{work}/telemetry")
+    return spark.table(table) if table else spark.read.parquet(f"{work}/telemetry")
 
 
 def table_ready_check(spark: SparkSession, data_dir: str) -> DataFrame:

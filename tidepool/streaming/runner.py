@@ -22,20 +22,23 @@ BATCH_COLUMN = "batch"
 
 
 def _start(writer: DataStreamWriter, spark: SparkSession | None,
-           state_partitions: int | None) -> StreamingQuery:
+           state_partitions: int | None, table: str | None = None) -> StreamingQuery:
     """Start a query whose state (if any) is spread over ``state_partitions`` partitions.
 
     A stateful query fixes its partition count when it first starts (later runs take it from
     the checkpoint). It defaults to the cluster's parallelism, one state partition per core,
     rather than the session's shuffle width, which is sized for batch shuffles.
     """
+    def launch() -> StreamingQuery:
+        return writer.toTable(table) if table else writer.start()
+
     if spark is None:
-        return writer.start()
+        return launch()
     wanted = state_partitions or spark.sparkContext.defaultParallelism
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
     try:
-        return writer.start()
+        return launch()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
@@ -61,16 +64,17 @@ def drain(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = 6
     return query
 
 
-def drain_all(writers: Sequence[tuple[DataStreamWriter, str]], timeout_s: float | None = 600,
+def drain_all(writers: Sequence[tuple], timeout_s: float | None = 600,
               spark: SparkSession | None = None,
               state_partitions: int | None = None) -> list[StreamingQuery]:
     """Start several queries on what is available now, run them side by side, wait for all.
 
-    Each pair is a writer and its own checkpoint folder. Queries that read the same source (a
-    result and its rejects output) then share the cluster instead of running one after another.
+    Each entry is a writer, its own checkpoint folder and, optionally, the name of the catalog
+    table it appends to. Queries that read the same source (a result and its rejects output)
+    then share the cluster instead of running one after another.
     """
     queries = [_start(w.option("checkpointLocation", c).trigger(availableNow=True), spark,
-                      state_partitions) for w, c in writers]
+                      state_partitions, *rest) for w, c, *rest in writers]
     try:
         for query in queries:
             if not query.awaitTermination(timeout_s):
