@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.time import ts_literal
-from tidepool.operators.changes import audit_changes
-from tidepool.operators.merging import insert_ignore, merge_latest, merge_summing
+from tidepool.operators.merging import merge_latest, merge_summing
 from tidepool.session import new_work_dir
 from tidepool.sources.tables import load_table, stream_table
 from tidepool.streaming.runner import BatchTable, drain, microbatch_reduce
@@ -113,13 +112,37 @@ def snapshot(profiles: DataFrame, at: str | dt.datetime) -> DataFrame:
                         latest_profile_order())
 
 
+def _latest_as_of(condition: Column, order: list[Column], columns: list[str]) -> Column:
+    """Per group, the whole row greatest by ``order`` among rows meeting ``condition``.
+
+    ``max_by`` skips rows whose ordering is NULL, so one aggregation pass can pick the latest
+    row for several conditions (several points in time) side by side.
+    """
+    return F.max_by(F.struct(*[F.col(c) for c in columns]),
+                    F.when(condition, F.struct(*order)))
+
+
 def profile_change_audit(spark: SparkSession, data_dir: str, t1: str = "2026-02-15 00:00:00",
                          t2: str = "2026-03-15 00:00:00") -> DataFrame:
-    """Audit trail of profile inserts, updates and deletes between two points in time."""
-    profiles = load_table(spark, data_dir, PROFILES)
-    before, after = snapshot(profiles, t1), snapshot(profiles, t2)
-    return audit_changes(before, after, "user_id", t2, compare=["name", "email", "version"],
-                         after_time="inserted_at")
+    """Audit trail of profile inserts, updates and deletes between two points in time.
+
+    Both snapshots come from one aggregation per user (the latest row up to ``t1`` and up to
+    ``t2`` side by side), so the comparison needs no join.
+    """
+    columns = ["name", "email", "version", "inserted_at"]
+    inserted = F.col("inserted_at")
+    per_user = load_table(spark, data_dir, PROFILES).groupBy("user_id").agg(
+        _latest_as_of(inserted <= ts_literal(t1), latest_profile_order(), columns).alias("a"),
+        _latest_as_of(inserted <= ts_literal(t2), latest_profile_order(), columns).alias("b"))
+    a, b = F.col("a"), F.col("b")
+    same = (a["name"].eqNullSafe(b["name"]) & a["email"].eqNullSafe(b["email"])
+            & a["version"].eqNullSafe(b["version"]))
+    action = (F.when(a.isNull() & b.isNotNull(), F.lit("INSERT"))
+              .when(a.isNotNull() & b.isNull(), F.lit("DELETE"))
+              .when(a.isNotNull() & ~same, F.lit("UPDATE")))
+    changed_at = F.when(b.isNull(), ts_literal(t2)).otherwise(b["inserted_at"])
+    return (per_user.select("user_id", action.alias("action"), changed_at.alias("changed_at"))
+            .where(F.col("action").isNotNull()))
 
 
 PROFILE_CHANGE_AUDIT_SQL = """
@@ -142,13 +165,18 @@ def profiles_insert_ignore(spark: SparkSession, data_dir: str,
     """Insert the rows after ``t`` into the table as of ``t``, adding only users not yet stored.
 
     A user's batch rows are settled by the earliest insert, then the highest version, then the
-    greatest email (NULL lowest), then the greatest name.
+    greatest email (NULL lowest), then the greatest name. The stored row and the batch's first
+    row of each user come from one aggregation side by side; the stored one wins when present.
     """
-    profiles = load_table(spark, data_dir, PROFILES)
-    stored = snapshot(profiles, t)
-    batch = profiles.where(F.col("inserted_at") > ts_literal(t))
+    columns = ["name", "email", "version", "inserted_at"]
+    inserted = F.col("inserted_at")
     first_insert = [-F.unix_micros("inserted_at"), F.col("version"), F.col("email"), F.col("name")]
-    return insert_ignore(stored, batch, ["user_id"], first_insert, flag="from_batch")
+    per_user = load_table(spark, data_dir, PROFILES).groupBy("user_id").agg(
+        _latest_as_of(inserted <= ts_literal(t), latest_profile_order(), columns).alias("stored"),
+        _latest_as_of(inserted > ts_literal(t), first_insert, columns).alias("batch"))
+    chosen = F.coalesce(F.col("stored"), F.col("batch"))
+    return per_user.select("user_id", *[chosen[c].alias(c) for c in columns],
+                           F.col("stored").isNull().alias("from_batch"))
 
 
 PROFILES_INSERT_IGNORE_SQL = """
