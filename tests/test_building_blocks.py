@@ -78,3 +78,21 @@ def test_kafka_options():
     write = kafka_writer_options("b1:9092", "payments-clean")
     assert write["kafka.acks"] == "all" and write["kafka.retries"] == "3"
     assert write["kafka.compression.type"] == "snappy"
+
+
+def test_small_readers_and_writers(spark, tmp_path):
+    from tidepool.sinks.files import write_text
+    from tidepool.sinks.tables import cache_table, fetch_result
+    from tidepool.sources.tables import scan_local, scan_table, scan_text
+
+    # Made-up lookup rows for the test.
+    local = scan_local(spark, [("a", 1), ("b", 2), ("c", 3)], "k string, v int", view="lookup_test")
+    assert scan_table(spark, "lookup_test").count() == 3
+    out = str(tmp_path / "text")
+    write_text(local.select(F.concat_ws("=", "k", F.col("v").cast("string")).alias("line")), "line", out)
+    lines = sorted(r.value for r in scan_text(spark, out, whole=False).collect())
+    assert lines == ["a=1", "b=2", "c=3"]
+    cached = cache_table(spark, local, "lookup_cached_test")
+    assert spark.catalog.isCached("lookup_cached_test") and cached.count() == 3
+    frame = fetch_result(local.orderBy("k"), 2)
+    assert list(frame["k"]) == ["a", "b"]
