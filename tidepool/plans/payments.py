@@ -59,7 +59,7 @@ def window_totals(spark: SparkSession, data_dir: str, every: str = "1 minute",
         (windowed(accepted(parsed), every=every, delay=delay).writeStream
          .outputMode("update").foreachBatch(totals.sink()), f"{work}/checkpoints/totals"),
         (rejected(parsed).writeStream.format("parquet").option("path", f"{work}/rejects"),
-         f"{work}/checkpoints/rejects")], spark=spark)
+         f"{work}/checkpoints/rejects")], spark=spark, no_data_batches=False)
     return totals.latest_per_key(spark, ["window_start", "user_id"]).select(
         "window_start", "window_end", "user_id", "total_amount")
 

@@ -22,25 +22,36 @@ BATCH_COLUMN = "batch"
 
 
 def _start(writer: DataStreamWriter, spark: SparkSession | None,
-           state_partitions: int | None, table: str | None = None) -> StreamingQuery:
+           state_partitions: int | None, table: str | None = None,
+           no_data_batches: bool = True) -> StreamingQuery:
     """Start a query whose state (if any) is spread over ``state_partitions`` partitions.
 
     A stateful query fixes its partition count when it first starts (later runs take it from
     the checkpoint). It defaults to the cluster's parallelism, one state partition per core,
-    rather than the session's shuffle width, which is sized for batch shuffles.
+    rather than the session's shuffle width, which is sized for batch shuffles. Without
+    ``no_data_batches`` the query runs no batch that only advances the watermark: in update mode
+    such a batch emits nothing, and the next data batch evicts the expired state.
     """
     def launch() -> StreamingQuery:
         return writer.toTable(table) if table else writer.start()
 
     if spark is None:
         return launch()
-    wanted = state_partitions or spark.sparkContext.defaultParallelism
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
+    settings = {"spark.sql.shuffle.partitions":
+                str(state_partitions or spark.sparkContext.defaultParallelism)}
+    if not no_data_batches:
+        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         return launch()
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def drain(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = 600,
@@ -65,8 +76,8 @@ def drain(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = 6
 
 
 def drain_all(writers: Sequence[tuple], timeout_s: float | None = 600,
-              spark: SparkSession | None = None,
-              state_partitions: int | None = None) -> list[StreamingQuery]:
+              spark: SparkSession | None = None, state_partitions: int | None = None,
+              no_data_batches: bool = True) -> list[StreamingQuery]:
     """Start several queries on what is available now, run them side by side, wait for all.
 
     Each entry is a writer, its own checkpoint folder and, optionally, the name of the catalog
@@ -74,7 +85,8 @@ def drain_all(writers: Sequence[tuple], timeout_s: float | None = 600,
     then share the cluster instead of running one after another.
     """
     queries = [_start(w.option("checkpointLocation", c).trigger(availableNow=True), spark,
-                      state_partitions, *rest) for w, c, *rest in writers]
+                      state_partitions, (rest or [None])[0], no_data_batches)
+               for w, c, *rest in writers]
     try:
         for query in queries:
             if not query.awaitTermination(timeout_s):
