@@ -132,7 +132,7 @@ def minute_counts(spark: SparkSession, data_dir: str, every: str = "1 minute",
                       "channel", "messages", "bytes"))
     table = BatchTable(f"{work}/counts")
     drain(counts.writeStream.outputMode("update").foreachBatch(table.sink()),
-          f"{work}/checkpoints/counts", spark=spark)
+          f"{work}/checkpoints/counts", spark=spark, no_data_batches=False)
     return table.latest_per_key(spark, ["window_start", "channel"]).select(
         "window_start", "window_end", "channel", "messages", "bytes")
 

@@ -56,7 +56,7 @@ def _start(writer: DataStreamWriter, spark: SparkSession | None,
 
 def drain(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = 600,
           query_name: str | None = None, spark: SparkSession | None = None,
-          state_partitions: int | None = None) -> StreamingQuery:
+          state_partitions: int | None = None, no_data_batches: bool = True) -> StreamingQuery:
     """Start the query on everything available now, wait until it stops, and surface failures.
 
     With ``spark`` given, state partitions are sized as in ``_start``.
@@ -64,7 +64,7 @@ def drain(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = 6
     writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if query_name:
         writer = writer.queryName(query_name)
-    query = _start(writer, spark, state_partitions)
+    query = _start(writer, spark, state_partitions, no_data_batches=no_data_batches)
     finished = query.awaitTermination(timeout_s)
     if not finished:
         query.stop()
