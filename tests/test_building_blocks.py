@@ -96,3 +96,14 @@ def test_small_readers_and_writers(spark, tmp_path):
     assert spark.catalog.isCached("lookup_cached_test") and cached.count() == 3
     frame = fetch_result(local.orderBy("k"), 2)
     assert list(frame["k"]) == ["a", "b"]
+
+
+def test_repeated_local_hour_gets_one_label(spark):
+    from tidepool.functions.time import local_wall_clock
+
+    # 00:30 and 01:30 UTC on 2025-10-26 are both 02:30 in Berlin (summer time ends at 03:00).
+    instants = [(dt.datetime(2025, 10, 26, 0, 30),), (dt.datetime(2025, 10, 26, 1, 30),),
+                (dt.datetime(2025, 10, 26, 2, 30),)]
+    labels = [r[0] for r in spark.createDataFrame(instants, "ts timestamp").select(
+        F.date_format(local_wall_clock(F.col("ts"), "Europe/Berlin"), "yyyy-MM-dd HH")).collect()]
+    assert labels == ["2025-10-26 02", "2025-10-26 02", "2025-10-26 03"]
