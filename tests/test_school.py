@@ -106,3 +106,13 @@ def test_add_students_defaults_and_ids(spark):
     assert [r.student_id for r in out] == [7, 8, 9]
     assert out[1].is_active is True and out[2].grade is None
     assert out[1].registered_at == dt.datetime(2026, 7, 1)
+
+
+def test_table_function_takes_any_threshold(spark, small_dir):
+    from tidepool.sources.tables import load_table
+
+    students = load_table(spark, small_dir, "students")
+    school.register_students_by_grade(spark, students)
+    for threshold in ("2.50", "5.00"):
+        got = spark.sql(f"SELECT count(*) FROM students_by_grade({threshold})").first()[0]
+        assert got == students.where(F.col("grade") >= Decimal(threshold)).count()
