@@ -140,3 +140,15 @@ def test_telemetry_appends_to_a_named_table(spark, small_dir, tmp_path):
     out = telemetry.materialize(spark, small_dir, work_dir=str(tmp_path / "work"),
                                 table="telemetry_readings_test")
     assert out.count() == spark.table("telemetry_readings_test").count() > 0
+
+
+def test_totals_of_an_empty_or_all_rejected_topic(spark, small_dir, tmp_path):
+    empty = str(tmp_path / "empty")
+    os.makedirs(empty)
+    out = payments.window_totals(spark, small_dir, work_dir=str(tmp_path / "w1"), source=empty)
+    assert out.columns == ["window_start", "window_end", "user_id", "total_amount"]
+    assert out.count() == 0
+    bad = str(tmp_path / "bad")
+    stage(bad, "only", [dict(payment_record(0, "2026-03-02T10:00:00", 1.0), value=None)], TOPIC_SCHEMA, 0)
+    out = payments.window_totals(spark, small_dir, work_dir=str(tmp_path / "w2"), source=bad)
+    assert out.count() == 0

@@ -130,7 +130,7 @@ def minute_counts(spark: SparkSession, data_dir: str, every: str = "1 minute",
                    F.sum(F.octet_length("data")).cast("long").alias("bytes"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "channel", "messages", "bytes"))
-    table = BatchTable(f"{work}/counts")
+    table = BatchTable(f"{work}/counts", schema=counts.schema)
     drain(counts.writeStream.outputMode("update").foreachBatch(table.sink()),
           f"{work}/checkpoints/counts", spark=spark, no_data_batches=False)
     return table.latest_per_key(spark, ["window_start", "channel"]).select(

@@ -63,9 +63,9 @@ def page_views_stream_merge(spark: SparkSession, data_dir: str, work_dir: str |
     Rerunning with the same ``work_dir`` resumes after the last applied batch.
     """
     work = work_dir or new_work_dir(spark, "page_views")
-    table = BatchTable(f"{work}/deltas")
     deltas = _stream(spark, data_dir, PAGE_VIEWS, source, max_files_per_trigger)
     reduce = microbatch_reduce(PAGE_KEYS, [F.sum("views").alias("views")])
+    table = BatchTable(f"{work}/deltas", schema=reduce(deltas).schema)
     drain(deltas.writeStream.foreachBatch(table.sink(reduce)), f"{work}/checkpoints/deltas")
     return merge_summing(table.read(spark).drop("batch"), PAGE_KEYS, ["views"])
 
@@ -96,12 +96,13 @@ def profiles_stream_latest(spark: SparkSession, data_dir: str, work_dir: str | N
     Rerunning with the same ``work_dir`` resumes after the last applied batch.
     """
     work = work_dir or new_work_dir(spark, "profiles")
-    table = BatchTable(f"{work}/versions")
     rows = _stream(spark, data_dir, PROFILES, source, max_files_per_trigger)
 
     def reduce(batch: DataFrame) -> DataFrame:
         return merge_latest(batch, ["user_id"], latest_profile_order())
 
+    table = BatchTable(f"{work}/versions", schema=reduce(rows).schema)
+
     drain(rows.writeStream.foreachBatch(table.sink(reduce)), f"{work}/checkpoints/versions")
     return merge_latest(table.read(spark).drop("batch"), ["user_id"], latest_profile_order())
 

@@ -53,10 +53,11 @@ def window_totals(spark: SparkSession, data_dir: str, every: str = "1 minute",
     writes the rejected records (with their reason) to a rejects folder.
     """
     work = work_dir or new_work_dir(spark, "payment_window_totals")
-    totals = BatchTable(f"{work}/totals")
     parsed = _payments(spark, data_dir, True, source, max_files_per_trigger)
+    stream = windowed(accepted(parsed), every=every, delay=delay)
+    totals = BatchTable(f"{work}/totals", schema=stream.schema)
     drain_all([
-        (windowed(accepted(parsed), every=every, delay=delay).writeStream
+        (stream.writeStream
          .outputMode("update").foreachBatch(totals.sink()), f"{work}/checkpoints/totals"),
         (rejected(parsed).writeStream.format("parquet").option("path", f"{work}/rejects"),
          f"{work}/checkpoints/rejects")], spark=spark, no_data_batches=False)

@@ -17,6 +17,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import LongType, StructType
 
 BATCH_COLUMN = "batch"
 
@@ -102,10 +103,14 @@ def drain_all(writers: Sequence[tuple], timeout_s: float | None = 600,
 
 
 class BatchTable:
-    """A folder of micro-batch outputs, one sub-folder ``batch=<id>`` per batch id."""
+    """A folder of micro-batch outputs, one sub-folder ``batch=<id>`` per batch id.
 
-    def __init__(self, path: str):
+    With ``schema`` (the rows' schema) a table that has received no batch yet reads as empty.
+    """
+
+    def __init__(self, path: str, schema: StructType | None = None):
         self.path = path.rstrip("/")
+        self.schema = schema
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")
@@ -119,6 +124,12 @@ class BatchTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All stored batches, with their id in the ``batch`` column."""
+        jvm = spark._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        if self.schema is not None and not root.getFileSystem(
+                spark._jsc.hadoopConfiguration()).exists(root):
+            return spark.createDataFrame([], StructType(list(self.schema.fields))
+                                         .add(BATCH_COLUMN, LongType()))
         return spark.read.option("basePath", self.path).parquet(f"{self.path}/{BATCH_COLUMN}=*")
 
     def latest_per_key(self, spark: SparkSession, keys: Sequence[str]) -> DataFrame:
