@@ -12,6 +12,8 @@ from tidepool.llm.language import identify_languages
 from tidepool.llm.matrices import SCHEMA as MATRIX_SCHEMA
 from tidepool.llm.matrices import write_matrices
 from tidepool.llm.mixing import mix_sources
+from tidepool.llm.neighbours import nearest_neighbours
+from tidepool.llm.overlap import similar_documents
 from tidepool.llm.packing import pack_documents
 from tidepool.llm.sharding import shard_along_curve
 from tidepool.llm.tokens import WORD_TOKENIZER
@@ -68,3 +70,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as it comes back from the web archives that it was written to."""
     return archive_pages(load_table(spark, data_dir, "pages"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth embedding."""
+    return nearest_neighbours(load_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return similar_documents(load_table(spark, data_dir, "documents"), words=3, percent=90)

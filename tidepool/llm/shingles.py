@@ -88,10 +88,10 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
                 hashes = np.sort(joined[at:at + count - width + 1])
                 yield hashes[np.concatenate(([True], hashes[1:] != hashes[:-1]))]
             elif count:
-                whole = np.uint64(count)
-                for word in words[at:at + count]:
-                    whole = np.multiply(whole, _BASE) + word
-                yield mix(np.array([whole], dtype=np.uint64))
+                whole = np.array([count], dtype=np.uint64)
+                for k in range(at, at + count):
+                    whole = whole * _BASE + words[k:k + 1]
+                yield mix(whole)
             else:
                 yield np.zeros(0, dtype=np.uint64)
             at += count
