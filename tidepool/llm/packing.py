@@ -13,6 +13,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -137,9 +138,10 @@ class Places:
 
 def _tokenize(batches: Iterator[pa.RecordBatch], definition: Broadcast, end_id: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        encoded = encode_documents(batch.column("text"), definition, end_id)
         for first in range(0, len(batch), 1000):
             part = batch.slice(first, 1000)
-            ids = list(encode_documents(part.column("text"), definition, end_id))
+            ids = list(islice(encoded, 1000))
             yield pa.RecordBatch.from_arrays(
                 [part.column("row"), part.column("doc_id"), pa.array([len(i) for i in ids], pa.int64()),
                  pa.array([i.astype("<u4").tobytes() for i in ids], pa.binary())],

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -19,7 +20,9 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-BYTES_AT_ONCE = 8 << 20
+BYTES_AT_ONCE = 24 << 20
+#: Words whose ids are remembered from one batch to the next.
+REMEMBERED_WORDS = 1_000_000
 
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _PLAIN_WORD = re.compile(f"[{_LETTERS}]+")
@@ -32,6 +35,7 @@ class WordTokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         letters = [chr(c) for c in range(0xDF, 0x100) if chr(c).isalpha()]
+        self.known: dict[str, bytes] = {}
         self.spelled = str.maketrans({c: self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters})
 
     def word(self, word: str) -> list[int]:
@@ -55,9 +59,16 @@ class WordTokenizer:
         apart = pc.replace_substring_regex(texts, r"(\pL)([.,;:!?]+)(\s|$)", r"\1 \2\3")
         words = pc.ascii_split_whitespace(apart)
         distinct = words.flatten().dictionary_encode()
-        ids = [self.word(w) for w in distinct.dictionary.to_pylist()]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for word in ids for i in word), np.uint32, int(lengths.sum()))
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+        ids = []
+        for word in distinct.dictionary.to_pylist():
+            found = self.known.get(word)
+            if found is None:
+                found = self.known[word] = array("I", self.word(word)).tobytes()
+            ids.append(found)
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat = np.frombuffer(b"".join(ids), np.uint32)
         begins = np.cumsum(lengths) - lengths
         places = distinct.indices.to_numpy()
         bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
