@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -169,32 +170,28 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
         yield block
 
 
-def _likely(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Groups of documents that signatures can't tell apart, each under a number made of its members."""
-    out: list[tuple[int, int]] = []
+def _alike_in_size(blocks: Iterator[list[tuple]], percent: int) -> Iterator[list[tuple]]:
+    """Cut blocks, whose third column ascends, wherever the next size is out of reach; single rows go."""
+    for block in blocks:
+        begin = 0
+        for k in range(1, len(block) + 1):
+            if k == len(block) or 100 * block[k - 1][2] < percent * block[k][2]:
+                if k - begin > 1:
+                    yield block[begin:k]
+                begin = k
 
-    def rows() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], names=["family", "doc_id"])
 
-    for block in _blocks(batches):
-        sizes = [row[2] for row in block]
-        width = _width(sizes[0])
-        bitmaps = [_fold(int.from_bytes(row[3], "little"), _width(row[2]), width) for row in block]
-        links = link_similar(sizes, bitmaps, percent, lambda a, b: True)
-        joined = Joined(len(block))
-        for a, b in links:
-            joined.join(a, b)
-        families: dict[int, list[int]] = {}
-        for k in {k for link in links for k in link}:
-            families.setdefault(joined.root(k), []).append(block[k][1])
-        for members in families.values():
-            number = hash(tuple(sorted(members)))
-            out += [(number, doc_id) for doc_id in members]
-        if len(out) > 10_000:
-            yield rows()
-            out = []
-    if out:
-        yield rows()
+def _likely(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Links between documents of a block that signatures can't tell apart."""
+    for blocks in batched(_alike_in_size(_blocks(batches), percent), 1000):
+        found = []
+        for block in blocks:
+            sizes = [row[2] for row in block]
+            width = _width(sizes[0])
+            bitmaps = [_fold(int.from_bytes(row[3], "little"), _width(row[2]), width) for row in block]
+            found += [(block[a][1], block[b][1]) for a, b in link_similar(sizes, bitmaps, percent, lambda a, b: True)]
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["a", "b"])
 
 
 def _compare(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -255,8 +252,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80,
     met = rare.join(blocks, "shingle").join(sets.select("doc_id", "n_shingles", "bits"), "doc_id")
     met = met.select("shingle", "doc_id", "n_shingles", "bits").repartition("shingle").sortWithinPartitions(
         "shingle", "n_shingles")
-    families = store(met.mapInArrow(partial(_likely, percent=percent), "family long, doc_id long").distinct(),
-                     "families")
+    # Each document then goes to one place only, where its whole text is compared with those of its family.
+    likely = connected_components(met.mapInArrow(partial(_likely, percent=percent), "a long, b long"))
+    families = likely.select(F.col("component").alias("family"), F.col("node").alias("doc_id")).union(
+        likely.select("component", "component").distinct())
 
     whole = families.join(texts, "doc_id").select("family", "doc_id", "text")
     links = whole.repartition("family").sortWithinPartitions("family").mapInArrow(
