@@ -112,18 +112,6 @@ def test_telemetry_resumes_without_repeats(spark, small_dir, tmp_path):
     assert sorted((r.offset, r.random_int) for r in out.collect()) == [(0, 7), (3, 255)]
 
 
-def test_compaction_keeps_the_merged_view(spark, small_dir, tmp_path):
-    from tidepool.operators.merging import merge_summing
-    from tidepool.streaming.runner import BatchTable, compact
-
-    work = str(tmp_path / "work")
-    merged = merged_tables.page_views_stream_merge(spark, small_dir, work_dir=work)
-    table = BatchTable(f"{work}/deltas")
-    dest = compact(spark, table, lambda rows: merge_summing(rows, ["event_date", "page_id"], ["views"]),
-                   str(tmp_path / "compacted"))
-    assert sorted(spark_rows(spark.read.parquet(dest))[1]) == sorted(spark_rows(merged)[1])
-
-
 def test_batch_reporter_reports_empty_batches(spark):
     from tidepool.streaming.each_batch import BatchReporter
 

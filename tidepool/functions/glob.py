@@ -1,8 +1,8 @@
 """Channel-name glob patterns as anchored regular expressions.
 
 Rules: ``*`` matches any run of characters (including none, ``:`` and ``.``), ``?`` exactly one
-character, ``[abc]`` one listed character (``[!abc]`` / ``[^abc]`` one unlisted character); a
-backslash escapes the next character; everything else matches itself, case-sensitively, and the
+character, ``[abc]`` one listed character (``[!abc]`` / ``[^abc]`` one unlisted character);
+everything else matches itself, case-sensitively, and the
 pattern must cover the whole name.
 """
 
@@ -21,9 +21,6 @@ def glob_to_regex(pattern: str) -> str:
             out.append("(?s:.*)")
         elif c == "?":
             out.append("(?s:.)")
-        elif c == "\\" and i + 1 < n:
-            i += 1
-            out.append(re.escape(pattern[i]))
         elif c == "[":
             close = pattern.find("]", i + 2 if pattern[i + 1:i + 2] in ("!", "^") else i + 1)
             if close == -1:
@@ -39,7 +36,7 @@ def glob_to_regex(pattern: str) -> str:
         else:
             out.append(re.escape(c))
         i += 1
-    out.append("$")
+    out.append(r"\z")
     return "".join(out)
 
 
@@ -50,4 +47,4 @@ def _class_member(ch: str) -> str:
 
 def glob_matches(pattern: str, name: str) -> bool:
     """Plain-Python check of the same rules, for small lists and tests."""
-    return re.fullmatch(glob_to_regex(pattern)[1:-1], name) is not None
+    return re.fullmatch(glob_to_regex(pattern)[1:-2], name) is not None

@@ -1,8 +1,8 @@
 """Message payloads: bytes to text, JSON checks, typed parsing and JSON encoding.
 
 Everything here is a JVM-side column expression, so it stays inside whole-stage code generation.
-Spark's JSON readers are lenient about text after the first value (``{"a": 1} x`` parses), so the
-checks below add a guard on the last character of the trimmed text.
+Spark's JSON readers are lenient about text after the first value (``{"a": 1} x`` parses); the
+checks below are not.
 """
 
 from __future__ import annotations
@@ -13,9 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# A strict JSON number: optional minus, no leading zeros, optional fraction and exponent.
-JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-
 # The timestamp layout used when records are written as JSON: microseconds and an offset.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 
@@ -35,10 +32,6 @@ def encode_payload(text: Column) -> Column:
     return F.encode(text, "UTF-8")
 
 
-def _trimmed(text: Column) -> Column:
-    return F.trim(text)
-
-
 def is_blank(text: Column) -> Column:
     """Empty or only white space (NULL stays NULL)."""
     return F.length(F.regexp_replace(text, r"\s", "")) == 0
@@ -46,27 +39,20 @@ def is_blank(text: Column) -> Column:
 
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is one complete JSON object; false for NULL, arrays, scalars or junk."""
-    t = _trimmed(text)
-    return F.coalesce(
-        t.startswith("{") & t.endswith("}") & F.try_parse_json(t).isNotNull(), F.lit(False))
+    return text.rlike(r"^\s*\{") & is_json_value(text)
 
 
 def is_json_value(text: Column) -> Column:
-    """True when ``text`` is one complete strict JSON value with nothing after it.
+    """True when ``text`` is one complete strict JSON value with nothing but white space around it.
 
-    ``try_parse_json`` already rejects NaN, Infinity and truncated text; the last-character guard
-    rejects trailing text such as ``1 x`` that the parser would ignore.
+    The parser ignores what follows the first value. So the text is put into an array before a
+    checksum of itself: only if it is a single value does the array have two items, the checksum last.
     """
-    t = _trimmed(text)
-    first = F.substring(t, 1, 1)
-    shape_ok = (F.when(first == "{", t.endswith("}"))
-                .when(first == "[", t.endswith("]"))
-                .when(first == '"', t.endswith('"') & (F.length(t) >= 2))
-                .when(first == "t", t == "true")
-                .when(first == "f", t == "false")
-                .when(first == "n", t == "null")
-                .otherwise(t.rlike(JSON_NUMBER)))
-    return F.coalesce(shape_ok & F.try_parse_json(t).isNotNull(), F.lit(False))
+    end = F.md5(text.cast("binary"))
+    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), end, F.lit('"]'))), "$",
+                              "array<variant>")
+    return F.coalesce((F.size(items) == 2) & (F.try_variant_get(F.get(items, F.lit(1)), "$", "string") == end),
+                      F.lit(False))
 
 
 def classify_payload(text: Column) -> Column:
@@ -80,7 +66,7 @@ def json_field(text: Column, field: str, kind: str) -> Column:
     ``kind`` is 'number', 'string' or 'integer'. The value is read through the variant type, so
     a number written as text ("12") does not count as a number.
     """
-    v = F.try_parse_json(_trimmed(text))
+    v = F.try_parse_json(text)
     path = f"$.{field}"
     item = F.try_variant_get(v, path, "variant")
     type_name = F.schema_of_variant(item)

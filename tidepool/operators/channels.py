@@ -74,14 +74,6 @@ def _inline_matches(channel: Column, subs: list[tuple[str, str, str]]) -> Column
     return F.filter(F.array(*items), lambda x: x.isNotNull())
 
 
-def glob_regex_column(spec: Column) -> Column:
-    """A glob pattern column compiled into an anchored regex in SQL (for the join route)."""
-    escaped = F.regexp_replace(spec, r"([.+^${}()|\\])", r"\\$1")
-    wild = F.regexp_replace(F.regexp_replace(escaped, r"\*", ".*"), r"\?", ".")
-    negated = F.regexp_replace(wild, r"\[!", "[^")
-    return F.concat(F.lit("^"), negated, F.lit("$"))
-
-
 def with_matches(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Data messages with ``matches``: an array of every subscription row that receives them."""
     data = data_messages(messages)
@@ -97,7 +89,7 @@ def _joined_matches(data: DataFrame, subscriptions: DataFrame) -> DataFrame:
     channels = data.select("channel").distinct()
     exact = channels.join(subs.where(F.col("via_kind") == "channel"),
                           F.col("channel") == F.col("via"))
-    patterns = subs.where(F.col("via_kind") == "pattern").withColumn("_re", glob_regex_column(F.col("via")))
+    patterns = subs.where(F.col("via_kind") == "pattern").withColumn("_re", F.udf(glob_to_regex, "string")("via"))
     by_pattern = channels.join(patterns, F.expr("channel RLIKE _re")).drop("_re")
     routes = (exact.unionByName(by_pattern).groupBy("channel")
               .agg(F.collect_list(F.struct("subscriber", "via_kind", "via")).alias("matches")))

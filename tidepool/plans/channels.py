@@ -15,7 +15,7 @@ from tidepool.functions.payload import classify_payload, json_field
 from tidepool.operators import channels as routing
 from tidepool.session import new_work_dir
 from tidepool.sources.tables import load_table, stream_table
-from tidepool.streaming.runner import BatchTable, drain
+from tidepool.streaming.runner import MergedTable, drain, microbatch_reduce
 
 MESSAGES = "channel_messages"
 SUBSCRIPTIONS = "subscriptions"
@@ -114,27 +114,23 @@ FROM o
 
 
 def minute_counts(spark: SparkSession, data_dir: str, every: str = "1 minute",
-                  delay: str = "1 day", work_dir: str | None = None) -> DataFrame:
+                  work_dir: str | None = None) -> DataFrame:
     """Data messages and UTF-8 bytes per channel per minute, counted from the message stream.
 
-    The stream aggregates in update mode under a watermark on ``published_at``; the delay bounds
-    the state kept for open windows and is generous enough that messages arriving out of order
-    still count. Each micro-batch's changed counts are stored under its batch id and the stored
-    view keeps the newest count per (window, channel).
+    Each micro-batch is counted on its own, and a stored table adds the counts up. So the stream
+    keeps no open windows, and a message counts however late it arrives.
     """
     work = work_dir or new_work_dir(spark, "channel_minute_counts")
     messages = routing.data_messages(stream_table(spark, data_dir, MESSAGES))
-    counts = (messages.withWatermark("published_at", delay)
-              .groupBy(F.window("published_at", every).alias("w"), "channel")
-              .agg(F.count(F.lit(1)).alias("messages"),
-                   F.sum(F.octet_length("data")).cast("long").alias("bytes"))
-              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "channel", "messages", "bytes"))
-    table = BatchTable(f"{work}/counts", schema=counts.schema)
-    drain(counts.writeStream.outputMode("update").foreachBatch(table.sink()),
-          f"{work}/checkpoints/counts", spark=spark, no_data_batches=False)
-    return table.latest_per_key(spark, ["window_start", "channel"]).select(
-        "window_start", "window_end", "channel", "messages", "bytes")
+    window = F.window("published_at", every)
+    single = messages.select(window["start"].alias("window_start"), window["end"].alias("window_end"), "channel",
+                             F.lit(1).cast("long").alias("messages"), F.octet_length("data").cast("long").alias("bytes"))
+    add_up = microbatch_reduce(["window_start", "window_end", "channel"],
+                               [F.sum("messages").alias("messages"), F.sum("bytes").alias("bytes")])
+    table = MergedTable(f"{work}/counts", add_up(single).schema, add_up)
+    drain(single.writeStream.foreachBatch(table.write), f"{work}/checkpoints/counts")
+    table.fold(spark)
+    return table.read(spark)
 
 
 MINUTE_COUNTS_SQL = """

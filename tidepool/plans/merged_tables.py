@@ -17,7 +17,7 @@ from tidepool.functions.time import ts_literal
 from tidepool.operators.merging import merge_latest, merge_summing
 from tidepool.session import new_work_dir
 from tidepool.sources.tables import load_table, stream_table
-from tidepool.streaming.runner import BatchTable, drain, microbatch_reduce
+from tidepool.streaming.runner import MergedTable, drain, microbatch_reduce
 
 PAGE_VIEWS = "page_view_deltas"
 PROFILES = "profile_versions"
@@ -65,9 +65,10 @@ def page_views_stream_merge(spark: SparkSession, data_dir: str, work_dir: str |
     work = work_dir or new_work_dir(spark, "page_views")
     deltas = _stream(spark, data_dir, PAGE_VIEWS, source, max_files_per_trigger)
     reduce = microbatch_reduce(PAGE_KEYS, [F.sum("views").alias("views")])
-    table = BatchTable(f"{work}/deltas", schema=reduce(deltas).schema)
-    drain(deltas.writeStream.foreachBatch(table.sink(reduce)), f"{work}/checkpoints/deltas")
-    return merge_summing(table.read(spark).drop("batch"), PAGE_KEYS, ["views"])
+    table = MergedTable(f"{work}/deltas", reduce(deltas).schema, reduce)
+    drain(deltas.writeStream.foreachBatch(table.write), f"{work}/checkpoints/deltas")
+    table.fold(spark)
+    return table.read(spark).where("views <> 0")
 
 
 # --- profiles ---------------------------------------------------------------------------------
@@ -101,10 +102,10 @@ def profiles_stream_latest(spark: SparkSession, data_dir: str, work_dir: str | N
     def reduce(batch: DataFrame) -> DataFrame:
         return merge_latest(batch, ["user_id"], latest_profile_order())
 
-    table = BatchTable(f"{work}/versions", schema=reduce(rows).schema)
-
-    drain(rows.writeStream.foreachBatch(table.sink(reduce)), f"{work}/checkpoints/versions")
-    return merge_latest(table.read(spark).drop("batch"), ["user_id"], latest_profile_order())
+    table = MergedTable(f"{work}/versions", reduce(rows).schema, reduce)
+    drain(rows.writeStream.foreachBatch(table.write), f"{work}/checkpoints/versions")
+    table.fold(spark)
+    return table.read(spark)
 
 
 def snapshot(profiles: DataFrame, at: str | dt.datetime) -> DataFrame:

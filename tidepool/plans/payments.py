@@ -120,19 +120,23 @@ def dedup_window_totals(spark: SparkSession, data_dir: str, every: str = "1 minu
                         dedup_delay: str = "1 day", work_dir: str | None = None) -> DataFrame:
     """Per-user 1-minute totals where a resent transaction counts once.
 
-    The stream drops repeated ``tx_id`` values within the watermark (resends arrive minutes
-    apart; the delay is generous so that no resend outlives it) and appends the kept records to a
-    table; records without a ``tx_id`` pass unchanged. The totals are then aggregated from that
-    table in batch.
+    The stream drops repeated ``tx_id`` values that the topic received within ``dedup_delay``; its
+    watermark follows the topic's own clock, so a payment that reports an old event time is kept. The
+    kept records are appended to a table. Resends that came later still are removed when the totals are
+    computed, where the first record of each ``tx_id`` counts. Records without a ``tx_id`` all count.
     """
     work = work_dir or new_work_dir(spark, "payment_dedup")
     parsed = accepted(_payments(spark, data_dir, stream=True)).drop("reason", "raw")
-    with_id = (parsed.where(F.col("tx_id").isNotNull()).withWatermark("event_time", dedup_delay)
+    with_id = (parsed.where(F.col("tx_id").isNotNull()).withWatermark("timestamp", dedup_delay)
                .dropDuplicatesWithinWatermark(["tx_id"]))
     without_id = parsed.where(F.col("tx_id").isNull())
     drain(with_id.unionByName(without_id).writeStream.format("parquet")
           .option("path", f"{work}/payments"), f"{work}/checkpoints/dedup", spark=spark)
     kept = spark.read.parquet(f"{work}/payments")
+    values = F.struct("user_id", "amount", "event_time")
+    once = kept.where("tx_id IS NOT NULL").groupBy("tx_id").agg(
+        F.min_by(values, F.struct("partition", "offset")).alias("first")).select("first.*")
+    kept = once.unionByName(kept.where("tx_id IS NULL").select("user_id", "amount", "event_time"))
     return windowed(kept, every=every, delay=None, count_name="tx_count")
 
 

@@ -46,8 +46,13 @@ def sales_rules() -> list[Rule]:
     ]
 
 
-def unique_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per transaction: retried loads repeat whole rows, which count once."""
+def unique_sales(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """One row per transaction: retried loads repeat whole rows, which count once.
+
+    With ``columns``, only these and the transaction's id are read, and copies are removed by hashing.
+    """
+    if columns:
+        return load_table(spark, data_dir, SALES).select("transaction_id", *columns).distinct()
     return drop_copies(load_table(spark, data_dir, SALES), "transaction_id")
 
 
@@ -216,7 +221,7 @@ FROM t
 
 def payment_method_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions per payment method as stored; missing methods form a NULL group."""
-    return unique_sales(spark, data_dir).groupBy("payment_method").agg(
+    return unique_sales(spark, data_dir, "payment_method").groupBy("payment_method").agg(
         F.count(F.lit(1)).alias("n"))
 
 
@@ -267,7 +272,8 @@ def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     Summed per (order, user) first and then per order, so the distinct user count needs no
     extra pass.
     """
-    per_user = unique_sales(spark, data_dir).groupBy("order_id", "user_id").agg(
+    per_user = unique_sales(spark, data_dir, "order_id", "user_id", "quantity", "total_amount", "created_at").groupBy(
+        "order_id", "user_id").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("items"),
         F.sum("total_amount").alias("order_total"),
         F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"))
@@ -311,7 +317,7 @@ def amount_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int =
     combined map-side, so a currency holding most rows costs no more memory than a small one.
     """
     q = F.percentile_approx("total_amount", [0.5, 0.95], accuracy)
-    return (unique_sales(spark, data_dir).groupBy("currency")
+    return (unique_sales(spark, data_dir, "currency", "total_amount").groupBy("currency")
             .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("currency", "n", F.col("_q")[0].cast("double").alias("p50"),
                     F.col("_q")[1].cast("double").alias("p95")))
@@ -320,7 +326,7 @@ def amount_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int =
 # --- loading, layout and copies ---------------------------------------------------------------
 
 def _checked_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return unique_sales(spark, data_dir).withColumn("reason", first_failed_rule(sales_rules()))
+    return unique_sales(spark, data_dir, *SALES_COLUMNS[1:]).withColumn("reason", first_failed_rule(sales_rules()))
 
 
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,11 @@ def build_session(master: str | None = None, app_name: str = "tidepool",
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session clock to UTC: month keys, days and labels are all defined in UTC."""
+    """Pin the session clock to UTC: month keys, days and labels are all defined in UTC.
+
+    JSON objects may repeat a field name, as in other JSON readers; the last value counts.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if spark.conf.get("spark.sql.session.timeZone", None) != UTC:
         spark.conf.set("spark.sql.session.timeZone", UTC)
 

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tidepool.functions.payload import JSON_TIMESTAMP_FORMAT
 
 # Text layout of timestamps in CSV files: microseconds and the UTC offset, so instants survive.
+# What stands for a missing value in CSV files; an empty text is an empty pair of quotes.
+CSV_NULL = "\\N"
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
@@ -30,8 +32,8 @@ def write_compressed(df: DataFrame, path: str, level: int = 9,
                      partition_by: Sequence[str] = ()) -> str:
     """Parquet with ZSTD at ``level`` and the v2 page format (delta-encoded integers and times).
 
-    Level 9 is the default: level 19 took about 18 times longer to write the same sales rows for
-    a few percent of size, which does not pay off for tables rewritten by batch jobs.
+    Level 9 is the default: higher levels take many times longer to write for a few percent of size,
+    which does not pay off for tables rewritten by batch jobs.
     """
     writer = (df.write.mode("errorifexists").option("compression", "zstd")
               .option("parquet.compression.codec.zstd.level", str(level))
@@ -45,7 +47,7 @@ def write_compressed(df: DataFrame, path: str, level: int = 9,
 def write_csv(df: DataFrame, path: str, delimiter: str = ",") -> str:
     """CSV with a header line and no index column; text is written exactly (spaces kept)."""
     (df.write.mode("errorifexists").option("header", True).option("sep", delimiter)
-     .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+     .option("escape", '"').option("nullValue", CSV_NULL).option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False)
      .option("timestampFormat", CSV_TIMESTAMP_FORMAT).csv(path))
     return path

@@ -13,12 +13,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidepool.session import use_utc
+from tidepool.sinks.files import CSV_NULL
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """The table's path as a pattern: a file stream takes a single file only as a match of one."""
+    return table_path(data_dir, name)[:-1] + "[t]"
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """All rows of the named table in ``data_dir``."""
     use_utc(spark)
@@ -52,15 +58,16 @@ def scan_local(spark: SparkSession, rows, schema: StructType | str | None = None
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
-             delimiter: str = ",", keep_spaces: bool = True, multi_line: bool = False,
-             timestamp_format: str | None = None) -> DataFrame:
+             delimiter: str = ",", keep_spaces: bool = True, multi_line: bool = True,
+             timestamp_format: str | None = None, null_value: str = CSV_NULL) -> DataFrame:
     """CSV files with a header row; types are inferred unless a schema is given.
 
-    Inference costs an extra pass over the files, so pass a schema for large inputs.
+    Inference costs an extra pass over the files, so pass a schema for large inputs. Quoted text may
+    hold line breaks; without ``multi_line``, files are split between tasks, but a line is then a row.
     """
     use_utc(spark)
     reader = (spark.read.option("header", True).option("sep", delimiter)
-              .option("escape", '"').option("multiLine", multi_line)
+              .option("escape", '"').option("multiLine", multi_line).option("nullValue", null_value)
               .option("ignoreLeadingWhiteSpace", not keep_spaces)
               .option("ignoreTrailingWhiteSpace", not keep_spaces))
     if timestamp_format:
@@ -147,11 +154,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The named table of ``data_dir`` as a file stream (new files are picked up as they land).
 
-    The schema is taken from the stored files' footers, so no data is scanned to infer it.
+    The schema is taken from the stored files' footers, so no data is scanned to infer it. The table
+    may be one file or a folder of part files.
     """
     use_utc(spark)
     schema = spark.read.parquet(table_path(data_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(stream_path(data_dir, name))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.session import use_utc
+from tidepool.sources.tables import stream_path, table_path
 
 TOPIC_RECORD_SCHEMA = ("key binary, value binary, topic string, partition int, offset bigint, "
                        "timestamp timestamp, timestampType int")
@@ -34,13 +35,13 @@ def kafka_writer_options(bootstrap: str, topic: str) -> dict[str, str]:
 
 
 def read_topic(spark: SparkSession, source: str, topic: str, starting: str = "earliest",
-               stream: bool = True, glob: str | None = None,
+               stream: bool = True,
                max_files_per_trigger: int | None = None,
                max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Records of ``topic`` as a stream (or a batch when ``stream`` is false).
 
     ``source`` is ``kafka://host:port[,host:port]`` for a Kafka cluster, or a folder of Parquet
-    files holding topic records (``glob`` narrows the files). A file stream starts at the first
+    files holding topic records. A file stream starts at the first
     file its checkpoint has not seen, which on a fresh checkpoint is the earliest record.
     """
     use_utc(spark)
@@ -55,13 +56,12 @@ def read_topic(spark: SparkSession, source: str, topic: str, starting: str = "ea
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     else:
         reader = spark.read
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(source).where(F.col("topic") == topic)
 
 
 def topic_table_records(spark: SparkSession, data_dir: str, topic: str, stream: bool = True,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Records of ``topic`` from the ``topic_records`` table of a data folder."""
-    return read_topic(spark, data_dir, topic, stream=stream, glob="topic_records.parquet",
-                      max_files_per_trigger=max_files_per_trigger)
+    name = "topic_records"
+    source = stream_path(data_dir, name) if stream else table_path(data_dir, name)
+    return read_topic(spark, source, topic, stream=stream, max_files_per_trigger=max_files_per_trigger)

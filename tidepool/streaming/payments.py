@@ -34,13 +34,15 @@ def parse_payments(records: DataFrame) -> DataFrame:
     is_object = F.coalesce(is_utf8(value), F.lit(False)) & is_json_object(text)
     data = F.from_json(text, PAYMENT_SCHEMA)
     event_time = parse_event_time(data["ts"])
+    finite = F.when(F.abs(data["amount"]) < float("inf"), data["amount"])  # the text "NaN" is not a number
     reason = (F.when(value.isNull(), F.lit("null_value"))
               .when(is_blank(text), F.lit("empty"))
               .when(~is_object, F.lit("not_json"))
               .when(event_time.isNull(), F.lit("bad_time")))
     return records.select(
         "partition", "offset", "timestamp",
-        *[F.when(is_object, data[c]).alias(c) for c in ("tx_id", "user_id", "amount", "currency")],
+        *[F.when(is_object, data[c]).alias(c) for c in ("tx_id", "user_id")],
+        F.when(is_object, finite).alias("amount"), F.when(is_object, data["currency"]).alias("currency"),
         F.when(is_object, event_time).alias("event_time"),
         reason.alias("reason"), text.alias("raw"))
 

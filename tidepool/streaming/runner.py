@@ -55,19 +55,20 @@ def _start(writer: DataStreamWriter, spark: SparkSession | None,
                 spark.conf.set(k, v)
 
 
-def drain(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = 600,
+def drain(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = None,
           query_name: str | None = None, spark: SparkSession | None = None,
           state_partitions: int | None = None, no_data_batches: bool = True) -> StreamingQuery:
     """Start the query on everything available now, wait until it stops, and surface failures.
 
-    With ``spark`` given, state partitions are sized as in ``_start``.
+    With ``spark`` given, state partitions are sized as in ``_start``. A query runs as long as it needs
+    unless ``timeout_s`` is given.
     """
     writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if query_name:
         writer = writer.queryName(query_name)
     query = _start(writer, spark, state_partitions, no_data_batches=no_data_batches)
     finished = query.awaitTermination(timeout_s)
-    if not finished:
+    if finished is False:  # None without a time limit
         query.stop()
         raise TimeoutError(f"streaming query did not drain within {timeout_s} s")
     error = query.exception()
@@ -76,7 +77,7 @@ def drain(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = 6
     return query
 
 
-def drain_all(writers: Sequence[tuple], timeout_s: float | None = 600,
+def drain_all(writers: Sequence[tuple], timeout_s: float | None = None,
               spark: SparkSession | None = None, state_partitions: int | None = None,
               no_data_batches: bool = True) -> list[StreamingQuery]:
     """Start several queries on what is available now, run them side by side, wait for all.
@@ -90,7 +91,7 @@ def drain_all(writers: Sequence[tuple], timeout_s: float | None = 600,
                for w, c, *rest in writers]
     try:
         for query in queries:
-            if not query.awaitTermination(timeout_s):
+            if query.awaitTermination(timeout_s) is False:
                 raise TimeoutError(f"streaming query did not drain within {timeout_s} s")
             error = query.exception()
             if error is not None:
@@ -145,6 +146,51 @@ class BatchTable:
         return latest.select(*keys, "_row.*")
 
 
+class MergedTable:
+    """A stored table that merges its rows by key as micro-batches arrive.
+
+    Batches are stored under their ids, as in ``BatchTable``, and folded into the merged rows regularly.
+    ``merge`` has to give the same result for merged and new rows as for all rows at once. A fold is
+    written to a folder named after the last batch in it, so one that is interrupted is done again.
+    """
+
+    def __init__(self, path: str, schema: StructType, merge: Callable[[DataFrame], DataFrame],
+                 fold_every: int = 20):
+        self.path, self.schema, self.merge, self.fold_every = path.rstrip("/"), schema, merge, fold_every
+
+    def _ids(self, spark: SparkSession, kind: str) -> list[int]:
+        """Numbers of the complete folders of one kind."""
+        pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{kind}-*/_SUCCESS")
+        found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+        return sorted(int(f.getPath().getParent().getName().rpartition("-")[2]) for f in found or [])
+
+    def _parts(self, spark: SparkSession) -> tuple[int, list[int]]:
+        """The last fold (-1 if there is none) and the batches since."""
+        fold = max(self._ids(spark, "merged"), default=-1)
+        return fold, [k for k in self._ids(spark, "batch") if k > fold]
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        """Store a batch; usable as a ``foreachBatch`` function."""
+        self.merge(batch).write.mode("overwrite").parquet(f"{self.path}/batch-{batch_id}")
+        if len(self._parts(batch.sparkSession)[1]) >= self.fold_every:
+            self.fold(batch.sparkSession)
+
+    def fold(self, spark: SparkSession) -> None:
+        """Merge the batches since the last fold into the stored rows."""
+        _, batches = self._parts(spark)
+        if batches:
+            self.read(spark).write.mode("overwrite").parquet(f"{self.path}/merged-{batches[-1]}")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The merged rows, one per key."""
+        fold, batches = self._parts(spark)
+        paths = [f"{self.path}/merged-{fold}"] * (fold >= 0) + [f"{self.path}/batch-{k}" for k in batches]
+        if not paths:
+            return spark.createDataFrame([], self.schema)
+        rows = spark.read.schema(self.schema).parquet(*paths)
+        return self.merge(rows) if batches else rows
+
+
 def microbatch_reduce(keys: Sequence[str], aggregates: Sequence[Column]
                       ) -> Callable[[DataFrame], DataFrame]:
     """A per-batch pre-aggregation: rows of the same key in one batch are combined first."""
@@ -158,15 +204,3 @@ def to_console(stream: DataFrame, mode: str = "append", rows: int = 20,
     """A writer that prints every micro-batch (for watching a job; attach a checkpoint)."""
     return (stream.writeStream.format("console").outputMode(mode)
             .option("numRows", rows).option("truncate", truncate))
-
-
-def compact(spark: SparkSession, table: BatchTable, merge: Callable[[DataFrame], DataFrame],
-            dest: str) -> str:
-    """Fold every stored micro-batch of ``table`` into one merged table at ``dest``.
-
-    ``merge`` is the table's merge rule (summing or latest version) applied to all stored rows;
-    the result is written to a new folder, so readers of the batch folders are never disturbed.
-    Later batches can be merged on top of it with the same rule.
-    """
-    merge(table.read(spark).drop(BATCH_COLUMN)).write.mode("errorifexists").parquet(dest)
-    return dest
