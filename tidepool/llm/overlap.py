@@ -26,6 +26,8 @@ from tidepool.llm.tables import store
 FAN_OUT = 8
 #: Shingles that come last in the order, as so many documents have them.
 COMMON_SHINGLES = 1 << 18
+#: Bits of the map that tells apart documents with a likely partner.
+MEMBER_BITS = 1 << 23
 #: A shingle counts as frequent among the documents read together from so many on.
 COMMON_FROM = 5
 
@@ -214,6 +216,26 @@ def _compare(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Ite
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["a", "b"])
 
 
+def _only_members(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Leave out nearly all rows whose ``doc_id`` isn't in ``members``, before anything is shuffled.
+
+    A bitmap over hashed ids of fixed size says which rows may be there; the join that follows is exact.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(MEMBER_BITS))
+    words = members.select(place.alias("place")).groupBy(F.shiftright("place", 5).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(place & 31 as int))")).alias("bits")).toArrow()
+    bitmap = np.zeros(MEMBER_BITS // 32, np.int64)
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(bitmap)
+
+    @F.arrow_udf("boolean")
+    def may_be_member(places: pa.Array) -> pa.Array:
+        at = places.to_numpy(zero_copy_only=False)
+        return pa.array((shared.value[at >> 5] >> (at & 31) & 1).astype(bool))
+
+    return texts.where("doc_id IS NOT NULL").where(may_be_member(place))
+
+
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80,
                       common_shingles: int = COMMON_SHINGLES) -> DataFrame:
     """Group documents that chains of similar pairs connect.
@@ -257,7 +279,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80,
     families = likely.select(F.col("component").alias("family"), F.col("node").alias("doc_id")).union(
         likely.select("component", "component").distinct())
 
-    whole = families.join(texts, "doc_id").select("family", "doc_id", "text")
+    whole = families.join(_only_members(texts, families), "doc_id").select("family", "doc_id", "text")
     links = whole.repartition("family").sortWithinPartitions("family").mapInArrow(
         partial(_compare, words=words, percent=percent), "a long, b long")
     repeated = copies.where("doc_id <> first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
