@@ -14,9 +14,8 @@ from tidepool.llm.language import drop_undetermined
 from tidepool.llm.mixing import take_mix
 from tidepool.llm.overlap import drop_similar_documents
 from tidepool.llm.packing import pack_documents
-from tidepool.llm.queries import word_tokenizer
+from tidepool.llm.queries import stored, word_tokenizer
 from tidepool.llm.tables import store
-from tidepool.sources.tables import load_table
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -49,7 +48,7 @@ STAGES = [("language", in_a_language), ("exact copies", without_copies), ("near
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs = load_table(spark, data_dir, "documents")
+    docs = stored(spark, data_dir, "documents")
     for name, stage in STAGES[:-1]:
         docs = store(stage(spark, docs, data_dir), name.replace(" ", "-"))
     return STAGES[-1][1](spark, docs, data_dir)
