@@ -16,7 +16,7 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.llm.components import connected_components
@@ -267,13 +267,18 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80,
     different = copies.where("doc_id = first_id").select("doc_id").distinct()
     sets = store(some.join(different, "doc_id").select("doc_id", "n_shingles", "rare", "bits"), "different-sets")
 
-    rare = sets.select("doc_id", F.explode("rare").alias("shingle"))
-    blocks = rare.groupBy("shingle").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("members"))
-    # Similar documents share many shingles: of blocks with the same members, one is enough.
-    blocks = blocks.where("n > 1").groupBy("n", "members").agg(F.min("shingle").alias("shingle")).select("shingle")
-    met = rare.join(blocks, "shingle").join(sets.select("doc_id", "n_shingles", "bits"), "doc_id")
-    met = met.select("shingle", "doc_id", "n_shingles", "bits").repartition("shingle").sortWithinPartitions(
-        "shingle", "n_shingles")
+    # Documents meet in a block if they share a rare shingle and no gap in size between them is too wide.
+    rare = sets.select("doc_id", "n_shingles", F.explode("rare").alias("shingle"))
+    by_size = Window.partitionBy("shingle").orderBy("n_shingles")
+    too_small = 100 * F.lag("n_shingles").over(by_size) < percent * F.col("n_shingles")
+    rare = rare.withColumn("gap", F.coalesce(too_small.cast("int"), F.lit(0)))
+    rare = rare.withColumn("gaps", F.sum("gap").over(by_size))
+    block = Window.partitionBy("shingle", "gaps")
+    # Similar documents share many shingles: blocks are named by their members, so that equal ones become one.
+    blocks = rare.select("doc_id", F.count("*").over(block).alias("n"), F.bit_xor(
+        F.xxhash64("doc_id", "n_shingles")).over(block).alias("block")).where("n > 1").select("block", "doc_id")
+    met = blocks.distinct().join(sets.select("doc_id", "n_shingles", "bits"), "doc_id").select(
+        "block", "doc_id", "n_shingles", "bits").repartition("block").sortWithinPartitions("block", "n_shingles")
     # Each document then goes to one place only, where its whole text is compared with those of its family.
     likely = connected_components(met.mapInArrow(partial(_likely, percent=percent), "a long, b long"))
     families = likely.select(F.col("component").alias("family"), F.col("node").alias("doc_id")).union(
