@@ -57,6 +57,8 @@ def normalize(v):
         return str(v.quantize(decimal.Decimal("0.01"))) if v == v.quantize(decimal.Decimal("0.01")) else str(v)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v).hex()
+    if hasattr(v, "tolist") and getattr(v, "ndim", 0):
+        v = v.tolist()
     if hasattr(v, "item"):
         return normalize(v.item())
     if isinstance(v, (list, tuple)):

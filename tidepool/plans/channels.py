@@ -8,11 +8,12 @@ from collections.abc import Callable, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.payload import classify_payload, json_field
 from tidepool.operators import channels as routing
+from tidepool.operators.sequences import time_chunk
 from tidepool.session import new_work_dir
 from tidepool.sources.tables import load_table, stream_table
 from tidepool.streaming.runner import MergedTable, drain, microbatch_reduce
@@ -188,3 +189,41 @@ def message_handler(spark: SparkSession, data_dir: str,
     """The typed output of a user's handler over every data message."""
     messages = routing.data_messages(load_table(spark, data_dir, MESSAGES))
     return map_messages(messages.select("msg_id", "channel", "data"), handler, schema)
+
+
+def listeners(spark: SparkSession, data_dir: str, chunk_seconds: int = 3600) -> DataFrame:
+    """Each message with its channel's number of subscribers when it was published.
+
+    The bus reports the number whenever somebody subscribes or leaves. A channel's rows are cut into hours;
+    the last report of each hour is handed on to the later ones, so a busy channel is spread over many tasks.
+    """
+    rows = load_table(spark, data_dir, MESSAGES).where("channel IS NOT NULL AND published_at IS NOT NULL").select(
+        "msg_id", "channel", "published_at", "kind", time_chunk("published_at", chunk_seconds).alias("chunk"),
+        F.when(F.col("kind").isin("subscribe", "unsubscribe") & F.col("data").rlike(r"\A[0-9]{1,9}\z"),
+               F.struct("published_at", "msg_id", F.col("data").try_cast("long").alias("listeners"))).alias("report"))
+    rows = rows.where("kind = 'message' OR report IS NOT NULL")
+    by_chunk = Window.partitionBy("channel").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = rows.groupBy("channel", "chunk").agg(F.max("report").alias("last")).select(
+        "channel", "chunk", F.last("last", ignorenulls=True).over(by_chunk).alias("carried"))
+    so_far = Window.partitionBy("channel", "chunk").orderBy("published_at", "msg_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    known = rows.join(carried, ["channel", "chunk"]).withColumn(
+        "known", F.coalesce(F.last("report", ignorenulls=True).over(so_far), "carried"))
+    found = known.where("kind = 'message'").select("msg_id", "channel", "published_at", "known.listeners",
+                                                   F.col("known.published_at").alias("counted_at"))
+    undated = load_table(spark, data_dir, MESSAGES).where(
+        "kind = 'message' AND (channel IS NULL OR published_at IS NULL)").select(
+        "msg_id", "channel", "published_at", F.lit(None).cast("long").alias("listeners"),
+        F.lit(None).cast("timestamp").alias("counted_at"))
+    return found.union(undated)
+
+
+LISTENERS_SQL = """
+SELECT m.msg_id, m.channel, m.published_at, CAST(c.data AS BIGINT) AS listeners, c.published_at AS counted_at
+FROM channel_messages m LEFT JOIN LATERAL (
+  SELECT data, published_at FROM channel_messages c
+  WHERE c.channel = m.channel AND c.kind IN ('subscribe', 'unsubscribe') AND regexp_full_match(c.data, '[0-9]{1,9}')
+    AND (c.published_at, c.msg_id) < (m.published_at, m.msg_id)
+  ORDER BY published_at DESC, msg_id DESC LIMIT 1) c ON true
+WHERE m.kind = 'message'
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.time import ts_literal
@@ -193,3 +193,30 @@ SELECT *, false AS from_batch FROM s
 UNION ALL
 SELECT *, true AS from_batch FROM b WHERE user_id NOT IN (SELECT user_id FROM s)
 """
+
+
+def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which profile the merged table showed for each user, from when until when.
+
+    At any time the highest version inserted so far is shown. Rows that change nothing make no period.
+    """
+    rows = load_table(spark, data_dir, "profile_versions").where("user_id IS NOT NULL AND inserted_at IS NOT NULL")
+    best = rows.groupBy("user_id", "inserted_at").agg(
+        F.max(F.struct("version", "inserted_at", "email", "name")).alias("row"))
+    in_time = Window.partitionBy("user_id").orderBy("inserted_at")
+    shown = best.select("user_id", "inserted_at", F.max("row").over(in_time).alias("row")).select(
+        "user_id", F.col("inserted_at").alias("valid_from"), F.struct("row.name", "row.email", "row.version").alias("now"))
+    in_time = Window.partitionBy("user_id").orderBy("valid_from")
+    periods = shown.withColumn("before", F.lag("now").over(in_time)).where("NOT (now <=> before)")
+    return periods.select("user_id", "valid_from", F.lead("valid_from").over(in_time).alias("valid_to"), "now.*")
+
+
+PROFILE_HISTORY_SQL = """
+WITH i AS (SELECT DISTINCT user_id, inserted_at AS t FROM profile_versions),
+s AS (SELECT i.user_id, i.t, w.name, w.email, w.version FROM i, LATERAL (
+        SELECT name, email, version FROM profile_versions p WHERE p.user_id = i.user_id AND p.inserted_at <= i.t
+        ORDER BY version DESC NULLS LAST, inserted_at DESC, email DESC NULLS LAST, name DESC NULLS LAST LIMIT 1) w),
+c AS (SELECT *, lag(row(name, email, version)) OVER (PARTITION BY user_id ORDER BY t) AS before FROM s)
+SELECT user_id, t AS valid_from, lead(t) OVER (PARTITION BY user_id ORDER BY t) AS valid_to, name, email, version
+FROM c WHERE before IS DISTINCT FROM row(name, email, version)
+"""

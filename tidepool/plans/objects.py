@@ -89,9 +89,9 @@ def ingest_files(spark: SparkSession, source: str, table: str,
                  as_of: str | dt.date = "2026-07-01") -> DataFrame:
     """Bring raw files into the lake table ``table`` under the dated prefix ``raw/YYYY/MM/DD/``.
 
-    Each file becomes one row with its name, destination, size, SHA-256 and bytes. Files whose
-    destination is already in the table are skipped (an anti join on the destination), so
-    ingesting the same files twice adds nothing. Returns the whole table after the ingest.
+    Each file becomes one row with its name, destination, size, SHA-256 and bytes. Files whose name
+    is already in the table are skipped, whatever the date, so ingesting the same files twice adds
+    nothing. Returns the whole table after the ingest.
     """
     day = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of)[:10])
     prefix = f"{RAW_PREFIX}/{day:%Y/%m/%d}/"
@@ -102,7 +102,7 @@ def ingest_files(spark: SparkSession, source: str, table: str,
                         "content")
     if _exists(spark, table):
         stored = spark.read.parquet(table)
-        rows = rows.join(stored.select("dest"), "dest", "left_anti").select(*stored.columns)
+        rows = rows.join(stored.select("name"), "name", "left_anti").select(*stored.columns)
     rows.write.mode("append").parquet(table)
     return spark.read.parquet(table)
 

@@ -8,7 +8,7 @@ checkpoint resumes after the last processed record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.payload import decode_payload, encode_json
@@ -331,3 +331,47 @@ SELECT currency, count(*) AS n FROM (""" + _object_fields_sql(
     "json_extract_string(t, '$.currency') AS currency") + """)
 WHERE currency IS NOT NULL GROUP BY currency ORDER BY n DESC, currency
 """
+
+
+def velocity_alerts(spark: SparkSession, data_dir: str, span_seconds: int = 600, max_payments: int = 3) -> DataFrame:
+    """Payments made when their user had paid more than ``max_payments`` times in the last ten minutes.
+
+    Time is cut into slices as long as the look-back. Each payment is judged in its own slice, where those of
+    the slice before are at hand too, so a user with very many payments is spread over many tasks.
+    """
+    parsed = accepted(_payments(spark, data_dir)).select(
+        "partition", "offset", "tx_id", "user_id", "event_time", "amount")
+    once = parsed.where("tx_id IS NOT NULL").groupBy("tx_id").agg(
+        F.min_by(F.struct(*parsed.columns), F.struct("partition", "offset")).alias("first")).select("first.*")
+    span = span_seconds * 1_000_000
+    counted = once.union(parsed.where("tx_id IS NULL")).where("user_id IS NOT NULL").withColumn(
+        "at", F.unix_micros("event_time"))
+    own = F.floor(F.col("at") / F.lit(span))
+    sliced = counted.withColumn("own", own).withColumn("slice", F.explode(F.array("own", F.col("own") + 1)))
+    recent = Window.partitionBy("user_id", "slice").orderBy("at").rangeBetween(1 - span, 0)
+    judged = sliced.withColumns({"recent_payments": F.count(F.lit(1)).over(recent),
+                                 "recent_amount": F.sum("amount").over(recent)})
+    return judged.where((F.col("slice") == F.col("own")) & (F.col("recent_payments") > max_payments)).select(
+        "partition", "offset", "tx_id", "user_id", "event_time", "recent_payments", "recent_amount")
+
+
+VELOCITY_ALERTS_SQL = """
+WITH p AS (
+  SELECT partition, "offset", try(decode(value)) AS t FROM topic_records
+  WHERE topic = 'card-payments' AND value IS NOT NULL),
+o AS (SELECT * FROM p WHERE coalesce(CASE WHEN json_valid(t) THEN json_type(t) END = 'OBJECT', false)),
+f AS (SELECT partition, "offset", json_extract_string(t, '$.tx_id') AS tx_id,
+             json_extract_string(t, '$.user_id') AS user_id,
+             TRY_CAST(json_extract_string(t, '$.amount') AS DOUBLE) AS amount,
+             CASE WHEN regexp_full_match(json_extract_string(t, '$.ts'),
+                       '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,9})?(Z|[+-]\\d{2}:\\d{2})')
+                  THEN TRY_CAST(json_extract_string(t, '$.ts') AS TIMESTAMPTZ) END AS event_time
+      FROM o),
+k AS (SELECT * FROM f WHERE event_time IS NOT NULL
+      QUALIFY tx_id IS NULL OR row_number() OVER (PARTITION BY tx_id ORDER BY partition, "offset") = 1)
+SELECT a.partition, a."offset", a.tx_id, a.user_id, a.event_time, count(*) AS recent_payments,
+       sum(b.amount) AS recent_amount
+FROM k a JOIN k b ON a.user_id = b.user_id AND b.event_time <= a.event_time
+                 AND b.event_time > a.event_time - INTERVAL 10 MINUTE
+GROUP BY ALL HAVING count(*) > 3
+"""

@@ -26,7 +26,7 @@ from tidepool.operators.timeseries import filter_time_range
 from tidepool.session import new_work_dir
 from tidepool.sinks.files import CSV_TIMESTAMP_FORMAT, write_csv, write_parquet, write_sorted_partitions
 from tidepool.sinks.jdbc import write_jdbc
-from tidepool.sinks.tables import create_table
+from tidepool.sinks.tables import create_table, fetch_result
 from tidepool.sources.tables import load_table, scan_csv, scan_jdbc, table_path
 
 SALES = "shop_transactions"
@@ -491,20 +491,26 @@ SELECT segment, count(*) AS users, CAST(sum(spend) AS DECIMAL(20,2)) AS spend FR
 
 ORDERS_ABOVE_USER_MEAN_QUERY = """
 WITH orders AS (
-  SELECT user_id, order_id, sum(total_amount) AS order_total FROM sales_lines GROUP BY user_id, order_id)
+  SELECT user_id, order_id, pmod(hash(order_id), 256) AS slice, sum(total_amount) AS order_total
+  FROM sales_lines GROUP BY user_id, order_id),
+slices AS (
+  SELECT user_id, slice, sum(sum(order_total)) OVER (PARTITION BY user_id)
+                         / sum(count(order_total)) OVER (PARTITION BY user_id) AS mean
+  FROM orders GROUP BY user_id, slice)
 SELECT o.user_id, o.order_id, CAST(o.order_total AS DECIMAL(20,2)) AS order_total
 FROM orders o
-WHERE o.order_total > (SELECT avg(i.order_total) FROM orders i WHERE i.user_id = o.user_id)
+WHERE o.order_total > (SELECT max(s.mean) FROM slices s WHERE s.user_id = o.user_id AND s.slice = o.slice)
 """
 
 
 def orders_above_user_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose total is above the mean order total of the same user.
 
-    A correlated subquery: Catalyst rewrites it into an aggregate per user joined back on the
-    user, so the mean is computed once per user, combined map-side, not once per order.
+    A correlated subquery, which Spark turns into a join. Each user's orders are dealt into slices that all
+    know the user's mean, so the orders of a very busy user meet it in many tasks instead of one.
     """
-    return run_sql(spark, ORDERS_ABOVE_USER_MEAN_QUERY, {"sales_lines": unique_sales(spark, data_dir)})
+    lines = unique_sales(spark, data_dir, "user_id", "order_id", "total_amount")
+    return run_sql(spark, ORDERS_ABOVE_USER_MEAN_QUERY, {"sales_lines": lines})
 
 
 ORDERS_ABOVE_USER_MEAN_SQL = """
@@ -514,3 +520,74 @@ SELECT o.user_id, o.order_id, CAST(o.order_total AS DECIMAL(20,2)) AS order_tota
 FROM orders o
 WHERE o.order_total > (SELECT avg(i.order_total) FROM orders i WHERE i.user_id = o.user_id)
 """
+
+
+# --- buyers and baskets -----------------------------------------------------------------------
+
+COHORT_SCHEMA = "cohort int, month_no int, buyers long, cohort_size long, retention double"
+
+
+def cohort_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers per month of first purchase and number of months since, with their share of the cohort."""
+    month = F.year("created_at") * 12 + F.month("created_at") - 1
+    active = load_table(spark, data_dir, SALES).where("user_id IS NOT NULL AND created_at IS NOT NULL").select(
+        "user_id", month.alias("month")).distinct()
+    first = active.groupBy("user_id").agg(F.min("month").alias("first"))
+    cells = active.join(first, "user_id").groupBy("first", (F.col("month") - F.col("first")).alias("month_no")).agg(
+        F.count(F.lit(1)).alias("buyers"))
+    # In month 0 every user of the cohort bought something.
+    sizes = cells.where("month_no = 0").select("first", F.col("buyers").alias("cohort_size"))
+    cohort = F.expr("first div 12 * 100 + first % 12 + 1").cast("int")
+    return cells.join(sizes, "first").select(cohort.alias("cohort"), "month_no", "buyers", "cohort_size",
+                                             (F.col("buyers") / F.col("cohort_size")).alias("retention"))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str, max_months: int = 1200) -> DataFrame:
+    """The cohort table as a local frame, ready to chart, and back as a DataFrame.
+
+    It has at most one row per pair of months, so its size depends on the years covered, not on sales.
+    """
+    local = fetch_result(cohort_table(spark, data_dir).orderBy("cohort", "month_no"), max_months * max_months)
+    return spark.createDataFrame(local, COHORT_SCHEMA)
+
+
+COHORT_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT user_id, date_trunc('month', timezone('UTC', created_at)) AS month FROM shop_transactions
+           WHERE user_id IS NOT NULL AND created_at IS NOT NULL),
+f AS (SELECT *, min(month) OVER (PARTITION BY user_id) AS first FROM m),
+s AS (SELECT first, count(DISTINCT user_id) AS cohort_size FROM f GROUP BY first)
+SELECT CAST(strftime(first, '%Y%m') AS INT) AS cohort, CAST(date_diff('month', first, month) AS INT) AS month_no,
+       count(*) AS buyers, any_value(cohort_size) AS cohort_size, count(*) / any_value(cohort_size) AS retention
+FROM f JOIN s USING (first) GROUP BY first, month
+"""
+
+
+def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products bought in the same order, with how much more often than by chance.
+
+    Work grows with the pairs inside each order, which are few, never with the pairs of all products.
+    """
+    lines = load_table(spark, data_dir, SALES).where("order_id IS NOT NULL").select("order_id", "product_id").distinct()
+    baskets = lines.groupBy("order_id").agg(F.array_sort(F.collect_set("product_id")).alias("products"))
+    pairs = baskets.where(F.size("products") > 1).select(
+        F.posexplode("products").alias("at", "product_a"), "products").select("product_a", F.explode(
+            F.expr("slice(products, at + 2, size(products))")).alias("product_b"))
+    pairs = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
+    counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    total = baskets.agg(F.count(F.lit(1)).alias("total"))
+    lift = F.col("orders") * F.col("total") / (F.col("n_a") * F.col("n_b").cast("double"))
+    return (pairs.join(counts.select(F.col("product_id").alias("product_a"), F.col("n").alias("n_a")), "product_a")
+            .join(counts.select(F.col("product_id").alias("product_b"), F.col("n").alias("n_b")), "product_b")
+            .join(F.broadcast(total))  # a single row
+            .select("product_a", "product_b", "orders", lift.alias("lift")))
+
+
+PRODUCT_PAIRS_SQL = """
+WITH l AS (SELECT DISTINCT order_id, product_id FROM shop_transactions WHERE order_id IS NOT NULL),
+n AS (SELECT product_id, count(*) AS n FROM l GROUP BY product_id)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders,
+       count(*) * (SELECT count(DISTINCT order_id) FROM l) / (any_value(na.n) * CAST(any_value(nb.n) AS DOUBLE)) AS lift
+FROM l a JOIN l b ON a.order_id = b.order_id AND a.product_id < b.product_id
+JOIN n na ON na.product_id = a.product_id JOIN n nb ON nb.product_id = b.product_id
+GROUP BY 1, 2
+"""

@@ -23,8 +23,8 @@ from tidepool.operators.changes import (apply_all_or_nothing, apply_defaults, as
 from tidepool.operators.layout import hash_bucket, range_label, route, write_routed
 from tidepool.operators.quality import Rule, check_references, check_rows, check_unique, fits_decimal
 from tidepool.session import new_work_dir
-from tidepool.sinks.files import write_parquet
-from tidepool.sources.tables import load_table, union_all
+from tidepool.sinks.files import write_json, write_parquet
+from tidepool.sources.tables import load_table, scan_json, union_all
 
 STUDENTS, COURSES, ENROLLMENTS = "students", "courses", "enrollments"
 SKILLS, SKILL_MAP = "skills", "student_skill_map"
@@ -606,3 +606,44 @@ def add_students(students: DataFrame, new_rows: DataFrame, as_of: str | dt.datet
     filled = apply_defaults(new_rows, {"is_active": F.lit(True), "registered_at": ts_literal(as_of)})
     numbered = assign_ids(filled, students, "student_id", [F.col(order)]).drop(order)
     return insert_rows(students, numbered)
+
+
+STUDENT_DOCUMENT_SCHEMA = ("student_id long, first_name string, last_name string, "
+                           "courses array<string>, skills array<string>")
+
+
+def _linked_names(links: DataFrame, named: DataFrame, key: str, name: str, label: str) -> DataFrame:
+    """Per student, the sorted names of what is linked to them; each ``key`` counts once."""
+    names = named.where(F.col(name).isNotNull()).groupBy(key).agg(F.min(name).alias("name"))
+    return links.select("student_id", key).distinct().join(names, key).groupBy("student_id").agg(
+        F.array_sort(F.collect_list("name")).alias(label))
+
+
+def student_documents(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """One nested document per student with courses and skills, stored as JSON lines and read back.
+
+    Courses and skills are gathered apart, so neither repeats the other.
+    """
+    courses = _linked_names(load_table(spark, data_dir, "enrollments"), load_table(spark, data_dir, "courses"),
+                            "course_id", "course_name", "courses")
+    skills = _linked_names(load_table(spark, data_dir, "student_skill_map"), load_table(spark, data_dir, "skills"),
+                           "skill_id", "skill_name", "skills")
+    nothing = F.array().cast("array<string>")
+    documents = (load_table(spark, data_dir, "students").select("student_id", "first_name", "last_name")
+                 .join(courses, "student_id", "left").join(skills, "student_id", "left")
+                 .withColumns({c: F.coalesce(c, nothing) for c in ("courses", "skills")}))
+    path = path or new_work_dir(spark, "student_documents")
+    write_json(documents, path)
+    return scan_json(spark, path, STUDENT_DOCUMENT_SCHEMA)
+
+
+STUDENT_DOCUMENTS_SQL = """
+WITH cn AS (SELECT course_id, min(course_name) AS name FROM courses WHERE course_name IS NOT NULL GROUP BY 1),
+sn AS (SELECT skill_id, min(skill_name) AS name FROM skills WHERE skill_name IS NOT NULL GROUP BY 1),
+c AS (SELECT student_id, list_sort(list(name)) AS courses
+      FROM (SELECT DISTINCT student_id, course_id FROM enrollments) JOIN cn USING (course_id) GROUP BY 1),
+k AS (SELECT student_id, list_sort(list(name)) AS skills
+      FROM (SELECT DISTINCT student_id, skill_id FROM student_skill_map) JOIN sn USING (skill_id) GROUP BY 1)
+SELECT student_id, first_name, last_name, coalesce(courses, []) AS courses, coalesce(skills, []) AS skills
+FROM students LEFT JOIN c USING (student_id) LEFT JOIN k USING (student_id)
+"""

@@ -10,7 +10,7 @@ from tidepool.operators.changes import table_ready
 from tidepool.session import new_work_dir
 from tidepool.sources.tables import load_table
 from tidepool.sources.topics import read_topic, topic_table_records
-from tidepool.streaming.runner import drain_all
+from tidepool.streaming.runner import BatchTable, drain, drain_all
 
 PINGS_TOPIC = "vessel-pings"
 
@@ -81,3 +81,42 @@ SELECT topic, partition, count(*) AS records, min("offset") AS first_offset,
        max("offset") AS last_offset, max(timestamp) AS last_timestamp
 FROM topic_records GROUP BY topic, partition
 """
+
+
+def minute_stats(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Readings per minute with their lowest, highest and mean value, printed as they change.
+
+    Every batch prints the new values of the minutes it touched and stores them; the last values per
+    minute are returned. There is no watermark, so late readings count; the state holds one row per minute.
+    """
+    work = work_dir or new_work_dir(spark, "telemetry_minutes")
+    readings = topic_table_records(spark, data_dir, PINGS_TOPIC, stream=True).select(
+        "timestamp", reading(F.col("value")).cast("int").alias("value")).where("value IS NOT NULL")
+    minutes = readings.groupBy(F.window("timestamp", "1 minute").alias("w")).agg(
+        F.count(F.lit(1)).alias("readings"), F.min("value").alias("min_value"), F.max("value").alias("max_value"),
+        F.avg("value").alias("mean_value"))
+    minutes = minutes.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                             "readings", "min_value", "max_value", "mean_value")
+    printed = BatchTable(f"{work}/minutes", minutes.schema)
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        printed.write(batch, batch_id)
+        changed = printed.read(batch.sparkSession).where(F.col("batch") == batch_id).drop("batch")
+        changed.orderBy("window_start").show(max(changed.count(), 1), truncate=False)
+
+    drain(minutes.writeStream.outputMode("update").foreachBatch(show), f"{work}/checkpoint", spark=spark,
+          no_data_batches=False)
+    return printed.latest_per_key(spark, ["window_start"])
+
+
+MINUTE_STATS_SQL = """
+WITH p AS (SELECT timestamp, try(decode(value)) AS t FROM topic_records
+           WHERE topic = 'vessel-pings' AND value IS NOT NULL),
+o AS (SELECT timestamp, CAST(json_extract_string(t, '$.random_int') AS BIGINT) AS v FROM p
+      WHERE coalesce(CASE WHEN json_valid(t) THEN json_type(t) END = 'OBJECT', false)
+        AND json_type(t, '$.random_int') IN ('UBIGINT', 'BIGINT'))
+SELECT time_bucket(INTERVAL 1 MINUTE, timestamp) AS window_start,
+       time_bucket(INTERVAL 1 MINUTE, timestamp) + INTERVAL 1 MINUTE AS window_end,
+       count(*) AS readings, min(v) AS min_value, max(v) AS max_value, avg(v) AS mean_value
+FROM o WHERE v BETWEEN 0 AND 255 GROUP BY 1, 2
+"""
