@@ -116,3 +116,14 @@ def test_table_function_takes_any_threshold(spark, small_dir):
     for threshold in ("2.50", "5.00"):
         got = spark.sql(f"SELECT count(*) FROM students_by_grade({threshold})").first()[0]
         assert got == students.where(F.col("grade") >= Decimal(threshold)).count()
+
+
+def test_email_changes_are_stored(spark, tmp_path):
+    """Addresses are made up for the test."""
+    students = spark.createDataFrame([(1, "A@mail.example"), (2, "b@mail.example")], "student_id long, email string")
+    requests = spark.createDataFrame([(1, "a@mail.example"), (9, "x@mail.example")], "student_id long, new_email string")
+    dest = str(tmp_path / "changed")
+    report = school.email_update_safely(students, requests, dest).orderBy("student_id").collect()
+    assert [(r.student_id, r.matched, r.new_email) for r in report] == [(1, True, "a@mail.example"), (9, False, None)]
+    stored = spark.read.parquet(dest).orderBy("student_id").collect()
+    assert [tuple(r) for r in stored] == [(1, "a@mail.example"), (2, "b@mail.example")]

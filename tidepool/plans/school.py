@@ -580,19 +580,25 @@ def audit_trail(before: DataFrame, after: DataFrame, as_of: str | dt.datetime,
     return audit
 
 
-def email_update_safely(students: DataFrame, requests: DataFrame) -> DataFrame:
+def email_update_safely(students: DataFrame, requests: DataFrame, changed_dest: str | None = None) -> DataFrame:
     """Apply e-mail change requests, reporting a status per request instead of failing.
 
     ``requests`` has ``student_id, new_email``. A request for an unknown id reports success, as
     the stored function does, with ``matched`` false; a request that broke a rule of the table
     would report 'Error updating email' (the table puts no rule on e-mail).
+
+    The changed table is written to ``changed_dest`` (a fresh work folder by default), and the e-mails
+    reported are those stored there. Of several requests for one student, the greatest address counts.
     """
-    ids = students.select("student_id", F.lit(True).alias("_known"))
-    joined = requests.join(ids, "student_id", "left")
-    matched = F.coalesce(F.col("_known"), F.lit(False))
-    return joined.select(
-        "student_id", F.lit("Email updated successfully").alias("status"), matched.alias("matched"),
-        F.when(matched, F.col("new_email")).alias("new_email"))
+    spark = students.sparkSession
+    wanted = requests.groupBy("student_id").agg(F.max(F.struct("new_email")).alias("_wanted"))
+    email = F.when(F.col("_wanted").isNull(), F.col("email")).otherwise(F.col("_wanted.new_email"))
+    changed = students.join(wanted, "student_id", "left").withColumn("email", email).select(*students.columns)
+    stored = spark.read.parquet(write_parquet(changed, changed_dest or new_work_dir(spark, "students_emails")))
+    stored = stored.select("student_id", F.col("email").alias("new_email"), F.lit(True).alias("_known"))
+    return requests.select("student_id").join(stored, "student_id", "left").select(
+        "student_id", F.lit("Email updated successfully").alias("status"),
+        F.coalesce("_known", F.lit(False)).alias("matched"), "new_email")
 
 
 def add_students(students: DataFrame, new_rows: DataFrame, as_of: str | dt.datetime,
