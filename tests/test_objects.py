@@ -48,16 +48,30 @@ def test_ingest_is_idempotent(spark, tmp_path):
     src.mkdir()
     (src / "1.json").write_bytes(b'{"speed": 1.5}')
     (src / "2.json").write_bytes("{\"vessel\": \"Å\"}".encode())
+    (src / "empty.json").write_bytes(b"")
+    (src / "odd [1] 100%.json").write_bytes(b"[]")
     table = str(tmp_path / "lake")
     objects.ingest_files(spark, str(src), table, "2026-07-01")
-    rows = spark_rows(objects.ingest_files(spark, str(src), table, "2026-07-01"))[1]
-    assert len(rows) == 2
+    rows = spark_rows(objects.ingest_files(spark, str(src), table, "2026-07-02"))[1]
+    assert sorted(r[0] for r in rows) == ["1.json", "2.json", "empty.json", "odd [1] 100%.json"]
     for name, dest, size, sha, content in rows:
         data = (src / name).read_bytes()
         assert dest == f"raw/2026/07/01/{name}" and size == len(data)
         assert sha == hashlib.sha256(data).hexdigest() and content == data.hex()
 
 
+def test_ingest_adds_only_new_files(spark, tmp_path):
+    src, table = tmp_path / "landing", str(tmp_path / "lake")
+    src.mkdir()
+    assert objects.ingest_files(spark, str(src), table).count() == 0
+    (src / "1.json").write_bytes(b"{}")
+    objects.ingest_files(spark, str(src), table, "2026-07-01")
+    (src / "1.json").write_bytes(b"changed later")
+    (src / "2.json").write_bytes(b"[2]")
+    rows = spark_rows(objects.ingest_files(spark, str(src), table, "2026-07-02"))[1]
+    assert sorted((r[1], r[2]) for r in rows) == [("raw/2026/07/01/1.json", 2), ("raw/2026/07/02/2.json", 3)]
+
+
 def test_walk_reaches_every_node_of_a_tree(spark):
     edges = spark.createDataFrame([(1, None), (2, 1), (3, 1), (4, 2), (9, None), (10, 9)],
                                   "node bigint, parent bigint")

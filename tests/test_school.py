@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidepool.functions.routines import register_sum_to
+from tidepool.operators.changes import assign_ids
 from tidepool.plans import school
 from tests.oracle import assert_same, spark_rows
 
@@ -127,3 +128,19 @@ def test_email_changes_are_stored(spark, tmp_path):
     assert [(r.student_id, r.matched, r.new_email) for r in report] == [(1, True, "a@mail.example"), (9, False, None)]
     stored = spark.read.parquet(dest).orderBy("student_id").collect()
     assert [tuple(r) for r in stored] == [(1, "a@mail.example"), (2, "b@mail.example")]
+
+
+def test_new_ids_follow_the_order_over_many_ranges(spark):
+    target = spark.createDataFrame([(41,), (None,)], "id long")
+    rows = spark.range(5000, 0, -1).selectExpr("id AS place").repartition(7)
+    got = assign_ids(rows, target, "id", [F.col("place")]).collect()
+    assert len(got) == 5000 and all(r.id == 41 + r.place for r in got)
+
+
+def test_change_of_grades_tells_how_it_ended(spark, tmp_path):
+    students = spark.createDataFrame([(1, Decimal("3.00")), (2, None)], "student_id long, grade decimal(4,2)")
+    changed, status = school.change_grades(students, "0.50", str(tmp_path / "up"))
+    assert status == "committed" and {r.student_id: r.grade for r in changed.collect()} == {1: Decimal("3.50"), 2: None}
+    same, status = school.change_grades(students, "97.00", str(tmp_path / "over"))
+    assert status == "rolled_back" and same.collect() == students.collect()
+    assert not (tmp_path / "over").exists()

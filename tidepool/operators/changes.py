@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.time import ts_literal
 from tidepool.operators.quality import failed_rules, fits_decimal
+from tidepool.session import new_work_dir
 
 
 def insert_rows(target: DataFrame, rows: DataFrame) -> DataFrame:
@@ -36,15 +37,22 @@ def apply_defaults(rows: DataFrame, defaults: Mapping[str, Column]) -> DataFrame
 def assign_ids(rows: DataFrame, target: DataFrame, id_col: str, order: Sequence[Column]) -> DataFrame:
     """Give new rows increasing ids after the current maximum of ``target``, in ``order``.
 
-    The table is read once for its maximum, a single aggregated value fetched as a scalar. The
-    numbering is a ``row_number`` over the new rows only, which are an insert batch given by the
-    caller (rows typed in, or a form's submissions), not a table-sized input.
+    The rows are sorted into ranges, which are numbered side by side: each range begins after all rows
+    of those before it. They are written to the work folder first, so that a row keeps its id if a task
+    runs again. Only one count per range is summed up centrally.
     """
     current = target.agg(F.max(id_col)).first()[0] or 0
-    numbered = rows.withColumn("_pos", F.row_number().over(Window.orderBy(*order)))
-    return (numbered.withColumn(id_col, (F.lit(current) + F.col("_pos"))
-                                .cast(target.schema[id_col].dataType))
-            .drop("_pos"))
+    spark = rows.sparkSession
+    path = new_work_dir(spark, "numbered_rows")
+    (rows.repartitionByRange(*order).sortWithinPartitions(*order)
+     .withColumn("_place", F.monotonically_increasing_id()).write.parquet(path))
+    placed = spark.read.parquet(path).withColumn("_range", F.shiftright("_place", 33))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = placed.groupBy("_range").agg(F.count("*").alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    new_id = F.lit(current) + F.col("_before") + F.col("_place").bitwiseAND((1 << 33) - 1) + 1
+    return (placed.join(F.broadcast(ranges), "_range")  # one row per range
+            .withColumn(id_col, new_id.cast(target.schema[id_col].dataType)).drop("_range", "_place", "_before"))
 
 
 def update_rows(df: DataFrame, assignments: Mapping[str, Column], where: Column | None = None) -> DataFrame:

@@ -8,6 +8,8 @@ cannot carry one (JSON, CSV), so nothing is inferred from a sample of the data.
 from __future__ import annotations
 
 import datetime as dt
+import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from tidepool.sinks.tables import cache_table
 from tidepool.sources.tables import load_table, scan_csv, scan_json, scan_objects
 
 RAW_PREFIX = "raw"
+RAW_FILE_SCHEMA = "name string, dest string, size long, sha256 string, content binary"
 
 
 def json_object_roundtrip(spark: SparkSession, data_dir: str, prefix: str | None = None) -> DataFrame:
@@ -89,22 +92,31 @@ def ingest_files(spark: SparkSession, source: str, table: str,
                  as_of: str | dt.date = "2026-07-01") -> DataFrame:
     """Bring raw files into the lake table ``table`` under the dated prefix ``raw/YYYY/MM/DD/``.
 
-    Each file becomes one row with its name, destination, size, SHA-256 and bytes. Files whose name
-    is already in the table are skipped, whatever the date, so ingesting the same files twice adds
-    nothing. Returns the whole table after the ingest.
+    Each file becomes one row with its name, destination, size, SHA-256 and bytes; empty files too.
+    Files whose name is already in the table are skipped without being read, whatever the date, so
+    ingesting the same files twice adds nothing. Returns the whole table after the ingest.
+
+    The names of new files pass through the process that plans the job, as in any listing of a folder.
     """
     day = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of)[:10])
-    prefix = f"{RAW_PREFIX}/{day:%Y/%m/%d}/"
-    files = scan_objects(spark, source).select(
-        F.element_at(F.split("path", "/"), -1).alias("name"), "content", "length")
-    rows = files.select("name", F.concat(F.lit(prefix), F.col("name")).alias("dest"),
-                        F.col("length").alias("size"), F.sha2("content", 256).alias("sha256"),
-                        "content")
+    paths = [(p, unquote(p.rsplit("/", 1)[-1])) for p in scan_objects(spark, source).inputFiles()]
+    new = spark.createDataFrame(paths, "path string, name string")
     if _exists(spark, table):
-        stored = spark.read.parquet(table)
-        rows = rows.join(stored.select("name"), "name", "left_anti").select(*stored.columns)
-    rows.write.mode("append").parquet(table)
-    return spark.read.parquet(table)
+        new = new.join(spark.read.parquet(table).select("name"), "name", "left_anti")
+        paths = [(r.path, r.name) for r in new.select("path", "name").collect()]
+    if paths:
+        # A backslash keeps characters of a file name from acting as a pattern.
+        literal = [re.sub(r"([\\\[\]{}*?])", r"\\\1", unquote(p)) for p, _ in paths]
+        files = scan_objects(spark, literal).select(
+            F.element_at(F.split("path", "/"), -1).alias("name"), "content", "length")
+        # Readers pass over empty files.
+        empty = new.select("name").join(files.select("name"), "name", "left_anti").select(
+            "name", F.lit(b"").alias("content"), F.lit(0).cast("long").alias("length"))
+        files.union(empty).select(
+            "name", F.concat(F.lit(f"{RAW_PREFIX}/{day:%Y/%m/%d}/"), "name").alias("dest"), F.col("length").alias("size"),
+            F.sha2("content", 256).alias("sha256"), "content").write.mode("append").parquet(table)
+    return spark.read.schema(RAW_FILE_SCHEMA).parquet(table) if _exists(spark, table) else \
+        spark.createDataFrame([], RAW_FILE_SCHEMA)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -512,19 +512,22 @@ FROM courses
 
 # --- changes ----------------------------------------------------------------------------------
 
-def grade_bump(spark: SparkSession, data_dir: str, delta: str = "0.50",
-               dest: str | None = None) -> DataFrame:
-    """Add ``delta`` to every grade in one all-or-nothing change.
+def change_grades(students: DataFrame, delta: str, dest: str) -> tuple[DataFrame, str]:
+    """Add ``delta`` to every grade in one all-or-nothing change, and tell how it ended.
 
-    If any new grade does not fit numeric(4,2) the change is rolled back and the grades stay as
-    they were; otherwise the changed table is written to a new folder and returned from there.
+    If any new grade does not fit numeric(4,2), the students stay as they were and the status is
+    'rolled_back'; otherwise the changed table is written to ``dest`` and the status is 'committed'.
     """
-    students = _t(spark, data_dir, STUDENTS)
     bumped = F.col("grade") + F.lit(delta).cast("decimal(4,2)")
-    result, status = apply_all_or_nothing(
-        spark, students, {"grade": bumped}, fits={"grade": (4, 2)},
-        dest=dest or new_work_dir(spark, "students_grade_bump"))
-    log.info("grade change of %s: %s", delta, status)
+    return apply_all_or_nothing(students.sparkSession, students, {"grade": bumped}, fits={"grade": (4, 2)}, dest=dest)
+
+
+def grade_bump(spark: SparkSession, data_dir: str, delta: str = "0.50",
+               dest: str | None = None) -> DataFrame:
+    """Grades after ``change_grades``. A change that was rolled back is logged as a warning."""
+    result, status = change_grades(_t(spark, data_dir, STUDENTS), delta,
+                                   dest or new_work_dir(spark, "students_grade_bump"))
+    log.log(logging.INFO if status == "committed" else logging.WARNING, "grade change of %s: %s", delta, status)
     return result.select("student_id", "grade")
 
 

@@ -97,7 +97,7 @@ def scan_text(spark: SparkSession, path: str, whole: bool = True) -> DataFrame:
     return df.withColumn("path", F.input_file_name()) if whole else df
 
 
-def scan_objects(spark: SparkSession, path: str, recursive: bool = True,
+def scan_objects(spark: SparkSession, path: str | list[str], recursive: bool = True,
                  glob: str | None = None) -> DataFrame:
     """Bytes of every data object under a prefix: ``path, modificationTime, length, content``."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", recursive)
