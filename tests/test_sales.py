@@ -3,6 +3,7 @@
 import pytest
 
 from tidepool.plans import sales
+from tidepool.sources.tables import load_table
 from tests.oracle import assert_same, duckdb_rows, plan_text, spark_rows
 
 EXACT = [
@@ -19,6 +20,7 @@ EXACT = [
     (sales.order_totals, sales.ORDER_TOTALS_SQL, False),
     (sales.load_rejects, sales.LOAD_REJECTS_SQL, False),
     (sales.bulk_load, sales.BULK_LOAD_SQL, False),
+    (sales.live_load, sales.LIVE_LOAD_SQL, False),
     (sales.parquet_scan, sales.PARQUET_SCAN_SQL, False),
     (sales.csv_roundtrip, sales.ALL_SALES_SQL, False),
     (sales.copy_reconcile, sales.COPY_RECONCILE_SQL, False),
@@ -74,3 +76,20 @@ def test_parquet_scan_prunes_columns_and_pushes_filters(spark, small_dir):
     assert "EqualTo(transaction_status,paid)" in plan
     assert "ReadSchema: struct<transaction_id:bigint,user_id:bigint,total_amount:decimal(10,2)," \
            "transaction_status:string,created_at:timestamp>" in plan
+
+
+def test_live_load_resumes_and_stores_copies_once(spark, data_dir, tmp_path):
+    # The table as it arrives: two files, the second of which repeats some lines of the first.
+    lines = load_table(spark, data_dir, "shop_transactions")
+    landing, work = tmp_path / "in", str(tmp_path / "work")
+    arriving = str(landing / "shop_transactions.parquet")
+    lines.where("transaction_id % 3 < 2 OR transaction_id IS NULL").coalesce(1).write.parquet(arriving)
+    first = sales.live_load(spark, str(landing), work_dir=work).count()
+    lines.where("transaction_id % 3 > 0").coalesce(1).write.mode("append").parquet(arriving)
+    stored = sales.live_load(spark, str(landing), work_dir=work)
+    assert 0 < first < stored.count()
+    assert_same(stored, sales.LIVE_LOAD_SQL, data_dir)
+    rejects = spark.read.parquet(f"{work}/rejects")
+    assert rejects.where("reason IS NULL").count() == 0 < rejects.count()
+    assert spark.read.parquet(f"{work}/sales").select("month").distinct().count() == len(
+        [d for d in (tmp_path / "work" / "sales").iterdir() if d.name.startswith("month=")])

@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidepool.functions.time import bucket_start, local_wall_clock, month_key, ts_literal
+from tidepool.functions.time import bucket_start, local_wall_clock, month_key, to_utc, ts_literal
 from tidepool.functions.values import line_total
 from tidepool.operators.changes import reconcile_tables
 from tidepool.operators.quality import Rule, first_failed_rule
@@ -27,7 +27,8 @@ from tidepool.session import new_work_dir
 from tidepool.sinks.files import CSV_TIMESTAMP_FORMAT, write_csv, write_parquet, write_sorted_partitions
 from tidepool.sinks.jdbc import write_jdbc
 from tidepool.sinks.tables import create_table, fetch_result
-from tidepool.sources.tables import load_table, scan_csv, scan_jdbc, table_path
+from tidepool.sources.tables import load_table, scan_csv, scan_jdbc, stream_table, table_path
+from tidepool.streaming.runner import drain_all
 
 SALES = "shop_transactions"
 MONEY = "decimal(20,2)"
@@ -384,6 +385,41 @@ WHERE transaction_id IS NOT NULL AND order_id IS NOT NULL AND user_id IS NOT NUL
 """
 
 
+def live_load(spark: SparkSession, data_dir: str, zone: str = "Asia/Tbilisi", work_dir: str | None = None,
+              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Append arriving sales lines to a fact table with one folder per month, and return what it stores.
+
+    The shop writes ``created_at`` as wall-clock time in ``zone``; it is stored as the true instant. Lines
+    that break a rule go to ``rejects``. The ids stored so far are part of the stream's state, so a copy
+    is left out however late it comes. With the same ``work_dir``, a later run takes up where this one ended.
+    """
+    work = work_dir or new_work_dir(spark, "sales_live_load")
+    lines = stream_table(spark, data_dir, SALES, max_files_per_trigger).select(*SALES_COLUMNS)
+    checked = lines.withColumn("created_at", to_utc(F.col("created_at"), zone)).withColumns(
+        {"month": _month(), "reason": first_failed_rule(sales_rules())})
+    valid = checked.where("reason IS NULL").drop("reason").dropDuplicates(["transaction_id"])
+    drain_all([
+        (valid.writeStream.format("parquet").partitionBy("month").option("path", f"{work}/sales"),
+         f"{work}/checkpoints/sales"),
+        (checked.where("reason IS NOT NULL").writeStream.format("parquet").option("path", f"{work}/rejects"),
+         f"{work}/checkpoints/rejects"),
+    ], spark=spark, no_data_batches=False)
+    return spark.read.schema(valid.schema).parquet(f"{work}/sales").select(*SALES_COLUMNS, "month")
+
+
+LIVE_LOAD_SQL = """
+WITH t AS (SELECT DISTINCT ON (transaction_id) * REPLACE (
+             timezone('Asia/Tbilisi', timezone('UTC', created_at)) AS created_at)
+           FROM shop_transactions
+           WHERE transaction_id IS NOT NULL AND order_id IS NOT NULL AND user_id IS NOT NULL
+             AND product_id IS NOT NULL AND quantity BETWEEN 0 AND 255 AND price IS NOT NULL
+             AND total_amount IS NOT NULL AND length(currency) = 3 AND payment_method IS NOT NULL
+             AND transaction_status IS NOT NULL AND created_at IS NOT NULL)
+SELECT *, CAST(year(timezone('UTC', created_at)) * 100 + month(timezone('UTC', created_at)) AS INTEGER) AS month
+FROM t
+"""
+
+
 def parquet_scan(spark: SparkSession, data_dir: str, month_start: str = "2026-03-01 00:00:00",
                  status: str = "paid") -> DataFrame:
     """Stored sales rows of one calendar month and status, reading only four columns.
