@@ -6,10 +6,11 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.documents import ODD, documents
 from tidepool.llm.components import connected_components
-from tidepool.llm.overlap import drop_similar_documents, link_similar, similar_documents
+from tidepool.llm.overlap import drop_similar_documents, link_similar, similar_documents, with_searches
 from tidepool.llm.shingles import shingle_sets
 
 
@@ -69,6 +70,28 @@ def test_groups_equal_those_of_all_pairs(spark, rows, words, percent):
             assert (r.n_shingles, r.component_id) == (sizes[r.doc_id], least[r.doc_id])
 
 
+def test_large_groups_are_searched_in_chunks(spark):
+    rows = [(k, 20 + k // 4) for k in range(400)]
+    sized = spark.createDataFrame([(1, *row) for row in rows], "family int, doc_id long, n_shingles long")
+    found = {}
+    for r in with_searches(sized, ["family"], F.lit(1), 80, 30).collect():
+        for search in r.searches:
+            found.setdefault(search, set()).add(r.doc_id)
+    assert max(map(len, found.values())) <= 60
+    together = {(a, b) for ids in found.values() for a in ids for b in ids}
+    assert all((a, b) in together for a, n in rows for b, m in rows if 100 * min(n, m) >= 80 * max(n, m))
+    assert (0, 399) not in together
+
+
+def test_groups_do_not_depend_on_the_size_of_chunks(spark):
+    # Invented words; all texts are near copies of one.
+    text = [f"w{k}" for k in range(60)]
+    rows = [(i, " ".join(text[:i % 60] + [f"x{i}"] + text[i % 60:]), "en", "s") for i in range(150)] + [
+        (i + 1000, t, lang, s) for i, t, lang, s in made_up(5, 60)]
+    got = similar_documents(documents(spark, rows), 5, 80, chunk_bytes=10_000).collect()
+    assert {r.doc_id: r.component_id for r in got} == expected(rows, 5, 80)[1]
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = made_up(3, 80)
     kept = drop_similar_documents(documents(spark, rows))

@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import batched
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.llm.components import connected_components
@@ -30,6 +30,9 @@ COMMON_SHINGLES = 1 << 18
 MEMBER_BITS = 1 << 23
 #: A shingle counts as frequent among the documents read together from so many on.
 COMMON_FROM = 5
+#: Memory for the sets of one chunk; a search holds two chunks.
+CHUNK_BYTES = 32 << 20
+LINKS_AT_ONCE = 10_000
 
 
 class Tree:
@@ -183,37 +186,82 @@ def _alike_in_size(blocks: Iterator[list[tuple]], percent: int) -> Iterator[list
                 begin = k
 
 
+def _in_batches(links: Iterator[tuple[int, int]]) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(links, LINKS_AT_ONCE)):
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*some)], names=["a", "b"])
+
+
 def _likely(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Links between documents of a block that signatures can't tell apart."""
-    for blocks in batched(_alike_in_size(_blocks(batches), percent), 1000):
-        found = []
-        for block in blocks:
+    def links() -> Iterator[tuple[int, int]]:
+        for block in _alike_in_size(_blocks(batches), percent):
             sizes = [row[2] for row in block]
             width = _width(sizes[0])
             bitmaps = [_fold(int.from_bytes(row[3], "little"), _width(row[2]), width) for row in block]
-            found += [(block[a][1], block[b][1]) for a, b in link_similar(sizes, bitmaps, percent, lambda a, b: True)]
-        if found:
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["a", "b"])
+            for a, b in link_similar(sizes, bitmaps, percent, lambda a, b: True):
+                yield block[a][1], block[b][1]
+
+    return _in_batches(links())
+
+
+def _link_sets(block: list[tuple[int, np.ndarray]], percent: int) -> Iterator[tuple[int, int]]:
+    block.sort(key=lambda row: len(row[1]))
+    sizes = [len(shingles) for _, shingles in block]
+    # Wider maps would tell more apart, but one long text would widen those of all short ones.
+    width = min(_width(sizes[-1]), 4 * _width(sizes[0]))
+
+    def similar(a: int, b: int) -> bool:
+        x, y = block[a][1], block[b][1]
+        same = len(np.intersect1d(x, y, assume_unique=True))
+        return 100 * same >= percent * (len(x) + len(y) - same)
+
+    for a, b in link_similar(sizes, [_bitmap(shingles, width) for _, shingles in block], percent, similar):
+        yield block[a][0], block[b][0]
 
 
 def _compare(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Links between documents of a family by their whole sets of shingles."""
-    found: list[tuple[int, int]] = []
-    for block in _blocks(batches):
-        sets = list(shingle_sets(pa.array([row[2] for row in block], pa.string()), words))
-        order = sorted(range(len(block)), key=lambda k: len(sets[k]))
-        sizes = [len(sets[k]) for k in order]
-        width = _width(sizes[-1])
+    """Links between documents of a search by their whole sets of shingles; texts aren't held."""
+    def links() -> Iterator[tuple[int, int]]:
+        block: list[tuple[int, np.ndarray]] = []
+        last = None
+        for batch in batches:
+            for search, doc_id, shingles in zip(batch.column("search").to_pylist(), batch.column("doc_id").to_pylist(),
+                                                shingle_sets(batch.column("text"), words)):
+                if block and search != last:
+                    yield from _link_sets(block, percent)
+                    block = []
+                block.append((doc_id, shingles))
+                last = search
+        if block:
+            yield from _link_sets(block, percent)
+
+    return _in_batches(links())
+
+
+def with_searches(rows: DataFrame, group: list[str], weight: Column, percent: int, limit: int) -> DataFrame:
+    """Add ``searches``, the pairs of chunks in which a row is compared with others of its group.
+
+    Groups are cut into chunks of about ``limit`` by ``weight``, in order of ``n_shingles``. Two chunks of a
+    group make a search unless all sets of one are too small for those of the other, so all similar pairs
+    meet, and no search holds more than two chunks.
+    """
+    in_order = Window.partitionBy(*group).orderBy("n_shingles", "doc_id")
+    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # No weight exceeds the limit, so no chunk number is left out.
+    before = F.sum(F.least(weight.cast("long"), F.lit(limit))).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    rows = rows.withColumn("chunk", F.coalesce(F.floor(before / limit), F.lit(0)).cast("int"))
+    begins = F.coalesce(F.lag("chunk").over(in_order) != F.col("chunk"), F.lit(True))
+    rows = rows.withColumn("least", F.when(begins, F.col("n_shingles")))
+    rows = rows.withColumn("least", F.collect_list("least").over(everything))
 
-        def similar(a: int, b: int) -> bool:
-            x, y = sets[order[a]], sets[order[b]]
-            same = len(np.intersect1d(x, y, assume_unique=True))
-            return 100 * same >= percent * (len(x) + len(y) - same)
+    def can_match(other: Column) -> Column:
+        low, high = F.least(other, "chunk"), F.greatest(other, "chunk")
+        # Sets of the lower chunk are at most as large as the first one of the next.
+        return (high - low < 2) | (100 * F.get("least", low + 1) >= percent * F.get("least", high))
 
-        links = link_similar(sizes, [_bitmap(sets[k], width) for k in order], percent, similar)
-        found += [(block[order[a]][1], block[order[b]][1]) for a, b in links]
-    if found:
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["a", "b"])
+    others = F.filter(F.sequence(F.lit(0), F.size("least") - 1), can_match)
+    return rows.withColumn("searches", F.transform(others, lambda other: F.struct(
+        F.least(other, "chunk").alias("low"), F.greatest(other, "chunk").alias("high")))).drop("chunk", "least")
 
 
 def _only_members(texts: DataFrame, members: DataFrame) -> DataFrame:
@@ -237,7 +285,7 @@ def _only_members(texts: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80,
-                      common_shingles: int = COMMON_SHINGLES) -> DataFrame:
+                      common_shingles: int = COMMON_SHINGLES, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Group documents that chains of similar pairs connect.
 
     A document's set holds its distinct shingles of ``words`` words; with fewer words, the whole sequence.
@@ -273,19 +321,26 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80,
     too_small = 100 * F.lag("n_shingles").over(by_size) < percent * F.col("n_shingles")
     rare = rare.withColumn("gap", F.coalesce(too_small.cast("int"), F.lit(0)))
     rare = rare.withColumn("gaps", F.sum("gap").over(by_size))
+    rare = with_searches(rare, ["shingle", "gaps"], 512 + F.col("n_shingles"), percent, chunk_bytes)
     block = Window.partitionBy("shingle", "gaps")
     # Similar documents share many shingles: blocks are named by their members, so that equal ones become one.
-    blocks = rare.select("doc_id", F.count("*").over(block).alias("n"), F.bit_xor(
-        F.xxhash64("doc_id", "n_shingles")).over(block).alias("block")).where("n > 1").select("block", "doc_id")
+    blocks = rare.select("doc_id", "searches", F.count("*").over(block).alias("n"), F.bit_xor(
+        F.xxhash64("doc_id", "n_shingles")).over(block).alias("block")).where("n > 1")
+    blocks = blocks.select("doc_id", "block", F.explode("searches").alias("search")).select(
+        F.xxhash64("block", "search").alias("block"), "doc_id")
     met = blocks.distinct().join(sets.select("doc_id", "n_shingles", "bits"), "doc_id").select(
         "block", "doc_id", "n_shingles", "bits").repartition("block").sortWithinPartitions("block", "n_shingles")
-    # Each document then goes to one place only, where its whole text is compared with those of its family.
+    # The whole texts of a family are then compared, in searches that fit into memory.
     likely = connected_components(met.mapInArrow(partial(_likely, percent=percent), "a long, b long"))
     families = likely.select(F.col("component").alias("family"), F.col("node").alias("doc_id")).union(
         likely.select("component", "component").distinct())
+    sized = families.join(sets.select("doc_id", "n_shingles").distinct(), "doc_id")
+    searches = with_searches(sized, ["family"], 512 + 10 * F.col("n_shingles"), percent, chunk_bytes).select(
+        "doc_id", "family", F.explode("searches").alias("search")).select(
+        F.xxhash64("family", "search").alias("search"), "doc_id")
 
-    whole = families.join(_only_members(texts, families), "doc_id").select("family", "doc_id", "text")
-    links = whole.repartition("family").sortWithinPartitions("family").mapInArrow(
+    whole = searches.join(_only_members(texts, families), "doc_id").select("search", "doc_id", "text")
+    links = whole.repartition("search").sortWithinPartitions("search").mapInArrow(
         partial(_compare, words=words, percent=percent), "a long, b long")
     repeated = copies.where("doc_id <> first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
     components = connected_components(links.union(repeated))
