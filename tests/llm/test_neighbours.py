@@ -1,6 +1,7 @@
 """Nearest neighbours against brute force: recall on random vectors, exact order on ties."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tidepool.llm.neighbours import nearest_neighbours
@@ -34,6 +35,20 @@ def test_recall_on_vectors_of_different_lengths(spark):
     assert hits >= 0.93 * 20 * len(found)
 
 
+@pytest.mark.parametrize("factor", [1e4, 1e20])
+def test_one_long_vector_does_not_blur_the_others(spark, factor):
+    data = np.random.default_rng(2).normal(size=(2000, 24))
+    data /= np.linalg.norm(data, axis=1)[:, None]
+    data[7] *= factor
+    rows = [(i, v.tolist()) for i, v in enumerate(data)]
+    found = {}
+    for r in nearest_neighbours(vectors(spark, rows), F.col("vec_id") % 20 == 0, 20).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    assert set(found) == set(range(0, 2000, 20))
+    assert sum(len(v & set(brute(rows, rows[q], 20))) for q, v in found.items()) >= 0.93 * 20 * len(found)
+    assert all((7 in v) == (data[q] @ data[7] > 0) for q, v in found.items())
+
+
 def test_copies_and_unusable_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(k, [1.0, 2.0, 3.0]) for k in range(40)] + [(k, [float(k), 1.0, -2.0]) for k in range(40, 50)]

@@ -1,7 +1,8 @@
 """Nearest neighbours by inner product, scanned dimension by dimension.
 
-Vectors get one more coordinate that makes them equally long, so the largest inner product is the
-shortest distance. They are rotated at random and dealt to inverted lists by their nearest centre. In a
+Vectors are grouped by length. Within a group, they are divided by a common length and get one more
+coordinate that makes them equally long, so the largest inner product is the shortest distance, and a
+long vector doesn't blur the distances of short ones. They are rotated at random and dealt to inverted lists by their nearest centre. In a
 probed list, distances grow block of columns by block of columns; after each block, a test on the distance
 so far abandons the candidates that hardly can be among the nearest any more.
 """
@@ -20,38 +21,55 @@ from pyspark.sql import functions as F
 COLUMNS_AT_ONCE = 16
 #: Vectors and queries that one task compares.
 BLOCK_ROWS = 16_384
+#: Neighbours in the sample from which the number of lists to probe is learned.
+LEAST_NEIGHBOURS = 1000
 
 
 @dataclass
 class Index:
-    """What all tasks need to know: rotation, list centres, common length and lists to probe."""
+    """What all tasks need to know: rotation, list centres, and lists to probe by group of lengths."""
 
     rotation: np.ndarray
     centres: np.ndarray
-    length: float
-    probes: int
+    probes: dict[int, int]
     doubt: float
 
-    def place(self, vectors: np.ndarray, queries: bool = False) -> np.ndarray:
-        rest = np.zeros(len(vectors)) if queries else np.sqrt(
-            np.maximum(self.length ** 2 - (vectors * vectors).sum(1), 0))
+    def place(self, vectors: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Vectors divided by ``lengths``, extended to length 1 and rotated."""
+        vectors = vectors / lengths[:, None]
+        rest = np.sqrt(np.maximum(1 - (vectors * vectors).sum(1), 0))
         return (np.column_stack((vectors, rest)) @ self.rotation).astype(np.float32)
 
 
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    largest = np.abs(vectors).max(1)
+    return largest * np.sqrt(((vectors / largest[:, None]) ** 2).sum(1))
+
+
+def _length_groups(vectors: np.ndarray) -> np.ndarray:
+    """Numbers of groups whose lengths differ by a factor of up to 2; rounded unit vectors share one."""
+    return np.ceil(np.log2(_lengths(vectors)) - 0.01).astype(int)
+
+
+def _common_length(group: np.ndarray) -> np.ndarray:
+    return np.exp2(group + 0.01)
+
+
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum((a * a).sum(1)[:, None] + (b * b).sum(1) - 2 * a @ b.T, 0)
 
 
-def fit_index(sample: np.ndarray, length: float, lists: int, nearest: int, recall: float, doubt: float,
-              seed: int = 7) -> Index:
+def fit_index(sample: np.ndarray, lists: int, nearest: int, recall: float, doubt: float, seed: int = 7) -> Index:
     """Learn centres from a sample, and how many lists have to be probed.
 
-    Enough lists are probed that, within the sample, they hold the share ``recall`` of the true neighbours.
+    Enough lists are probed that, within the sample, they hold the share ``recall`` of the true neighbours in
+    each group of lengths. Groups with too few neighbours to tell are searched in all lists.
     """
     draw = np.random.default_rng(seed)
     rotation = np.linalg.qr(draw.normal(size=(sample.shape[1] + 1,) * 2))[0]
-    index = Index(rotation, np.zeros((0, len(rotation))), length, lists, doubt)
-    placed = index.place(sample)
+    index = Index(rotation, np.zeros((0, len(rotation))), {}, doubt)
+    groups = _length_groups(sample)
+    placed = index.place(sample, _common_length(groups))
     centres = placed[draw.permutation(len(placed))[:lists]].copy()
     for _ in range(10):
         nearest_centre = _distances(placed, centres).argmin(1)
@@ -59,11 +77,17 @@ def fit_index(sample: np.ndarray, length: float, lists: int, nearest: int, recal
             if (members := placed[nearest_centre == k]).size:
                 centres[k] = members.mean(0)
     index.centres = centres
-    asked = sample[draw.permutation(len(sample))[:256]]
-    found = np.argsort(_distances(index.place(asked, True), placed), axis=1)[:, :nearest + 1]
-    ranks = _distances(index.place(asked, True), centres).argsort(1).argsort(1)
-    needed = np.take_along_axis(ranks, _distances(placed, centres).argmin(1)[found[:, 1:]], 1)
-    index.probes = int(np.quantile(needed, recall)) + 1 if needed.size else lists
+    asked = draw.permutation(len(sample))[:256]
+    lengths = _lengths(sample[asked])
+    scores = (sample[asked] / lengths[:, None]) @ sample.T
+    scores[np.arange(len(asked)), asked] = -np.inf
+    found = np.argsort(-scores, axis=1)[:, :min(nearest, len(sample) - 1)]
+    ranks = _distances(index.place(sample[asked], lengths), centres).argsort(1).argsort(1)
+    needed = np.take_along_axis(ranks, _distances(placed, centres).argmin(1)[found], 1)
+    for group in np.unique(groups).tolist():
+        of_group = needed[groups[found] == group]
+        if len(of_group) >= LEAST_NEIGHBOURS:
+            index.probes[group] = int(np.quantile(of_group, recall)) + 1
     return index
 
 
@@ -106,20 +130,26 @@ def _search(asked: pa.Table, rows: pa.Table, index: Broadcast, nearest: int) ->
     sizes = np.bincount(group.ravel())
     begins = np.cumsum(sizes) - sizes
     query_ids, vectors = asked["vec_id"].to_numpy(), _vectors(asked["embedding"])
-    queries, members = index.place(vectors, True), index.place(distinct)
+    groups = _length_groups(distinct)
+    queries, members = index.place(vectors, _lengths(vectors)), index.place(distinct, _common_length(groups))
     lists = _distances(members, index.centres).argmin(1)
-    probed = _distances(queries, index.centres).argsort(1).argsort(1) < index.probes
-    best = np.full((len(queries), nearest + 1), np.inf, np.float32)
+    ranks = _distances(queries, index.centres).argsort(1).argsort(1)
+    best = np.full((len(queries), nearest + 1), -np.inf)
     held = np.full(best.shape, -1)
-    for k in range(len(index.centres)):
-        inside, asking = np.flatnonzero(lists == k), np.flatnonzero(probed[:, k])
-        if len(inside) and len(asking):
-            found = scan(queries[asking], members[inside], best[asking, -1], index.doubt)
-            both = np.concatenate((best[asking], found), 1)
-            names_of = np.concatenate((held[asking], np.broadcast_to(inside, found.shape)), 1)
-            order = np.argsort(both, axis=1, kind="stable")[:, :nearest + 1]
-            best[asking] = np.take_along_axis(both, order, 1)
-            held[asking] = np.take_along_axis(names_of, order, 1)
+    for of_length in np.unique(groups)[::-1].tolist():
+        length = _common_length(of_length)
+        probed = ranks < index.probes.get(of_length, len(index.centres))
+        for k in range(len(index.centres)):
+            inside, asking = np.flatnonzero((lists == k) & (groups == of_length)), np.flatnonzero(probed[:, k])
+            if len(inside) and len(asking):
+                # Between vectors of length 1, the squared distance is 2 - 2 x their inner product.
+                limits = np.maximum(2 - 2 * best[asking, -1] / length, 0) + 1e-5
+                found = length * (1 - scan(queries[asking], members[inside], limits, index.doubt).astype(float) / 2)
+                both = np.concatenate((best[asking], found), 1)
+                names_of = np.concatenate((held[asking], np.broadcast_to(inside, found.shape)), 1)
+                order = np.argsort(-both, axis=1, kind="stable")[:, :nearest + 1]
+                best[asking] = np.take_along_axis(both, order, 1)
+                held[asking] = np.take_along_axis(names_of, order, 1)
     query, place = np.nonzero(np.isfinite(best))
     vector = held[query, place]
     scores = np.concatenate([(vectors[query[k:k + 65536]] * distinct[vector[k:k + 65536]]).sum(1)
@@ -155,9 +185,8 @@ def nearest_neighbours(vectors: DataFrame, asked: Column, nearest: int = 20, rec
     spark = vectors.sparkSession
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).where(
         _usable(F.col("embedding")) & F.col("vec_id").isNotNull())
-    squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x)
     common = rows.groupBy(F.size("embedding").alias("columns")).agg(
-        F.count("*").alias("n"), F.max(squares).alias("longest"), F.count_if(asked).alias("asked"),
+        F.count("*").alias("n"), F.count_if(asked).alias("asked"),
     ).orderBy(F.desc("n"), "columns").first()
     if common is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
@@ -166,7 +195,7 @@ def nearest_neighbours(vectors: DataFrame, asked: Column, nearest: int = 20, rec
     sample = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < share * 1_000_000)
     sample = _vectors(sample.orderBy("vec_id").limit(2 * sample_rows).select("embedding").toArrow()["embedding"])
     lists = max(1, min(1024, common["n"] // 500, len(sample) // 20))
-    index = fit_index(sample, common["longest"] ** 0.5, lists, nearest, recall, doubt)
+    index = fit_index(sample, lists, nearest, recall, doubt)
     shared = spark.sparkContext.broadcast(index)
 
     blocks = -(-common["n"] // block_rows)
