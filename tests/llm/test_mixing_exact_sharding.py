@@ -10,6 +10,7 @@ import pytest
 from tests.llm.documents import ODD, documents
 from tidepool.llm.exact import Trie, drop_exact_duplicates, exact_duplicates
 from tidepool.llm.mixing import mix_sources, take_mix
+from tidepool.llm.overlap import drop_similar_documents
 from tidepool.llm.sharding import hilbert_index, shard_along_curve, write_shards
 
 
@@ -110,6 +111,20 @@ def test_dropping_duplicates_keeps_all_columns(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({t: i for i, t, _, _ in made_up(100)}.values())
 
 
+def test_rows_are_documents_whatever_their_ids(spark):
+    # Made-up rows: a row stored twice, an id used for two texts, and documents without id.
+    rows = [(1, "twice the same row", "en", "a")] * 2 + [
+        (2, "old and new", "en", "a"), (2, "only here", "en", "a"), (3, "old and new", "en", "a"),
+        (None, "no id", "en", "a"), (None, "no id", "en", "a"), (None, "no id either", "en", "a")]
+    left = {(1, "twice the same row"), (2, "only here"), (3, "old and new"), (None, "no id"), (None, "no id either")}
+    once = drop_exact_duplicates(documents(spark, rows))
+    assert Counter((r.doc_id, r.text) for r in once.collect()) == Counter(left)
+    assert Counter((r.doc_id, r.text) for r in drop_similar_documents(documents(spark, rows)).collect()) == Counter(
+        left - {(3, "old and new")} | {(2, "old and new")})
+    flat = take_mix(once, [((0.0, 1.0), (1.0, 1.0))])
+    assert Counter((r.doc_id, r.text) for r in flat.collect()) == Counter(left)
+
+
 def test_trie_gives_back_what_it_was_given():
     texts = [b"", b"a", b"ab", b"abc", b"abd", b"b", b"ab", b"xyz" * 50, b"xyz" * 49, b"xyzx"]
     trie = Trie()

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.tables import store
+from tidepool.llm.tables import numbered, store
 
 #: Bytes of text that one trie holds before it hands finished subtrees on.
 TRIE_BYTES = 48 << 20
@@ -146,9 +146,9 @@ def _own_globally(batches: Iterator[pa.RecordBatch], keep: str, limit: int) -> I
     yield from groups()
 
 
-def _grouped(docs: DataFrame, keep: str, trie_bytes: int) -> DataFrame:
+def _grouped(rows: DataFrame, keep: str, trie_bytes: int) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"),
+    rows = rows.select("row", F.col("doc_id").cast("long"),
                        F.sha2(text.cast("binary"), 256).alias("text_sha256"), text.cast("binary").alias("content"))
     schema = "row long, doc_id long, text_sha256 string, owner_row long, copies long, content binary"
     local = store(rows.mapInArrow(partial(_own_locally, keep=keep, limit=trie_bytes), schema), "exact-copies")
@@ -168,13 +168,13 @@ def exact_duplicates(docs: DataFrame, keep: str = "largest", trie_bytes: int = T
     ``keep`` says whether the ``largest`` or the ``smallest`` doc_id stays; a missing doc_id only
     stays where all are missing, and of rows that repeat the doc_id too, one is kept.
     """
-    return _grouped(docs, keep, trie_bytes).select(
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    return _grouped(rows, keep, trie_bytes).select(
         "doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"), "text_sha256")
 
 
 def drop_exact_duplicates(docs: DataFrame, keep: str = "largest", trie_bytes: int = TRIE_BYTES) -> DataFrame:
     """The documents that stay, with all their columns; see :func:`exact_duplicates`."""
-    gone = exact_duplicates(docs, keep, trie_bytes).where("NOT kept AND keep_id <> doc_id").select(
-        F.col("doc_id").alias("gone_id")).distinct()
-    packed = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("doc_id"))
-    return packed.join(gone, F.col("doc_id") == F.col("gone_id"), "left_anti").select("doc.*")
+    rows = numbered(docs)
+    gone = _grouped(rows.select("row", "doc.doc_id", "doc.text"), keep, trie_bytes).where("row <> keep_row").select("row")
+    return rows.join(gone, "row", "left_anti").select("doc.*")

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidepool.llm.tables import WORDS, running_totals
+from tidepool.llm.tables import WORDS, numbered, running_totals
 
 Schedule = Sequence[tuple[float, float]]
 
@@ -71,24 +71,13 @@ def _source_targets(sized: DataFrame, schedules: Sequence[Schedule], max_repeats
     return sources.select("source_key", "source_size", "source_before", "schedule", target.alias("target"))
 
 
-def mix_sources(docs: DataFrame, schedules: Sequence[Schedule] = FADE_STEADY_GROW,
-                max_repeats: int = 3) -> DataFrame:
-    """What a mix takes of each document, in training order.
-
-    Sources, in code-point order with the missing source last, get the schedules in turn. Together
-    they supply as many words as the documents hold. No source is repeated more than
-    ``max_repeats`` times; what it can't supply goes to the others by weight.
-
-    Returns one row per input row: ``doc_id, size`` (words), ``source_size, target`` (words that the
-    mix wants of the source), ``taken`` (words it takes of this document, repeats counted), ``copies``
-    and ``times``, the training time of each copy. Rows are range-partitioned and sorted by the time
-    of their first copy; documents that aren't taken come last. A missing or empty text has size 0 and
-    is never taken. The choice depends on ``doc_id``, not on partitions, so reruns agree.
-    """
+def _plan(docs: DataFrame, schedules: Sequence[Schedule], max_repeats: int) -> DataFrame:
+    """What :func:`mix_sources` returns, in any order and with the column ``row`` of ``docs``."""
     source_key = F.coalesce(F.concat(F.lit("0"), F.col("source")), F.lit("1"))
     size = F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long")
-    sized = docs.select(F.col("doc_id").cast("long"), source_key.alias("source_key"), size.alias("size"),
-                        F.xxhash64("doc_id").alias("shuffle"))
+    shuffle = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+    sized = docs.select("row", F.col("doc_id").cast("long"), source_key.alias("source_key"), size.alias("size"),
+                        shuffle.alias("shuffle"))
     placed = running_totals(sized, [F.col(c) for c in ("source_key", "shuffle", "doc_id", "size")],
                             ["size"], "mix")
     rows = placed.join(_source_targets(placed, schedules, max_repeats), "source_key")
@@ -105,8 +94,26 @@ def mix_sources(docs: DataFrame, schedules: Sequence[Schedule] = FADE_STEADY_GRO
         return time
 
     times = F.when(F.col("copies") > 0, F.transform(F.sequence(F.lit(0), F.col("copies") - 1), time_of_copy))
-    rows = rows.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
-                       "copies", F.coalesce(times, F.array().cast("array<double>")).alias("times"))
+    return rows.select("row", "doc_id", "size", "source_size", "target",
+                       (F.col("size") * F.col("copies")).alias("taken"), "copies",
+                       F.coalesce(times, F.array().cast("array<double>")).alias("times"))
+
+
+def mix_sources(docs: DataFrame, schedules: Sequence[Schedule] = FADE_STEADY_GROW,
+                max_repeats: int = 3) -> DataFrame:
+    """What a mix takes of each document, in training order.
+
+    Sources, in code-point order with the missing source last, get the schedules in turn. Together
+    they supply as many words as the documents hold. No source is repeated more than
+    ``max_repeats`` times; what it can't supply goes to the others by weight.
+
+    Returns one row per input row: ``doc_id, size`` (words), ``source_size, target`` (words that the
+    mix wants of the source), ``taken`` (words it takes of this document, repeats counted), ``copies``
+    and ``times``, the training time of each copy. Rows are range-partitioned and sorted by the time
+    of their first copy; documents that aren't taken come last. A missing or empty text has size 0 and
+    is never taken. The choice depends on ``doc_id``, not on partitions, so reruns agree.
+    """
+    rows = _plan(docs.select(F.lit(0).alias("row"), "doc_id", "source", "text"), schedules, max_repeats).drop("row")
     order = [F.get("times", F.lit(0)).asc_nulls_last(), F.col("doc_id")]
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
@@ -114,10 +121,11 @@ def mix_sources(docs: DataFrame, schedules: Sequence[Schedule] = FADE_STEADY_GRO
 def take_mix(docs: DataFrame, schedules: Sequence[Schedule] = FADE_STEADY_GROW, max_repeats: int = 3) -> DataFrame:
     """The documents of the mix with all their columns, once per copy, in training order.
 
-    Rows that share a ``doc_id`` share what was decided for one of them; rows without one go.
+    Every row is a document of its own, also if its ``doc_id`` is missing or repeated.
     """
-    plan = mix_sources(docs, schedules, max_repeats).where("copies > 0")
-    times = plan.groupBy("doc_id").agg(F.min("times").alias("times"))
-    packed = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("doc_id"))
-    rows = packed.join(times, "doc_id").select("doc", "doc_id", F.explode("times").alias("time"))
-    return rows.repartitionByRange("time", "doc_id").sortWithinPartitions("time", "doc_id").select("doc.*")
+    docs = numbered(docs)
+    plan = _plan(docs.select("row", "doc.doc_id", "doc.source", "doc.text"), schedules, max_repeats)
+    times = plan.where("copies > 0").select("row", "times")
+    rows = docs.join(times, "row").select("doc", "row", F.explode("times").alias("time"))
+    order = ["time", F.col("doc.doc_id").cast("long"), "row"]
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order).select("doc.*")

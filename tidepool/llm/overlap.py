@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tidepool.llm.components import connected_components
 from tidepool.llm.shingles import mix, shingle_sets
-from tidepool.llm.tables import store
+from tidepool.llm.tables import numbered, store
 
 FAN_OUT = 8
 #: Shingles that come last in the order, as so many documents have them.
@@ -350,8 +350,14 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80,
 
 
 def drop_similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group, the one with the smallest ``doc_id``, with all its columns."""
-    gone = similar_documents(docs, words, percent).where("doc_id <> component_id").select(
-        F.col("doc_id").alias("gone_id")).distinct()
-    packed = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("doc_id"))
-    return packed.join(gone, F.col("doc_id") == F.col("gone_id"), "left_anti").select("doc.*")
+    """One document of each group, the one with the smallest ``doc_id``, with all its columns.
+
+    Every row is a document of its own here, also if its ``doc_id`` is missing or repeated.
+    """
+    rows = numbered(docs)
+    groups = similar_documents(rows.select(F.col("row").alias("doc_id"), "doc.text"), words, percent).select(
+        F.col("doc_id").alias("row"), "component_id")
+    members = groups.join(rows.select("row", F.col("doc.doc_id").cast("long").alias("doc_id")), "row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
+    kept = members.groupBy("component_id").agg(first.alias("row")).select("row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")

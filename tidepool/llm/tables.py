@@ -22,6 +22,11 @@ def store(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Each row as a struct ``doc`` with a number ``row`` that is written down, so it names the same row in every step."""
+    return store(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
+
+
 def running_totals(df: DataFrame, order: Sequence[Column], totals: Sequence[str], label: str) -> DataFrame:
     """Rows with their place in a total order and the sums of all rows before them.
 
