@@ -45,6 +45,14 @@ def test_only_documents_without_a_language_go(spark):
     assert kept.schema == docs.schema and sorted(r.doc_id for r in kept.collect()) == list(range(60))
 
 
+def test_copies_count_once_in_training(spark):
+    texts = [("kalomi lokami", "aa"), ("milo kaka", "aa"), ("strung kastr", "bb"), ("ungka strka", "bb")]
+    rows = [(k, *text, "s") for k, text in enumerate(texts * 500)]
+    once, often = (train_languages(documents(spark, some), 5) for some in (rows[:4], rows))
+    assert once.languages == often.languages == ["aa", "bb"]
+    assert all(np.array_equal(a, b) for a, b in zip(once.sequences + once.lengths, often.sequences + often.lengths))
+
+
 def test_code_lengths_equal_a_plain_escape_chain(spark):
     rows = made_up(40)
     model = train_languages(documents(spark, rows))

@@ -102,17 +102,18 @@ def _freeze(languages: list[str], lang: np.ndarray, sequence: np.ndarray, n: np.
 def train_languages(labelled: DataFrame, documents_per_language: int = 1500) -> LanguageModel:
     """Learn from ``lang`` and ``text`` of labelled documents.
 
-    About ``documents_per_language`` documents of each language are used, chosen by a hash of their
-    text, so the size of the model doesn't depend on that of the table. Rows without text or language
-    are ignored.
+    About ``documents_per_language`` different texts of each language are used, chosen by their hash, so
+    the size of the model doesn't depend on that of the table. Copies count once. Rows without text or
+    language are ignored.
     """
     known = labelled.where("lang IS NOT NULL AND length(text) > 0").select("lang", "text")
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    different = F.approx_count_distinct(F.xxhash64("text")).alias("n")
+    sizes = {r["lang"]: max(1, r["n"]) for r in known.groupBy("lang").agg(different).collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], [], [], [], [])
     shares = F.create_map(*[F.lit(v) for k in languages for v in (k, min(1.0, documents_per_language / sizes[k]))])
-    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < shares[F.col("lang")] * 1_000_000)
+    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < shares[F.col("lang")] * 1_000_000).distinct()
     counts = chosen.select("lang", F.col("text").cast("binary").alias("text")).mapInArrow(
         _count_sequences, "lang string, sequence long, n long")
     counts = counts.groupBy("lang", "sequence").agg(F.sum("n").alias("n")).toArrow()
