@@ -45,6 +45,11 @@ def test_only_documents_without_a_language_go(spark):
     assert kept.schema == docs.schema and sorted(r.doc_id for r in kept.collect()) == list(range(60))
 
 
+def test_texts_stay_if_no_language_is_known(spark):
+    docs = documents(spark, [(1, "some text", None, "s"), (2, "12 34", None, "s"), (3, None, None, "s")])
+    assert [r.doc_id for r in drop_undetermined(docs).collect()] == [1]
+
+
 def test_copies_count_once_in_training(spark):
     texts = [("kalomi lokami", "aa"), ("milo kaka", "aa"), ("strung kastr", "bb"), ("ungka strka", "bb")]
     rows = [(k, *text, "s") for k, text in enumerate(texts * 500)]

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
+LETTER = r"\p{L}"
 CONTEXT = 3
 BYTES_AT_ONCE = 1 << 20
 
@@ -150,7 +151,7 @@ def language_of(spark: SparkSession, model: LanguageModel) -> Callable[[Column],
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                                           names=["lang", "score"])
 
-    return lambda text: identify(F.when(text.rlike(r"\p{L}"), text.cast("binary")))
+    return lambda text: identify(F.when(text.rlike(LETTER), text.cast("binary")))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -170,7 +171,12 @@ def identify_languages(docs: DataFrame, documents_per_language: int = 1500) -> D
 
 
 def drop_undetermined(docs: DataFrame, documents_per_language: int = 1500) -> DataFrame:
-    """The documents whose text is in some language, with all their columns."""
+    """The documents whose text is in some language, with all their columns.
+
+    If no document says its language, all texts with letters stay.
+    """
     model = train_languages(docs.where(~held_out(F.col("doc_id"))), documents_per_language)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(LETTER))
     predict = language_of(docs.sparkSession, model)
     return docs.where(predict(F.col("text"))["lang"] != UNDETERMINED)
