@@ -1,4 +1,4 @@
-"""The jobs of this package over the stored tables ``documents``, ``pages`` and ``embeddings``."""
+"""The jobs of this package over the stored tables ``documents``, ``labels``, ``pages`` and ``embeddings``."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ from tidepool.llm.mixing import mix_sources
 from tidepool.llm.neighbours import nearest_neighbours
 from tidepool.llm.overlap import similar_documents
 from tidepool.llm.packing import pack_documents
+from tidepool.llm.quality import score_quality
 from tidepool.llm.sharding import shard_along_curve
 from tidepool.llm.tokens import WORD_TOKENIZER
 from tidepool.llm.urls import judge_urls
@@ -93,3 +94,8 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return similar_documents(stored(spark, data_dir, "documents"), words=3, percent=90)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, learned from four fifths of the labelled ones."""
+    return score_quality(stored(spark, data_dir, "documents"), stored(spark, data_dir, "labels"))
