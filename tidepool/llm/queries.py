@@ -15,6 +15,7 @@ from tidepool.llm.mixing import mix_sources
 from tidepool.llm.neighbours import nearest_neighbours
 from tidepool.llm.overlap import similar_documents
 from tidepool.llm.packing import pack_documents
+from tidepool.llm.phrases import collocations
 from tidepool.llm.quality import score_quality
 from tidepool.llm.sharding import shard_along_curve
 from tidepool.llm.tokens import WORD_TOKENIZER
@@ -99,3 +100,8 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of every document, learned from four fifths of the labelled ones."""
     return score_quality(stored(spark, data_dir, "documents"), stored(spark, data_dir, "labels"))
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of up to three words that belong together most, for every language of the documents."""
+    return collocations(stored(spark, data_dir, "documents"))
