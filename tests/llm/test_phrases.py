@@ -47,7 +47,7 @@ def made_up(count, seed, names=12):
     for k in range(count):
         text = "".join(draw.choices(words, [2 ** -i for i in range(len(words))])[0] + draw.choice([" ", " ", "\t ", "  ", ". ", "\r\n", ";"])
                        for _ in range(draw.randrange(40)))
-        rows.append((k, text, draw.choice(["en", "en", "und", None, "de"]), "s"))
+        rows.append((k, text, draw.choice(["en", "en", "und", None, "de", "en lo", "%é+"]), "s"))
     return rows
 
 
@@ -64,7 +64,7 @@ def test_other_limits(spark):
     rows = made_up(200, 3, names=5)
     got = collocations(documents(spark, rows), longest=4, at_least=3, covered=80, best=7)
     expected = plain(rows, 4, 3, 80, 7)
-    assert sorted(tuple(r) for r in got.collect()) == expected and len(expected) == 21
+    assert sorted(tuple(r) for r in got.collect()) == expected and len(expected) == 35
 
 
 def test_quicksort_counts_all_frequent_prefixes():

@@ -24,7 +24,7 @@ from tidepool.llm.tables import store
 NO_LANGUAGE = "und"
 TEXT_BYTES = 16 << 20
 #: Suffixes that one task sorts.
-RANGE_ROWS = 1_500_000
+RANGE_ROWS = 1_000_000
 #: Parts up to this size are sorted at once.
 SMALL = 1 << 13
 #: Parts in which a language's best phrases are looked for before they are ranked together.
@@ -38,12 +38,12 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 
 
-def _word_columns(longest: int) -> list[str]:
-    return [f"word{k}" for k in range(1, longest + 1)]
-
-
 def _suffixes(langs: list[str], texts: list[bytes], longest: int) -> Iterator[pa.RecordBatch]:
-    """The different suffixes of some texts with their counts; missing words are empty."""
+    """The different suffixes of some texts with their counts.
+
+    A suffix is the language and ``longest`` words, joined by spaces; words past the end of the piece are empty. So
+    all suffixes that begin alike follow each other in order.
+    """
     data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
     kind = _KIND[data]
     inside = kind == 0
@@ -75,8 +75,9 @@ def _suffixes(langs: list[str], texts: list[bytes], longest: int) -> Iterator[pa
     for k in range(0, len(firsts), 50_000):
         some = firsts[k:k + 50_000]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(lang_names).take(pa.array(columns[0][some])), *[names.take(pa.array(c[some])) for c in columns[1:]],
-             pa.array(counts[k:k + 50_000])], names=["lang", *_word_columns(longest), "n"])
+            [pc.binary_join_element_wise(pa.array(lang_names).take(pa.array(columns[0][some])),
+                                         *[names.take(pa.array(c[some])) for c in columns[1:]], " "),
+             pa.array(counts[k:k + 50_000])], names=["suffix", "n"])
 
 
 def _count_suffixes(batches: Iterator[pa.RecordBatch], longest: int, limit: int) -> Iterator[pa.RecordBatch]:
@@ -130,54 +131,45 @@ def frequent_prefixes(keys: list[np.ndarray], weights: np.ndarray, at_least: int
                 stack.append((equal, depth + 1))
 
 
-def _outermost(columns: list[pa.Array]) -> list[int]:
-    """The first and the last row in the order of all columns."""
-    found = []
-    for end in ("min", "max"):
-        rows = np.arange(len(columns[0]))
-        for column in columns:
-            values = column.take(pa.array(rows))
-            rows = rows[pc.equal(values, pc.min_max(values)[end]).to_numpy(zero_copy_only=False)]
-        found.append(int(rows[0]))
-    return found
-
-
 def _count_phrases(batches: Iterator[pa.RecordBatch], longest: int, at_least: int) -> Iterator[pa.RecordBatch]:
     """Phrases of a range of suffixes: the frequent ones, and those that neighbouring ranges may share."""
     batches = list(batches)
     if not sum(map(len, batches)):
         return
     table = pa.Table.from_batches(batches).combine_chunks()
-    lang, *words = [table[name].combine_chunks() for name in ["lang", *_word_columns(longest)]]
-    ids = pa.concat_arrays(words).dictionary_encode()
-    nothing = pc.index(ids.dictionary, "").as_py()
-    keys = [lang.dictionary_encode().indices.to_numpy(), *ids.indices.to_numpy().reshape(longest, -1)]
-    found = frequent_prefixes(keys, table["n"].to_numpy(), at_least, np.array(_outermost([lang, *words])))
+    suffixes, weights = table["suffix"].combine_chunks(), table["n"].to_numpy()
+    ends = pc.min_max(suffixes)
+    outermost = np.array([pc.index(suffixes, ends[end]).as_py() for end in ("min", "max")])
+    parts = pc.split_pattern(suffixes, " ").flatten().dictionary_encode()
+    nothing = pc.index(parts.dictionary, "").as_py()
+    keys = list(np.ascontiguousarray(parts.indices.to_numpy().reshape(-1, longest + 1).T))
     by_length: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
-    for length, rows, sizes in found:
+    for length, rows, sizes in frequent_prefixes(keys, weights, at_least, outermost):
         if length > 1:
             real = keys[length - 1][rows] != nothing
             by_length.setdefault(length - 1, []).append((rows[real], sizes[real]))
-    for count, parts in by_length.items():
-        rows, sizes = pa.array(np.concatenate([r for r, _ in parts])), np.concatenate([s for _, s in parts])
-        phrases = pc.binary_join_element_wise(*[word.take(rows) for word in words[:count]], " ")
-        yield pa.RecordBatch.from_arrays([lang.take(rows), phrases, pa.array(np.full(len(rows), count, np.int32)),
-                                          pa.array(sizes.astype(np.int64))], names=["lang", "phrase", "words", "a"])
+    for count, found in by_length.items():
+        rows, sizes = np.concatenate([r for r, _ in found]), np.concatenate([s for _, s in found])
+        lang, *words = [parts.dictionary.take(pa.array(key[rows])) for key in keys[:count + 1]]
+        yield pa.RecordBatch.from_arrays([lang, pc.binary_join_element_wise(*words, " "), pa.array(
+            np.full(len(rows), count, np.int32)), pa.array(sizes.astype(np.int64))], names=["lang", "phrase", "words", "a"])
 
 
 def count_phrases(docs: DataFrame, longest: int, at_least: int, text_bytes: int = TEXT_BYTES,
                   range_rows: int = RANGE_ROWS) -> tuple[DataFrame, DataFrame]:
     """Phrases of 1 to ``longest`` words that occur ``at_least`` times (``lang, phrase, words, a``), and words per ``lang``."""
-    columns = ["lang", *_word_columns(longest)]
-    texts = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"),
+    # Encoded names hold no spaces.
+    texts = docs.select(F.url_encode(F.coalesce("lang", F.lit(NO_LANGUAGE))).alias("lang"),
                         F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     suffixes = store(texts.mapInArrow(partial(_count_suffixes, longest=longest, limit=text_bytes),
-                                      ", ".join(f"{c} string" for c in columns) + ", n long"), "suffixes", "zstd")
+                                      "suffix string, n long"), "suffixes", "zstd")
     ranges = max(docs.sparkSession.sparkContext.defaultParallelism, suffixes.count() // range_rows + 1)
-    counts = suffixes.repartitionByRange(ranges, *columns).mapInArrow(
+    counts = suffixes.repartitionByRange(ranges, "suffix").mapInArrow(
         partial(_count_phrases, longest=longest, at_least=at_least), "lang string, phrase string, words int, a long")
     counts = counts.groupBy("lang", "phrase", "words").agg(F.sum("a").alias("a")).where(F.col("a") >= at_least)
-    return store(counts, "phrases"), suffixes.groupBy("lang").agg(F.sum("n").alias("n"))
+    totals = suffixes.groupBy(F.substring_index("suffix", " ", 1).alias("lang")).agg(F.sum("n").alias("n"))
+    name = F.url_decode("lang")
+    return store(counts.withColumn("lang", name), "phrases"), totals.withColumn("lang", name)
 
 
 def collocations(docs: DataFrame, longest: int = 3, at_least: int = 10, covered: int = 50, best: int = 2000,
