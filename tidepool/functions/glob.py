@@ -10,39 +10,32 @@ from __future__ import annotations
 
 import re
 
+#: A class needs at least one member: ``[]`` is plain text, and ``[!]`` lists ``!``.
+_CLASS = re.compile(r"\[(?P<not>[!^](?=[^\]]))?(?P<members>[^\]]+)\]", re.DOTALL)
+_MEMBER = re.compile(r"(.)(?:-(.))?", re.DOTALL)
+
 
 def glob_to_regex(pattern: str) -> str:
     """Translate a glob pattern into an anchored Java/Python regular expression."""
     out = ["^"]
-    i, n = 0, len(pattern)
-    while i < n:
-        c = pattern[i]
-        if c == "*":
-            out.append("(?s:.*)")
-        elif c == "?":
-            out.append("(?s:.)")
-        elif c == "[":
-            close = pattern.find("]", i + 2 if pattern[i + 1:i + 2] in ("!", "^") else i + 1)
-            if close == -1:
-                out.append(re.escape(c))
-            else:
-                body = pattern[i + 1:close]
-                negate = body[:1] in ("!", "^")
-                if negate:
-                    body = body[1:]
-                members = "".join(_class_member(ch) for ch in body)
-                out.append(f"[{'^' if negate else ''}{members}]")
-                i = close
-        else:
-            out.append(re.escape(c))
+    i = 0
+    while i < len(pattern):
+        listed = _CLASS.match(pattern, i)
+        if listed:
+            members = "".join(_members(low, high) for low, high in _MEMBER.findall(listed["members"]))
+            out.append(f"[{'^' if listed['not'] else ''}{members}]")
+            i = listed.end()
+            continue
+        out.append({"*": "(?s:.*)", "?": "(?s:.)"}.get(pattern[i]) or re.escape(pattern[i]))
         i += 1
     out.append(r"\z")
     return "".join(out)
 
 
-def _class_member(ch: str) -> str:
-    # '-' stays a range operator ([a-z]); characters special inside Java classes are escaped.
-    return "\\" + ch if ch in "\\]^[&" else ch
+def _members(low: str, high: str) -> str:
+    """One character of a class, or a range, whose ends may come in either order."""
+    ends = sorted({low, high or low})
+    return "-".join(end if end.isalnum() else "\\" + end for end in ends)
 
 
 def glob_matches(pattern: str, name: str) -> bool:

@@ -1,4 +1,4 @@
-"""Message payloads: bytes to text, JSON checks, typed parsing and JSON encoding.
+"""Message payloads: bytes to text, JSON checks, single fields and JSON encoding.
 
 Everything here is a JVM-side column expression, so it stays inside whole-stage code generation.
 Spark's JSON readers are lenient about text after the first value (``{"a": 1} x`` parses); the
@@ -9,9 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 # The timestamp layout used when records are written as JSON: microseconds and an offset.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
@@ -27,9 +26,9 @@ def is_utf8(value: Column) -> Column:
     return F.is_valid_utf8(value.cast("string"))
 
 
-def encode_payload(text: Column) -> Column:
-    """UTF-8 text to bytes."""
-    return F.encode(text, "UTF-8")
+def trimmed(text: Column) -> Column:
+    """Text without white space of any kind around it."""
+    return F.regexp_replace(text, r"\A\s+|\s+\z", "")
 
 
 def is_blank(text: Column) -> Column:
@@ -56,8 +55,8 @@ def is_json_value(text: Column) -> Column:
 
 
 def classify_payload(text: Column) -> Column:
-    """'json' when the text is one strict JSON value, otherwise 'text'."""
-    return F.when(is_json_value(text), F.lit("json")).otherwise(F.lit("text"))
+    """'json' when the text is one strict JSON value with white space around it at most, otherwise 'text'."""
+    return F.when(is_json_value(trimmed(text)), F.lit("json")).otherwise(F.lit("text"))
 
 
 def json_field(text: Column, field: str, kind: str) -> Column:
@@ -81,17 +80,6 @@ def json_field(text: Column, field: str, kind: str) -> Column:
     raise ValueError(f"unknown JSON kind {kind!r}")
 
 
-def parse_json_columns(df: DataFrame, column: str, schema: StructType | str,
-                       keep: Sequence[str] = ()) -> DataFrame:
-    """JSON text to typed columns, one per schema field, next to the ``keep`` columns.
-
-    Numbers read into string fields keep their text (``17`` gives ``'17'``); fields missing from
-    the record, or of the wrong kind, are NULL.
-    """
-    parsed = F.from_json(F.col(column), schema)
-    return df.select(*keep, parsed.alias("_data")).select(*keep, "_data.*")
-
-
 def encode_json(cols: Sequence[Column | str]) -> Column:
     """A record to JSON text, writing NULL fields as JSON null and timestamps in full."""
     return F.to_json(F.struct(*cols), {"ignoreNullFields": "false",

@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO-8601 date-time with seconds, optional fraction and a mandatory UTC offset (Z or +hh:mm).
-ISO_WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+# ISO-8601 date-time with optional seconds and fraction, and a mandatory UTC offset (Z or +hh:mm).
+ISO_WITH_OFFSET = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})\z"
 
 
 def parse_event_time(text: Column) -> Column:
@@ -17,7 +17,8 @@ def parse_event_time(text: Column) -> Column:
     The shape check rejects text without an offset, which a plain cast would read as local time;
     ``try_to_timestamp`` then rejects impossible dates such as February 30.
     """
-    return F.when(text.rlike(ISO_WITH_OFFSET), F.try_to_timestamp(text))
+    with_seconds = F.regexp_replace(text, r"(T\d{2}:\d{2})(?=[Z+-])", "$1:00")
+    return F.when(text.rlike(ISO_WITH_OFFSET), F.try_to_timestamp(with_seconds))
 
 
 def month_key(ts: Column) -> Column:
@@ -32,11 +33,6 @@ def bucket_start(ts: Column, seconds: int) -> Column:
     return F.timestamp_micros(epoch - F.pmod(epoch, F.lit(width)))
 
 
-def format_time(ts: Column, pattern: str = "yyyy-MM-dd HH:mm") -> Column:
-    """Timestamp to text with a Spark datetime pattern."""
-    return F.date_format(ts, pattern)
-
-
 def local_wall_clock(ts: Column, zone: str) -> Column:
     """The wall-clock time in ``zone`` of an instant, as a timestamp read in UTC."""
     return F.from_utc_timestamp(ts, zone)
@@ -59,11 +55,6 @@ def ts_literal(value: str | dt.datetime) -> Column:
     return F.to_timestamp(F.lit(value))
 
 
-def stamp_now(as_of: str | dt.datetime | None = None) -> Column:
-    """The current instant, or a fixed ``as_of`` so that reruns give the same rows."""
-    return F.current_timestamp() if as_of is None else ts_literal(as_of)
-
-
 def seconds_between(later: Column, earlier: Column) -> Column:
     """Whole seconds from ``earlier`` to ``later``."""
     return F.floor((F.unix_micros(later) - F.unix_micros(earlier)) / 1_000_000).cast("long")

@@ -1,55 +1,10 @@
-"""Value helpers: money arithmetic, text building, repeatable random values and UUIDs.
-
-Repeatable values are derived from a hash of (seed, column name, row id), never from ``rand``:
-``rand(seed)`` depends on how rows are split into partitions, a hash of the id does not, so a
-generated table is the same however many tasks produce it.
-"""
+"""Money arithmetic."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 
 def line_total(quantity: Column, price: Column) -> Column:
     """Quantity times price, exact in cents (decimal arithmetic, no floating point)."""
     return (quantity.cast("decimal(10,0)") * price.cast("decimal(10,2)")).cast("decimal(21,2)")
-
-
-def build_text(template: str, *cols: Column, lower: bool = True) -> Column:
-    """Text from a ``format_string`` template, lower-cased by default (e-mail addresses, labels)."""
-    text = F.format_string(template, *cols)
-    return F.lower(text) if lower else text
-
-
-def _unit(row_id: Column, seed: int, name: str) -> Column:
-    """A repeatable number in [0, 1) from the row id, the seed and the column name."""
-    h = F.xxhash64(F.lit(seed), F.lit(name), row_id)
-    return F.pmod(h, F.lit(1 << 40)).cast("double") / float(1 << 40)
-
-
-def random_value(row_id: Column, seed: int, name: str, kind: str = "uniform",
-                 low: float = 0.0, high: float = 1.0, choices: Sequence | None = None) -> Column:
-    """A repeatable random value: 'uniform' real in [low, high), 'int' in [low, high] inclusive,
-    or 'choice' of one of ``choices`` (equally likely)."""
-    u = _unit(row_id, seed, name)
-    if kind == "uniform":
-        return F.lit(low) + u * F.lit(high - low)
-    if kind == "int":
-        return (F.lit(int(low)) + F.floor(u * F.lit(int(high) - int(low) + 1))).cast("long")
-    if kind == "choice":
-        options = F.array(*[F.lit(c) for c in choices])
-        return F.element_at(options, (F.floor(u * len(choices)) + 1).cast("int"))
-    raise ValueError(f"unknown kind {kind!r}")
-
-
-def new_uuid(row_id: Column | None = None, seed: int = 0, name: str = "uuid") -> Column:
-    """A random UUID, or a repeatable one (version-4 layout) derived from the row id."""
-    if row_id is None:
-        return F.expr("uuid()")
-    hexits = F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit(name), row_id.cast("string")))
-    return F.concat_ws("-", F.substring(hexits, 1, 8), F.substring(hexits, 9, 4),
-                       F.concat(F.lit("4"), F.substring(hexits, 14, 3)),
-                       F.concat(F.lit("a"), F.substring(hexits, 18, 3)), F.substring(hexits, 21, 12))

@@ -11,7 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidepool.functions.payload import classify_payload, json_field
+from tidepool.functions.payload import classify_payload, json_field, trimmed
 from tidepool.operators import channels as routing
 from tidepool.operators.sequences import time_chunk
 from tidepool.session import new_work_dir
@@ -92,12 +92,13 @@ GROUP BY m.msg_id, m.channel
 def payload_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each data message's payload kind ('json' or 'text'), and speed and vessel from JSON."""
     messages = routing.data_messages(load_table(spark, data_dir, MESSAGES))
-    kind = classify_payload(F.col("data"))
+    data = trimmed(F.col("data"))
+    kind = classify_payload(data)
     is_json = kind == "json"
     return messages.select(
         "msg_id", "channel", kind.alias("payload_kind"),
-        F.when(is_json, json_field(F.col("data"), "speed", "number")).alias("speed"),
-        F.when(is_json, json_field(F.col("data"), "vessel", "string")).alias("vessel"))
+        F.when(is_json, json_field(data, "speed", "number")).alias("speed"),
+        F.when(is_json, json_field(data, "vessel", "string")).alias("vessel"))
 
 
 PAYLOAD_SPEEDS_SQL = """

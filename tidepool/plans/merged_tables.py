@@ -8,7 +8,6 @@ stored batches with the same rule, so the result does not depend on batch sizes
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -108,12 +107,6 @@ def profiles_stream_latest(spark: SparkSession, data_dir: str, work_dir: str | N
     return table.read(spark)
 
 
-def snapshot(profiles: DataFrame, at: str | dt.datetime) -> DataFrame:
-    """The merged profile table as it stood at ``at``: rows inserted up to then."""
-    return merge_latest(profiles.where(F.col("inserted_at") <= ts_literal(at)), ["user_id"],
-                        latest_profile_order())
-
-
 def _latest_as_of(condition: Column, order: list[Column], columns: list[str]) -> Column:
     """Per group, the whole row greatest by ``order`` among rows meeting ``condition``.
 

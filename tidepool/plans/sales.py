@@ -627,3 +627,30 @@ FROM l a JOIN l b ON a.order_id = b.order_id AND a.product_id < b.product_id
 JOIN n na ON na.product_id = a.product_id JOIN n nb ON nb.product_id = b.product_id
 GROUP BY 1, 2
 """
+
+
+def subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions, revenue and buyers by month, currency and payment method, with all subtotals and the grand total.
+
+    ``by_month``, ``by_currency`` and ``by_payment_method`` tell a subtotal from a group whose value is missing. Sales are
+    summed up per buyer first, so that only these sums are repeated for each of the eight ways to split them.
+    """
+    sales = unique_sales(spark, data_dir, "user_id", "currency", "payment_method", "total_amount", "created_at")
+    keys = ["month", "currency", "payment_method"]
+    per_buyer = sales.withColumn("month", _month()).groupBy(*keys, "user_id").agg(
+        F.count("*").alias("transactions"), F.sum("total_amount").alias("revenue"))
+    cube = per_buyer.cube(*keys).agg(
+        *[(F.grouping(key) == 0).alias(f"by_{key}") for key in keys], F.sum("transactions").alias("transactions"),
+        F.sum("revenue").cast(MONEY).alias("revenue"), F.count_distinct("user_id").alias("buyers"))
+    return cube.select(*[f"by_{key}" for key in keys], *keys, "transactions", "revenue", "buyers")
+
+
+SUBTOTALS_SQL = """
+WITH t AS (SELECT DISTINCT ON (transaction_id) CAST(year(timezone('UTC', created_at)) * 100
+             + month(timezone('UTC', created_at)) AS INTEGER) AS month, currency, payment_method, total_amount, user_id
+           FROM shop_transactions)
+SELECT grouping(month) = 0 AS by_month, grouping(currency) = 0 AS by_currency, grouping(payment_method) = 0 AS by_payment_method,
+       month, currency, payment_method, count(*) AS transactions, CAST(sum(total_amount) AS DECIMAL(20,2)) AS revenue,
+       count(DISTINCT user_id) AS buyers
+FROM t GROUP BY CUBE (month, currency, payment_method)
+"""

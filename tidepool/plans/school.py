@@ -24,6 +24,7 @@ from tidepool.operators.layout import hash_bucket, range_label, route, write_rou
 from tidepool.operators.quality import Rule, check_references, check_rows, check_unique, fits_decimal
 from tidepool.session import new_work_dir
 from tidepool.sinks.files import write_json, write_parquet
+from tidepool.sinks.tables import create_bucketed
 from tidepool.sources.tables import load_table, scan_json, union_all
 
 STUDENTS, COURSES, ENROLLMENTS = "students", "courses", "enrollments"
@@ -656,3 +657,43 @@ k AS (SELECT student_id, list_sort(list(name)) AS skills
 SELECT student_id, first_name, last_name, coalesce(courses, []) AS courses, coalesce(skills, []) AS skills
 FROM students LEFT JOIN c USING (student_id) LEFT JOIN k USING (student_id)
 """
+
+
+def store_by_student(spark: SparkSession, data_dir: str, buckets: int = 4) -> tuple[DataFrame, DataFrame]:
+    """Students and enrollments as catalog tables in matching hash partitions by ``student_id``."""
+    tables = []
+    for name in ("students", "enrollments"):
+        path = new_work_dir(spark, name)
+        # The folder's name is new in every run, and so is that of the table.
+        table = path.rsplit("/", 1)[1].replace("-", "_")
+        columns = load_table(spark, data_dir, name).drop("profile_picture")
+        tables.append(create_bucketed(spark, table, columns, "student_id", buckets, path))
+    return tables[0], tables[1]
+
+
+def load_of_students(students: DataFrame, enrollments: DataFrame, courses: DataFrame) -> DataFrame:
+    """Per student, the number of different courses with their credits and fees.
+
+    If both tables are stored in matching hash partitions, neither is shuffled.
+    """
+    taken = enrollments.where("course_id IS NOT NULL").select("student_id", "course_id").distinct()
+    # Merged as they lie; a broadcast would copy one of them to all tasks.
+    enrolled = students.select("student_id").hint("merge").join(taken, "student_id", "left")
+    known = courses.select("course_id", "credits", "price", F.lit(1).alias("known"))
+    loads = enrolled.join(known, "course_id", "left").groupBy("student_id").agg(
+        F.count("known").alias("courses"), F.sum("credits").alias("credits"), F.sum("price").alias("fees"))
+    return loads.fillna(0, ["credits"]).fillna(0.0, ["fees"])
+
+
+def course_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Courses, credits and fees of every student, from tables stored so that they join cheaply."""
+    students, enrollments = store_by_student(spark, data_dir)
+    return load_of_students(students, enrollments, load_table(spark, data_dir, "courses"))
+
+
+COURSE_LOAD_SQL = """
+SELECT s.student_id, count(c.course_id) AS courses, CAST(coalesce(sum(c.credits), 0) AS BIGINT) AS credits,
+       coalesce(sum(c.price), 0) AS fees
+FROM students s LEFT JOIN (SELECT DISTINCT student_id, course_id FROM enrollments) e ON e.student_id = s.student_id
+LEFT JOIN courses c ON c.course_id = e.course_id GROUP BY s.student_id
+"""

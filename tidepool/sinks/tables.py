@@ -30,3 +30,13 @@ def cache_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 def fetch_result(df: DataFrame, max_rows: int) -> pd.DataFrame:
     """At most ``max_rows`` rows as a pandas frame, moved over Arrow."""
     return df.limit(max_rows).toPandas()
+
+
+def create_bucketed(spark: SparkSession, name: str, df: DataFrame, key: str, buckets: int, location: str) -> DataFrame:
+    """A catalog table in ``buckets`` hash partitions by ``key``, one file each, sorted by it.
+
+    Tables with equal buckets join on ``key`` as they lie, and a lookup by ``key`` reads one bucket.
+    """
+    df.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key).sortBy(key).option(
+        "path", location).saveAsTable(name)
+    return spark.table(name)

@@ -6,7 +6,7 @@ column selections applied afterwards reach the Parquet scan (``PushedFilters`` /
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,18 +36,6 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def scan_parquet(spark: SparkSession, path: str, columns: Sequence[str] | None = None,
-                 where: Column | str | None = None) -> DataFrame:
-    """Query Parquet in place: the predicate and the column list are pushed into the scan."""
-    use_utc(spark)
-    df = spark.read.parquet(path)
-    if where is not None:
-        df = df.where(where)
-    if columns:
-        df = df.select(*columns)
-    return df
-
-
 def scan_local(spark: SparkSession, rows, schema: StructType | str | None = None,
                view: str | None = None) -> DataFrame:
     """Literal rows or a pandas frame as a table, optionally registered as a temp view."""

@@ -38,8 +38,3 @@ class BatchReporter:
 
     def as_frame(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(self.reports, REPORT_SCHEMA)
-
-
-def stream_each_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None]):
-    """A writer that hands every micro-batch to ``fn`` (attach a checkpoint and a trigger)."""
-    return stream.writeStream.foreachBatch(fn)

@@ -20,18 +20,20 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructType
 
 BATCH_COLUMN = "batch"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _start(writer: DataStreamWriter, spark: SparkSession | None,
            state_partitions: int | None, table: str | None = None,
-           no_data_batches: bool = True) -> StreamingQuery:
+           no_data_batches: bool = True, timers: bool = False) -> StreamingQuery:
     """Start a query whose state (if any) is spread over ``state_partitions`` partitions.
 
     A stateful query fixes its partition count when it first starts (later runs take it from
     the checkpoint). It defaults to the cluster's parallelism, one state partition per core,
     rather than the session's shuffle width, which is sized for batch shuffles. Without
     ``no_data_batches`` the query runs no batch that only advances the watermark: in update mode
-    such a batch emits nothing, and the next data batch evicts the expired state.
+    such a batch emits nothing, and the next data batch evicts the expired state. State with ``timers`` is
+    kept in RocksDB, the only store that has them.
     """
     def launch() -> StreamingQuery:
         return writer.toTable(table) if table else writer.start()
@@ -42,6 +44,8 @@ def _start(writer: DataStreamWriter, spark: SparkSession | None,
                 str(state_partitions or spark.sparkContext.defaultParallelism)}
     if not no_data_batches:
         settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
+    if timers:
+        settings["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB
     previous = {k: spark.conf.get(k, None) for k in settings}
     for k, v in settings.items():
         spark.conf.set(k, v)
@@ -57,7 +61,8 @@ def _start(writer: DataStreamWriter, spark: SparkSession | None,
 
 def drain(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = None,
           query_name: str | None = None, spark: SparkSession | None = None,
-          state_partitions: int | None = None, no_data_batches: bool = True) -> StreamingQuery:
+          state_partitions: int | None = None, no_data_batches: bool = True,
+          timers: bool = False) -> StreamingQuery:
     """Start the query on everything available now, wait until it stops, and surface failures.
 
     With ``spark`` given, state partitions are sized as in ``_start``. A query runs as long as it needs
@@ -66,7 +71,7 @@ def drain(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = N
     writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if query_name:
         writer = writer.queryName(query_name)
-    query = _start(writer, spark, state_partitions, no_data_batches=no_data_batches)
+    query = _start(writer, spark, state_partitions, no_data_batches=no_data_batches, timers=timers)
     finished = query.awaitTermination(timeout_s)
     if finished is False:  # None without a time limit
         query.stop()
@@ -197,10 +202,3 @@ def microbatch_reduce(keys: Sequence[str], aggregates: Sequence[Column]
     def reduce(batch: DataFrame) -> DataFrame:
         return batch.groupBy(*keys).agg(*aggregates)
     return reduce
-
-
-def to_console(stream: DataFrame, mode: str = "append", rows: int = 20,
-               truncate: bool = False) -> DataStreamWriter:
-    """A writer that prints every micro-batch (for watching a job; attach a checkpoint)."""
-    return (stream.writeStream.format("console").outputMode(mode)
-            .option("numRows", rows).option("truncate", truncate))
