@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -146,19 +147,29 @@ def _own_globally(batches: Iterator[pa.RecordBatch], keep: str, limit: int) -> I
     yield from groups()
 
 
-def _grouped(rows: DataFrame, keep: str, trie_bytes: int) -> DataFrame:
+def _losers(batches: Iterator[pa.RecordBatch], keep: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """The rows that go: those that a task found to be copies, and local owners whose text stays elsewhere."""
+    copies: list[pa.Array] = []
+
+    def owners() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owns = pc.greater(batch.column("copies"), 0)
+            copies.append(batch.filter(pc.invert(owns)).column("row"))
+            yield batch.filter(owns)
+
+    for groups in _own_globally(owners(), keep, limit):
+        loses = pc.not_equal(groups.column("owner_row"), groups.column("keep_row"))
+        yield pa.RecordBatch.from_arrays([groups.column("owner_row").filter(loses)], names=["row"])
+    for rows in copies:
+        yield pa.RecordBatch.from_arrays([rows], names=["row"])
+
+
+def _owned_locally(rows: DataFrame, keep: str, trie_bytes: int) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     rows = rows.select("row", F.col("doc_id").cast("long"),
                        F.sha2(text.cast("binary"), 256).alias("text_sha256"), text.cast("binary").alias("content"))
     schema = "row long, doc_id long, text_sha256 string, owner_row long, copies long, content binary"
-    local = store(rows.mapInArrow(partial(_own_locally, keep=keep, limit=trie_bytes), schema), "exact-copies")
-    owners = local.where("copies > 0").select(F.col("row").alias("owner_row"), "doc_id", "copies", "text_sha256",
-                                              "content")
-    key = [F.octet_length("content"), F.col("text_sha256")]
-    groups = owners.repartition(*key).sortWithinPartitions("text_sha256").mapInArrow(
-        partial(_own_globally, keep=keep, limit=trie_bytes),
-        "owner_row long, keep_row long, keep_id long, group_size long")
-    return local.join(groups, "owner_row")
+    return rows.mapInArrow(partial(_own_locally, keep=keep, limit=trie_bytes), schema)
 
 
 def exact_duplicates(docs: DataFrame, keep: str = "largest", trie_bytes: int = TRIE_BYTES) -> DataFrame:
@@ -169,12 +180,24 @@ def exact_duplicates(docs: DataFrame, keep: str = "largest", trie_bytes: int = T
     stays where all are missing, and of rows that repeat the doc_id too, one is kept.
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    return _grouped(rows, keep, trie_bytes).select(
+    local = store(_owned_locally(rows, keep, trie_bytes), "exact-copies")
+    owners = local.where("copies > 0").select(F.col("row").alias("owner_row"), "doc_id", "copies", "text_sha256",
+                                              "content")
+    key = [F.octet_length("content"), F.col("text_sha256")]
+    groups = owners.repartition(*key).sortWithinPartitions("text_sha256").mapInArrow(
+        partial(_own_globally, keep=keep, limit=trie_bytes),
+        "owner_row long, keep_row long, keep_id long, group_size long")
+    return local.join(groups, "owner_row").select(
         "doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"), "text_sha256")
 
 
 def drop_exact_duplicates(docs: DataFrame, keep: str = "largest", trie_bytes: int = TRIE_BYTES) -> DataFrame:
     """The documents that stay, with all their columns; see :func:`exact_duplicates`."""
     rows = numbered(docs)
-    gone = _grouped(rows.select("row", "doc.doc_id", "doc.text"), keep, trie_bytes).where("row <> keep_row").select("row")
-    return rows.join(gone, "row", "left_anti").select("doc.*")
+    local = _owned_locally(rows.select("row", "doc.doc_id", "doc.text"), keep, trie_bytes)
+    # Copies without content are spread by their own number.
+    key = [F.octet_length("content"), F.when(F.col("copies") > 0, F.col("text_sha256")).otherwise(F.col("row").cast("string"))]
+    gone = local.repartition(*key).sortWithinPartitions("text_sha256").select(
+        "row", "doc_id", "copies", "text_sha256", "content").mapInArrow(
+        partial(_losers, keep=keep, limit=trie_bytes), "row long")
+    return rows.join(store(gone, "copies"), "row", "left_anti").select("doc.*")

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidepool.llm.tables import WORDS, numbered, running_totals
+from tidepool.llm.tables import WORDS, numbered, running_totals, store
 
 Schedule = Sequence[tuple[float, float]]
 
@@ -125,7 +125,7 @@ def take_mix(docs: DataFrame, schedules: Sequence[Schedule] = FADE_STEADY_GROW,
     """
     docs = numbered(docs)
     plan = _plan(docs.select("row", "doc.doc_id", "doc.source", "doc.text"), schedules, max_repeats)
-    times = plan.where("copies > 0").select("row", "times")
+    times = store(plan.where("copies > 0").select("row", "times"), "times")
     rows = docs.join(times, "row").select("doc", "row", F.explode("times").alias("time"))
     order = ["time", F.col("doc.doc_id").cast("long"), "row"]
     return rows.repartitionByRange(*order).sortWithinPartitions(*order).select("doc.*")

@@ -355,9 +355,10 @@ def drop_similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -
     Every row is a document of its own here, also if its ``doc_id`` is missing or repeated.
     """
     rows = numbered(docs)
-    groups = similar_documents(rows.select(F.col("row").alias("doc_id"), "doc.text"), words, percent).select(
-        F.col("doc_id").alias("row"), "component_id")
+    groups = store(similar_documents(rows.select(F.col("row").alias("doc_id"), "doc.text"), words, percent).select(
+        F.col("doc_id").alias("row"), "component_id"), "near-copy-groups")
     members = groups.join(rows.select("row", F.col("doc.doc_id").cast("long").alias("doc_id")), "row")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
     kept = members.groupBy("component_id").agg(first.alias("row")).select("row")
-    return rows.join(kept, "row", "left_semi").select("doc.*")
+    gone = groups.select("row").join(kept, "row", "left_anti")
+    return rows.join(store(gone, "near-copies"), "row", "left_anti").select("doc.*")

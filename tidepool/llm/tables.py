@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,8 +24,20 @@ def store(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """Each row as a struct ``doc`` with a number ``row`` that is written down, so it names the same row in every step."""
-    return store(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
+    """Each row as a struct ``doc`` with a number ``row`` that names the same row in every step.
+
+    Rows of Parquet files are numbered by file and place, so nothing is written but a list of the files. Other rows
+    are written down first.
+    """
+    try:
+        place = docs.metadataColumn("_metadata")
+        rows = docs.select(place["file_path"].alias("file"), place["row_index"].alias("place"), F.struct("*").alias("doc"))
+    except AnalysisException:
+        return store(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
+    files = rows.select("file").distinct().select("file", (F.row_number().over(Window.orderBy("file")) - 1).alias("number"))
+    # One row per file, as in the list of files that every scan holds.
+    rows = rows.join(F.broadcast(store(files, "files")), "file")
+    return rows.select((F.shiftleft(F.col("number").cast("long"), 40) + F.col("place")).alias("row"), "doc")
 
 
 def running_totals(df: DataFrame, order: Sequence[Column], totals: Sequence[str], label: str) -> DataFrame:
