@@ -19,7 +19,7 @@ from tidepool.llm.tables import store
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without any language, such as empty ones and tables of numbers, go."""
+    """Documents in none of the known languages, such as empty ones and tables of numbers, go."""
     return drop_undetermined(docs)
 
 

@@ -40,7 +40,8 @@ def test_odd_rows(spark, rows):
 
 
 def test_only_documents_without_a_language_go(spark):
-    docs = documents(spark, made_up(60) + [(100, "12 34 --", "aa", "s"), (101, None, None, "s"), (102, "", "bb", "s")])
+    docs = documents(spark, made_up(60) + [(100, "12 34 --", "aa", "s"), (101, None, None, "s"), (102, "", "bb", "s"),
+                                               (103, "12 34 567\n" * 99 + "x", None, "s"), (104, "вгдж " * 99, None, "s")])
     kept = drop_undetermined(docs)
     assert kept.schema == docs.schema and sorted(r.doc_id for r in kept.collect()) == list(range(60))
 

@@ -21,6 +21,10 @@ UNDETERMINED = "und"
 LETTER = r"\p{L}"
 CONTEXT = 3
 BYTES_AT_ONCE = 1 << 20
+#: Prose in a known language takes 2 to 4 bits a byte, tables of numbers and other scripts over 7. The bits that any
+#: text may take besides let short ones hold a key or a phone number.
+MOST_BITS_PER_BYTE = 7.0
+SPARE_BITS = 200
 
 
 def _sequences(text: np.ndarray) -> np.ndarray:
@@ -126,30 +130,33 @@ def train_languages(labelled: DataFrame, documents_per_language: int = 1500) ->
 
 
 def language_of(spark: SparkSession, model: LanguageModel) -> Callable[[Column], Column]:
-    """A function of a text column giving ``struct<lang string, score double>``.
+    """A function of a text column giving ``struct<lang string, score double, bits double>``.
 
-    ``score`` is the language's share of the probability that all trees together give the text. A text
-    that is missing or has no letter is ``und`` with score 0, as is every text if nothing was learned.
+    ``score`` is the language's share of the probability that all trees together give the text, ``bits`` the length of
+    the text as coded by its tree. A text that is missing or has no letter is ``und`` with score 0, as is every
+    text if nothing was learned.
     """
     shared = spark.sparkContext.broadcast(model)
-    schema = "struct<lang string, score double>"
+    schema = "struct<lang string, score double, bits double>"
 
     @F.arrow_udf(schema)
     def identify(texts: pa.Array) -> pa.Array:
         trees = shared.value
-        names, scores = [], []
+        names, scores, lengths = [], [], []
         for text in texts:
             content = text.as_buffer() if text.is_valid else None
             if content is None or not trees.languages:
                 names.append(UNDETERMINED)
                 scores.append(0.0)
+                lengths.append(0.0)
                 continue
             bits = trees.total_bits(np.frombuffer(content, np.uint8))
             best = int(bits.argmin())
             names.append(trees.languages[best])
             scores.append(float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum()))
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                                          names=["lang", "score"])
+            lengths.append(float(bits[best]))
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64()),
+                                           pa.array(lengths, pa.float64())], names=["lang", "score", "bits"])
 
     return lambda text: identify(F.when(text.rlike(LETTER), text.cast("binary")))
 
@@ -170,13 +177,17 @@ def identify_languages(docs: DataFrame, documents_per_language: int = 1500) -> D
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
 
 
-def drop_undetermined(docs: DataFrame, documents_per_language: int = 1500) -> DataFrame:
-    """The documents whose text is in some language, with all their columns.
+def drop_undetermined(docs: DataFrame, documents_per_language: int = 1500, most_bits: float = MOST_BITS_PER_BYTE,
+                      spare_bits: float = SPARE_BITS) -> DataFrame:
+    """The documents whose text is in one of the languages that they name, with all their columns.
 
-    If no document says its language, all texts with letters stay.
+    Texts without a letter go, and so do those that even the best tree codes in more than ``most_bits`` per byte and
+    ``spare_bits`` besides. If no document says its language, all texts with letters stay.
     """
     model = train_languages(docs.where(~held_out(F.col("doc_id"))), documents_per_language)
     if not model.languages:
         return docs.where(F.col("text").rlike(LETTER))
     predict = language_of(docs.sparkSession, model)
-    return docs.where(predict(F.col("text"))["lang"] != UNDETERMINED)
+    found = docs.select(F.struct("*").alias("doc"), predict(F.col("text")).alias("found"))
+    fits = F.col("found.bits") <= most_bits * F.octet_length("doc.text") + spare_bits
+    return found.where((F.col("found.lang") != UNDETERMINED) & fits).select("doc.*")
