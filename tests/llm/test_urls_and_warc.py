@@ -2,9 +2,13 @@
 
 import gzip
 import hashlib
+import random
+import re
 from collections import Counter
+from itertools import chain, combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidepool.llm.urls import judge_urls
 from tidepool.llm.warc import archive_pages, read_archives, write_archives
@@ -55,6 +59,50 @@ def test_mined_rules_reach_hosts_that_no_rule_names(spark):
     assert all(r.confidence >= 0.9 for r in got.values() if r.together)
 
 
+def mined_plainly(urls, min_support=0.002, min_confidence=0.9):
+    """The verdict of every undecided URL by all combinations of its tokens."""
+    def tokens(host, path):
+        return frozenset(t for t in re.split(r"[\W_]+", f"{host}/{path}") if re.search(r"[^\W\d_]", t))
+
+    parts = [plain(url) for url in urls]
+    examples = {(tokens(host, path), verdict) for host, path, rule, verdict in parts if rule}
+    found = {}
+    for k, (host, path, rule, _) in enumerate(parts):
+        if not rule:
+            best, own = (0, 0, "allow"), sorted(tokens(host, path))
+            for chosen in chain.from_iterable(combinations(own, n) for n in range(1, len(own) + 1)):
+                verdicts = Counter(v for t, v in examples if t >= set(chosen))
+                for verdict, n in verdicts.items():
+                    if n >= max(3, min_support * len(examples)) and n >= min_confidence * verdicts.total():
+                        best = max(best, (n / verdicts.total(), n, verdict))
+            found[k] = best[2]
+    return found
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_mined_verdicts_equal_a_search_of_all_combinations(spark, seed):
+    draw = random.Random(seed)
+    urls = [f"http://{draw.choice(['a', 'b', 'c', 'a.b'])}.{draw.choice(['net', 'org', 'example.com', 'example.net', 'info'])}/"
+            f"{draw.choice(['en', 'de', 'fr'])}/{'-'.join(draw.sample(['x', 'y', 'z', 'twin-one', 'w'], 2))}/{k}" for k in range(300)]
+    got = {r.page_id: r.verdict for r in judge_urls(pages(spark, [(k, u, "") for k, u in enumerate(urls)])).where(
+        "rule IS NULL").collect()}
+    assert got == mined_plainly(urls) and set(got.values()) == {"allow", "block"}
+
+
+def test_long_and_repeated_urls_do_not_hold_up_mining(spark):
+    words = "-".join(f"w{chr(97 + k // 26)}{chr(97 + k % 26)}" for k in range(40))
+    urls = URLS + [f"http://long.net/{words}"] + [f"http://often.org/fr/{words}/{k}" for k in range(30)] + [
+        f"http://each.net/{words}/{'abcdefgh'[k]}x" for k in range(8)]
+    assert len(judge_urls(pages(spark, [(k, u, "") for k, u in enumerate(urls)])).collect()) == len(urls)
+
+
+def test_many_tasks_read_the_ranges(spark, tmp_path):
+    listed = write_archives(pages(spark, ROWS).repartition(3), str(tmp_path / "warc"))
+    size = sum(r.size for r in listed.collect())
+    ranges = read_archives(listed, size // 90).select(F.spark_partition_id().alias("task"), "path").rdd
+    assert ranges.getNumPartitions() >= 60
+
+
 BODY = "<p>made-up page about wörds</p>" * 8
 ROWS = [(k, f"http://h/{k}", BODY + str(k % 7)) for k in range(60)] + [
     (100, None, None), (101, "http://h/a b\r\nX: y", ""), (102, "u", "short"), (103, "u", "short"),

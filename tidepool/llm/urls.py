@@ -12,6 +12,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.llm.tables import store
+
 ALLOW, BLOCK = "allow", "block"
 
 #: Verdict, and host with path prefix. A rule holds for the host and all its subdomains.
@@ -48,21 +50,36 @@ def _tokens() -> Column:
     return F.array_sort(F.array_distinct(F.filter(parts, lambda p: p.rlike(r"\p{L}"))))
 
 
-def mine_rules(examples: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
-    """Token combinations that foretell a verdict, each filed under its rarest token.
+def mine_rules(examples: DataFrame, min_support: float, min_confidence: float, min_sets: int = 3
+               ) -> tuple[DataFrame, DataFrame]:
+    """Token combinations that foretell a verdict, and which tokens stand for each other in them.
+
+    ``examples`` has ``tokens`` and ``verdict``. A site that repeats the same tokens counts once, and a combination needs
+    at least ``min_sets`` different sets of tokens, so no single URL makes all its combinations frequent. Tokens that occur
+    in the same sets are one item for the same reason: any of them foretells what all do.
 
-    ``examples`` has ``tokens`` and ``verdict``. Returns ``token, together`` (the whole combination),
-    ``verdict, confidence, support``.
+    Returns ``token, item`` of the frequent tokens, and rules as ``item`` (the rarest), ``together`` (all items), ``verdict,
+    confidence, support``.
     """
-    items = examples.select(F.concat("tokens", F.array(F.concat(F.lit(_MARK), "verdict"))).alias("items"))
-    model = FPGrowth(minSupport=min_support, minConfidence=min_confidence).fit(items)
+    sets = store(examples.select("tokens", "verdict").distinct().withColumn("row", F.monotonically_increasing_id()), "url-sets")
+    count = max(1, sets.count())
+    least = min(1.0, max(min_support, min_sets / count))
+    tokens = sets.select("row", "verdict", F.explode("tokens").alias("token"))
+    where = tokens.groupBy("token").agg(F.count("*").alias("freq"), F.bit_xor(F.xxhash64("row")).alias("a"),
+                                        F.bit_xor(F.xxhash64("row", F.lit(1))).alias("b"))
+    same = where.where(F.col("freq") >= least * count - 0.5).groupBy("freq", "a", "b").agg(F.collect_list("token").alias("token"))
+    items = store(same.select(F.explode("token").alias("token"), F.array_min("token").alias("item"), "freq"), "url-items")
+    baskets = tokens.join(items, "token").groupBy("row", "verdict").agg(F.collect_set("item").alias("items"))
+    model = FPGrowth(minSupport=least, minConfidence=min_confidence).fit(
+        baskets.select(F.concat("items", F.array(F.concat(F.lit(_MARK), "verdict"))).alias("items")))
+    # Sets without a frequent token aren't in the baskets, but they count.
+    whole = baskets.count() / count
     rules = model.associationRules.where(F.col("consequent")[0].startswith(_MARK)).select(
         F.array_sort("antecedent").alias("together"), F.substring(F.col("consequent")[0], 2, 100).alias("verdict"),
-        "confidence", "support")
-    single = model.freqItemsets.where("size(items) = 1").select(F.col("items")[0].alias("token"), "freq")
-    filed = rules.withColumn("token", F.explode("together")).join(single, "token")
-    return filed.groupBy("together", "verdict", "confidence", "support").agg(
-        F.min(F.struct("freq", "token"))["token"].alias("token"))
+        "confidence", (F.col("support") * whole).alias("support")).where(F.col("support") >= least - 0.5 / count)
+    filed = rules.withColumn("item", F.explode("together")).join(items.select("item", "freq").distinct(), "item")
+    return items.select("token", "item"), filed.groupBy("together", "verdict", "confidence", "support").agg(
+        F.min(F.struct("freq", "item"))["item"].alias("item"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, min_support: float = 0.002,
@@ -71,7 +88,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, min_s
 
     The longest rule of the list that fits decides. For all other URLs, the mined combination with the
     highest confidence does (then the highest support); without one, the URL is allowed.
-    ``min_support`` is a share of the URLs that the list decides.
+    ``min_support`` is a share of the different sets of tokens among the URLs that the list decides.
 
     Returns one row per page: ``page_id, host, path, rule`` (null if the list doesn't decide),
     ``verdict``, and the mined combination that decided as ``together`` with its ``confidence``. A missing
@@ -79,15 +96,23 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, min_s
     """
     parts = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     parts = parts.withColumns({"listed": _listed(rules), "tokens": _tokens()})
-    mined = mine_rules(parts.where("listed IS NOT NULL").select("tokens", "listed.verdict"), min_support,
-                       min_confidence)
+    items, mined = mine_rules(parts.where("listed IS NOT NULL").select("tokens", "listed.verdict"), min_support,
+                              min_confidence)
     # Sites repeat their tokens: each distinct set is matched once.
-    sets = parts.where("listed IS NULL").select("tokens").distinct()
-    held = sets.select("tokens", F.explode("tokens").alias("token")).join(mined, "token")
-    held = held.where(F.size(F.array_except("together", "tokens")) == 0)
-    best = held.groupBy("tokens").agg(F.max(F.struct("confidence", "support", "verdict", "together")).alias("mined"))
-    rows = parts.join(best, "tokens", "left")
-    judged = F.coalesce("listed.verdict", F.when(F.col("listed").isNull(), F.col("mined.verdict")), F.lit(ALLOW))
-    return rows.select("page_id", "host", "path", "listed.rule", judged.alias("verdict"),
-                       F.when(F.col("listed").isNull(), F.col("mined.together")).alias("together"),
-                       F.when(F.col("listed").isNull(), F.col("mined.confidence")).alias("confidence"))
+    open_rows = parts.where("listed IS NULL")
+    sets = open_rows.select("tokens").distinct().select("tokens", F.explode("tokens").alias("token")).join(
+        items, "token").groupBy("tokens").agg(F.collect_list(F.struct("token", "item")).alias("held"))
+    fitting = sets.withColumn("item", F.explode(F.array_distinct("held.item"))).join(mined, "item").where(
+        F.size(F.array_except("together", "held.item")) == 0)
+    tokens = F.array_sort(F.transform(F.filter("held", lambda h: F.array_contains("together", h["item"])), lambda h: h["token"]))
+    best = fitting.groupBy("tokens").agg(
+        F.max(F.struct("confidence", "support", "verdict", tokens.alias("together"))).alias("mined"))
+    columns = ["page_id", "host", "path"]
+    judged = open_rows.join(best, "tokens", "left").select(
+        *columns, F.lit(None).cast("string").alias("rule"), F.coalesce("mined.verdict", F.lit(ALLOW)).alias("verdict"),
+        "mined.together", "mined.confidence")
+    # URLs that the list decides need no join.
+    decided = parts.where("listed IS NOT NULL").select(
+        *columns, "listed.rule", "listed.verdict", F.lit(None).cast("array<string>").alias("together"),
+        F.lit(None).cast("double").alias("confidence"))
+    return decided.union(judged)

@@ -23,6 +23,8 @@ from tidepool.session import new_work_dir
 MAGIC = b"\x1f\x8b\x08"
 READ_BYTES = 1 << 20
 SPLIT_BYTES = 64 << 20
+#: Tasks that read archives; with more ranges, each takes several.
+MOST_TASKS = 20_000
 #: Shorter payloads are stored again rather than referred to.
 MIN_REVISIT_BYTES = 100
 
@@ -194,7 +196,8 @@ def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFr
     begin = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(split_bytes)))
     ranges = archives.select("path", "size", begin.alias("begin"))
     ranges = ranges.select("path", "begin", F.least(F.col("begin") + split_bytes, "size").alias("end"))
-    return ranges.repartition("path", "begin").mapInArrow(
+    # With a number given, Spark doesn't merge the short list of ranges into one task.
+    return ranges.repartition(max(1, min(ranges.count(), MOST_TASKS)), "path", "begin").mapInArrow(
         _read, "path string, position long, headers map<string, string>, http_headers map<string, string>, "
                "payload binary")
 
