@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from tidepool.llm.tables import store
 
 NO_LANGUAGE = "und"
-TEXT_BYTES = 16 << 20
+TEXT_BYTES = 10 << 20
 #: Suffixes that one task sorts.
-RANGE_ROWS = 1_000_000
+RANGE_ROWS = 400_000
 #: Parts up to this size are sorted at once.
 SMALL = 1 << 13
 #: Parts in which a language's best phrases are looked for before they are ranked together.
@@ -57,7 +57,7 @@ def _suffixes(langs: list[str], texts: list[bytes], longest: int) -> Iterator[pa
     piece = np.searchsorted(np.flatnonzero(kind == _BREAK), begins)
     lang_names, lang_of_text = np.unique(langs, return_inverse=True)
     text_begins = np.cumsum([0] + [len(text) + 1 for text in texts[:-1]])
-    columns = [lang_of_text[np.searchsorted(text_begins, begins, "right") - 1]]
+    columns = [lang_of_text.astype(np.int32)[np.searchsorted(text_begins, begins, "right") - 1]]
     ids = words.indices.to_numpy() + 1
     for ahead in range(longest):
         word = np.zeros(len(ids), np.int32)
