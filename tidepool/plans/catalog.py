@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators.json_fields import field_catalog
+from tidepool.session import share_package
 from tidepool.sources.tables import load_table
 
 #: Columns that hold JSON texts, with the rows that count.
@@ -17,6 +18,7 @@ JSON_COLUMNS = [("courses", "metadata", "true"), ("events", "props", "true"),
 
 def json_field_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that the platform's JSON columns really hold, of what kinds and how often."""
+    share_package(spark)
     values = [load_table(spark, data_dir, table).where(rows).select(
         F.lit(f"{table}.{column}").alias("source"), F.col(column).cast("binary").alias("value"))
         for table, column, rows in JSON_COLUMNS]

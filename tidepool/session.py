@@ -7,6 +7,7 @@ takes a fresh sub-folder, so nothing is ever written over data that a plan is st
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -59,6 +60,18 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", UTC)
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers import this package from where this process found it.
+
+    Needed by jobs whose tasks run functions of the package, if the session was started elsewhere.
+    """
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    settings = spark.sparkContext.environment
+    paths = [p for p in settings.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        settings["PYTHONPATH"] = os.pathsep.join([root, *paths])
+
+
 def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
     found = spark.sparkContext.getCheckpointDir()
     if found:
