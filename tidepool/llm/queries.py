@@ -21,20 +21,13 @@ from tidepool.llm.sharding import shard_along_curve
 from tidepool.llm.tokens import WORD_TOKENIZER
 from tidepool.llm.urls import judge_urls
 from tidepool.llm.warc import archive_pages
-from tidepool.session import new_work_dir
+from tidepool.session import new_work_dir, share_package
 from tidepool.sources.tables import load_table
 
 
 def stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A stored table, for jobs whose tasks import this package.
-
-    Python workers look for it where this process found it, also if the session was started elsewhere.
-    """
-    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-    settings = spark.sparkContext.environment
-    paths = [p for p in settings.get("PYTHONPATH", "").split(os.pathsep) if p]
-    if root not in paths:
-        settings["PYTHONPATH"] = os.pathsep.join([root, *paths])
+    """A stored table, for jobs whose tasks import this package."""
+    share_package(spark)
     return load_table(spark, data_dir, name)
 
 
