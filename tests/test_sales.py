@@ -93,3 +93,11 @@ def test_live_load_resumes_and_stores_copies_once(spark, data_dir, tmp_path):
     assert rejects.where("reason IS NULL").count() == 0 < rejects.count()
     assert spark.read.parquet(f"{work}/sales").select("month").distinct().count() == len(
         [d for d in (tmp_path / "work" / "sales").iterdir() if d.name.startswith("month=")])
+
+
+def test_means_are_not_rounded(spark, tmp_path):
+    # One of 30,000 made-up orders is a cent smaller, so all others are above the mean by less than a millionth.
+    lines = spark.range(30_000).selectExpr("id AS transaction_id", "CAST(id AS STRING) AS order_id", "7L AS user_id",
+                                           "CAST(if(id = 0, 0.99, 1.00) AS DECIMAL(10,2)) AS total_amount")
+    lines.write.parquet(str(tmp_path / "shop_transactions.parquet"))
+    assert sales.orders_above_user_mean(spark, str(tmp_path)).count() == 29_999

@@ -530,20 +530,22 @@ WITH orders AS (
   SELECT user_id, order_id, pmod(hash(order_id), 256) AS slice, sum(total_amount) AS order_total
   FROM sales_lines GROUP BY user_id, order_id),
 slices AS (
-  SELECT user_id, slice, sum(sum(order_total)) OVER (PARTITION BY user_id)
-                         / sum(count(order_total)) OVER (PARTITION BY user_id) AS mean
+  SELECT user_id, slice, sum(sum(order_total)) OVER (PARTITION BY user_id) AS total,
+         sum(count(order_total)) OVER (PARTITION BY user_id) AS orders
   FROM orders GROUP BY user_id, slice)
 SELECT o.user_id, o.order_id, CAST(o.order_total AS DECIMAL(20,2)) AS order_total
 FROM orders o
-WHERE o.order_total > (SELECT max(s.mean) FROM slices s WHERE s.user_id = o.user_id AND s.slice = o.slice)
+WHERE EXISTS (SELECT 1 FROM slices s WHERE s.user_id = o.user_id AND s.slice = o.slice
+              AND o.order_total * CAST(s.orders AS DECIMAL(12)) > s.total)
 """
 
 
 def orders_above_user_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose total is above the mean order total of the same user.
 
-    A correlated subquery, which Spark turns into a join. Each user's orders are dealt into slices that all
-    know the user's mean, so the orders of a very busy user meet it in many tasks instead of one.
+    A correlated subquery, which Spark turns into a join. Totals are multiplied instead of divided, so the
+    comparison is exact. Each user's orders are dealt into slices that all know the user's total, so
+    the orders of a very busy user meet it in many tasks instead of one.
     """
     lines = unique_sales(spark, data_dir, "user_id", "order_id", "total_amount")
     return run_sql(spark, ORDERS_ABOVE_USER_MEAN_QUERY, {"sales_lines": lines})
