@@ -18,10 +18,11 @@ TOPIC_RECORD_SCHEMA = ("key binary, value binary, topic string, partition int, o
 KAFKA_PREFIX = "kafka://"
 
 
-def kafka_reader_options(bootstrap: str, topic: str, starting: str = "latest",
+def kafka_reader_options(bootstrap: str, topic: str | None = None, starting: str = "latest",
                          max_offsets_per_trigger: int | None = None) -> dict[str, str]:
-    """Options of the Kafka source: subscribe to ``topic`` from its ``earliest`` or ``latest``."""
-    opts = {"kafka.bootstrap.servers": bootstrap, "subscribe": topic,
+    """Options of the Kafka source: subscribe to ``topic``, or to all, from its ``earliest`` or ``latest``."""
+    wanted = {"subscribePattern": ".*"} if topic is None else {"subscribe": topic}
+    opts = {"kafka.bootstrap.servers": bootstrap, **wanted,
             "startingOffsets": starting, "failOnDataLoss": "true"}
     if max_offsets_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
@@ -34,11 +35,11 @@ def kafka_writer_options(bootstrap: str, topic: str) -> dict[str, str]:
             "kafka.retries": "3", "kafka.compression.type": "snappy"}
 
 
-def read_topic(spark: SparkSession, source: str, topic: str, starting: str = "earliest",
+def read_topic(spark: SparkSession, source: str, topic: str | None = None, starting: str = "earliest",
                stream: bool = True,
                max_files_per_trigger: int | None = None,
                max_offsets_per_trigger: int | None = None) -> DataFrame:
-    """Records of ``topic`` as a stream (or a batch when ``stream`` is false).
+    """Records of ``topic``, or of all topics, as a stream (or a batch when ``stream`` is false).
 
     ``source`` is ``kafka://host:port[,host:port]`` for a Kafka cluster, or a folder of Parquet
     files holding topic records. A file stream starts at the first
@@ -56,12 +57,13 @@ def read_topic(spark: SparkSession, source: str, topic: str, starting: str = "ea
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     else:
         reader = spark.read
-    return reader.parquet(source).where(F.col("topic") == topic)
+    records = reader.parquet(source)
+    return records if topic is None else records.where(F.col("topic") == topic)
 
 
-def topic_table_records(spark: SparkSession, data_dir: str, topic: str, stream: bool = True,
+def topic_table_records(spark: SparkSession, data_dir: str, topic: str | None = None, stream: bool = True,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Records of ``topic`` from the ``topic_records`` table of a data folder."""
+    """Records of ``topic``, or of all topics, from the ``topic_records`` table of a data folder."""
     name = "topic_records"
     source = stream_path(data_dir, name) if stream else table_path(data_dir, name)
     return read_topic(spark, source, topic, stream=stream, max_files_per_trigger=max_files_per_trigger)
