@@ -164,3 +164,19 @@ def test_written_shards_let_filters_skip_files(spark, tmp_path):
     assert len(ranges) == 8
     holding = back.where("source = 's3'").select("_shard").distinct().count()
     assert holding <= 4
+
+
+def test_similar_source_names_lie_apart(spark, tmp_path):
+    docs = documents(spark, [(i, "x" * (i % 7), "en", f"common_crawl_202{i % 2}") for i in range(2000)])
+    write_shards(docs, str(tmp_path / "shards"))
+    back = spark.read.parquet(str(tmp_path / "shards"))
+    for k in range(2):
+        assert back.where(f"source = 'common_crawl_202{k}'").select("_shard").distinct().count() <= 5
+
+
+def test_written_shards_hold_rows_without_an_id_and_repeated_ones(spark, tmp_path):
+    rows = [(None, "a", "en", "s"), (None, None, None, None), (1, "b", "en", "s"), (1, "b", "en", "s"), (1, "c", "de", "t")]
+    write_shards(documents(spark, rows), str(tmp_path / "shards"), 2)
+    back = spark.read.parquet(str(tmp_path / "shards"))
+    assert Counter((r.doc_id, r.text) for r in back.collect()) == Counter(r[:2] for r in rows)
+    assert sorted(r["count"] for r in back.groupBy("_shard").count().collect()) == [2, 3]

@@ -7,10 +7,12 @@ minimum and maximum values.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections import Counter
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.tables import running_totals
+from tidepool.llm.tables import numbered, running_totals
 
 BITS = 4
 
@@ -40,22 +42,33 @@ def hilbert_index(point: list[int], bits: int) -> int:
     return index
 
 
-def _as_number(column: Column) -> Column:
-    """The first seven bytes of a text as a number, in the order of the texts."""
-    digits = F.substring(F.rpad(F.hex(column), 14, "0"), 1, 14)
-    return F.conv(digits, 16, 10).cast("double")
+def _text_bounds(rows: DataFrame, name: str) -> list[str]:
+    """Values at the ends of ``2 ** BITS - 1`` parts of similar size, by the whole texts in ``name``.
+
+    A value that several parts end in is repeated. Only the different values are sorted.
+    """
+    counts = rows.where(F.col(name).isNotNull()).groupBy(name).agg(F.count("*").alias("n"))
+    counts = running_totals(counts, [F.col(name)], ["n"], f"{name}-counts")
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(1))).first()[0]
+    parts = (1 << BITS) - 1
+    ends = F.expr(f"(n_before + n) * {parts} div {total} - n_before * {parts} div {total}")
+    found = counts.where(F.col("n_before") + F.col("n") < total).select(name, ends.alias("ends")).where("ends > 0")
+    return [value for value, ends in found.collect() for _ in range(ends)]  # fewer than ``parts``
 
 
-def _curve(rows: DataFrame, dimensions: list[str]) -> DataFrame:
+def _curve(rows: DataFrame, texts: list[str], numbers: list[str]) -> DataFrame:
     """Adds ``curve``: the dimensions quantised at their own quantiles, as a place on the curve."""
     steps = 1 << BITS
     shares = F.array(*[F.lit(k / (steps - 1)) for k in range(1, steps - 1)])
-    bounds = rows.agg(*[F.percentile_approx(d, shares, 10_000).alias(d) for d in dimensions]).first()
+    bounds = rows.agg(*[F.percentile_approx(d, shares, 10_000).alias(d) for d in numbers]).first().asDict()
+    bounds |= {d: _text_bounds(rows, d) for d in texts}
+    dimensions = [*texts, *numbers]
     cell = F.lit(0)
     for d in dimensions:
         step = F.lit(1)  # 0 is for missing values
-        for bound in sorted(set(bounds[d] or [])):
-            step = step + (F.col(d) > bound).cast("int")
+        # A frequent value takes up several steps, so that values spread over the whole dimension.
+        for bound, steps_wide in sorted(Counter(bounds[d] or []).items()):
+            step = step + F.when(F.col(d) > F.lit(bound), steps_wide).when(F.col(d).isNotNull(), 0)
         cell = cell * steps + F.coalesce(step, F.lit(0))
     places = [hilbert_index([c >> BITS * k & steps - 1 for k in reversed(range(len(dimensions)))], BITS)
               for c in range(steps ** len(dimensions))]
@@ -72,10 +85,10 @@ def shard_along_curve(docs: DataFrame, shards: int = 8) -> DataFrame:
     """
     content = F.coalesce("text", F.lit("")).cast("binary")
     rows = docs.select(F.col("doc_id").cast("long"), (F.octet_length(content) + 1).cast("long").alias("size"),
-                       F.crc32(content).alias("text_crc32"), _as_number(F.col("source")).alias("by_source"),
-                       _as_number(F.col("lang")).alias("by_lang"),
+                       F.crc32(content).alias("text_crc32"), F.col("source").cast("string").alias("by_source"),
+                       F.col("lang").cast("string").alias("by_lang"),
                        F.octet_length(content).cast("double").alias("by_size"))
-    rows = _curve(rows, ["by_source", "by_lang", "by_size"])
+    rows = _curve(rows, ["by_source", "by_lang"], ["by_size"])
     placed = running_totals(rows, [F.col(c) for c in ("curve", "text_crc32", "size", "doc_id")], [], "shards")
     total = placed.count()
     shard = F.expr(f"cast((position * {shards}L) div {max(total, 1)}L as int)")
@@ -86,9 +99,13 @@ def shard_along_curve(docs: DataFrame, shards: int = 8) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, path: str, shards: int = 8) -> None:
-    """Write the documents with all their columns as one folder per shard, in curve order."""
-    plan = shard_along_curve(docs, shards).groupBy("doc_id").agg(F.min(F.struct("shard", "slot")).alias("_to"))
-    packed = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("doc_id"))
-    rows = packed.join(plan, "doc_id").select("doc.*", F.col("_to.shard").alias("_shard"), F.col("_to.slot").alias("_slot"))
+    """Write the documents with all their columns as one folder per shard, in curve order.
+
+    Every row is written once, also rows without ``doc_id`` or that share one.
+    """
+    rows = numbered(docs)
+    plan = shard_along_curve(rows.select(F.col("row").alias("doc_id"), "doc.text", "doc.source", "doc.lang"), shards)
+    plan = plan.select(F.col("doc_id").alias("row"), F.col("shard").alias("_shard"), F.col("slot").alias("_slot"))
+    rows = rows.join(plan, "row").select("doc.*", "_shard", "_slot")
     rows = rows.repartitionByRange("_shard", "_slot").sortWithinPartitions("_shard", "_slot").drop("_slot")
     rows.write.partitionBy("_shard").parquet(path)
