@@ -67,3 +67,12 @@ def test_few_or_no_vectors(spark):
     few = [(k, [1.0, float(-k)]) for k in range(5)]
     got = nearest_neighbours(vectors(spark, few), F.col("vec_id") % 20 == 0).orderBy("rank").collect()
     assert [(r["rank"], r.vec_id) for r in got] == [(1, 1), (2, 2), (3, 3), (4, 4)]
+
+
+def test_vectors_of_each_number_of_components_are_searched(spark):
+    draw = np.random.default_rng(3)
+    rows = [(i, draw.normal(size=2 + i % 3).tolist()) for i in range(120)]
+    got = nearest_neighbours(vectors(spark, rows), F.col("vec_id") % 20 == 0, 5).orderBy("query_id", "rank").collect()
+    for query in range(0, 120, 20):
+        alike = [r for r in rows if len(r[1]) == len(rows[query][1])]
+        assert [r.vec_id for r in got if r.query_id == query] == brute(alike, rows[query], 5)

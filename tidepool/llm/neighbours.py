@@ -10,7 +10,7 @@ so far abandons the candidates that hardly can be among the nearest any more.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -179,27 +179,37 @@ def nearest_neighbours(vectors: DataFrame, asked: Column, nearest: int = 20, rec
 
     The index is fitted on about ``sample_rows`` rows and holds all. Returns ``query_id, rank`` (from 1),
     ``vec_id, score`` (the inner product of the original vectors in double precision); equal scores go by
-    ``vec_id``. Vectors that are missing, zero, of a less common length, or that hold missing or infinite
-    numbers take no part, nor do rows without ``vec_id``; of rows that repeat a ``vec_id``, one counts.
+    ``vec_id``. Vectors are compared with those of as many components; each number of components has an index of its
+    own. Vectors that are missing, zero, or that hold missing or infinite numbers take no part, nor do rows without
+    ``vec_id``; of rows that repeat a ``vec_id`` with as many components, one counts.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).where(
         _usable(F.col("embedding")) & F.col("vec_id").isNotNull())
-    common = rows.groupBy(F.size("embedding").alias("columns")).agg(
-        F.count("*").alias("n"), F.count_if(asked).alias("asked"),
-    ).orderBy(F.desc("n"), "columns").first()
-    if common is None:
+    sizes = rows.groupBy(F.size("embedding").alias("columns")).agg(
+        F.count("*").alias("n"), F.count_if(asked).alias("asked")).where("n > 1 AND asked > 0").orderBy("columns")
+    found = [_of_one_size(rows.where(F.size("embedding") == size["columns"]), asked, size["n"], size["asked"], nearest,
+                          recall, doubt, sample_rows, block_rows) for size in sizes.collect()]
+    if not found:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    rows = rows.where(F.size("embedding") == common["columns"])
-    share = min(1.0, sample_rows / common["n"])
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return reduce(DataFrame.union, found).withColumn("rank", F.row_number().over(order)).where(
+        F.col("rank") <= nearest).select("query_id", "rank", "vec_id", "score")
+
+
+def _of_one_size(rows: DataFrame, asked: Column, n: int, n_asked: int, nearest: int, recall: float, doubt: float,
+                 sample_rows: int, block_rows: int) -> DataFrame:
+    """The nearest rows that each block holds for each query, among vectors with the same number of components."""
+    spark = rows.sparkSession
+    share = min(1.0, sample_rows / n)
     sample = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < share * 1_000_000)
     sample = _vectors(sample.orderBy("vec_id").limit(2 * sample_rows).select("embedding").toArrow()["embedding"])
-    lists = max(1, min(1024, common["n"] // 500, len(sample) // 20))
+    lists = max(1, min(1024, n // 500, len(sample) // 20))
     index = fit_index(sample, lists, nearest, recall, doubt)
     shared = spark.sparkContext.broadcast(index)
 
-    blocks = -(-common["n"] // block_rows)
-    asked_blocks = max(1, -(-common["asked"] // block_rows))
+    blocks = -(-n // block_rows)
+    asked_blocks = max(1, -(-n_asked // block_rows))
     own = F.xxhash64("vec_id")
 
     def every(count: int) -> Column:
@@ -209,8 +219,5 @@ def nearest_neighbours(vectors: DataFrame, asked: Column, nearest: int = 20, rec
     left = left.withColumn("block", every(blocks))
     right = rows.withColumn("block", F.pmod(own, F.lit(blocks))).withColumn(
         "asked_block", every(asked_blocks))
-    found = left.groupBy("asked_block", "block").cogroup(right.groupBy("asked_block", "block")).applyInArrow(
+    return left.groupBy("asked_block", "block").cogroup(right.groupBy("asked_block", "block")).applyInArrow(
         partial(_search, index=shared, nearest=nearest), "query_id long, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= nearest).select(
-        "query_id", "rank", "vec_id", "score")
