@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.documents import ODD, documents
 from tidepool.llm.components import connected_components
-from tidepool.llm.overlap import drop_similar_documents, link_similar, similar_documents, with_searches
+from tidepool.llm.overlap import drop_similar_documents, first_runs, link_similar, shared_runs, similar_documents, with_searches
 from tidepool.llm.shingles import shingle_sets
 
 
@@ -70,6 +70,31 @@ def test_groups_equal_those_of_all_pairs(spark, rows, words, percent):
             assert (r.n_shingles, r.component_id) == (sizes[r.doc_id], least[r.doc_id])
 
 
+@pytest.mark.parametrize("percent", [40, 51, 80, 90, 100])
+def test_similar_sets_share_one_of_their_first_runs(percent):
+    draw, similar = random.Random(percent), 0
+    for _ in range(20_000):
+        size = draw.choice([1, 2, 3, 5, 9, 20, 40])
+        a = set(draw.sample(range(60), size))
+        b = a ^ set(draw.sample(range(60), draw.randint(0, 1 + size * (100 - percent) // 100)))
+        known = np.array(sorted(draw.sample(range(60), 10)), np.uint64)
+        if b and 100 * len(a & b) >= percent * len(a | b):
+            similar += 1
+            runs = [set(first_runs(np.array(sorted(s), np.uint64), known, known % 4, percent).tolist()) for s in (a, b)]
+            assert runs[0] & runs[1]
+    assert similar > 1000
+
+
+def test_documents_do_not_meet_over_single_phrases(spark):
+    # Invented words; most phrases of three words occur in several texts, but no two texts are similar.
+    draw = random.Random(6)
+    rows = [(i, " ".join(f"w{draw.randrange(30)}" for _ in range(60)), "en", "s") for i in range(600)]
+    phrases = [s for _, text, _, _ in rows for s in shingles(text, 3)]
+    assert len(set(phrases)) < 0.6 * len(phrases)
+    none = spark.sparkContext.broadcast((np.zeros(0, np.uint64), np.zeros(0, np.int64)))
+    assert shared_runs(documents(spark, rows), none, 3, 90).select("doc_id").distinct().count() < 30
+
+
 def test_large_groups_are_searched_in_chunks(spark):
     rows = [(k, 20 + k // 4) for k in range(400)]
     sized = spark.createDataFrame([(1, *row) for row in rows], "family int, doc_id long, n_shingles long")

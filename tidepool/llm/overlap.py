@@ -1,8 +1,9 @@
 """Documents whose word shingles overlap nearly completely, found with signature trees.
 
-Two sets that are similar enough share one of their rarest shingles: all but the largest overlap that
-could still fail leave only a short prefix of each set in which to look. Sets that share such a shingle
-meet in a block. There, a tree groups their signatures: each node knows the smallest and the largest
+Shingles have an order, rare ones first. Two sets that are similar enough differ in so few shingles that somewhere
+near the beginning of both, the same two shingles follow each other. Sets that share such a run meet in a block;
+unrelated texts share single phrases, and the more of them the larger the corpus, but hardly ever a run.
+In a block, a tree groups the signatures: each node knows the smallest and the largest
 set below it and a bitmap of all their shingles. Two trees are descended together, and a pair of nodes is
 left alone as soon as no two sets below them can overlap enough. Sets that pass are compared exactly.
 """
@@ -33,6 +34,7 @@ COMMON_FROM = 5
 #: Memory for the sets of one chunk; a search holds two chunks.
 CHUNK_BYTES = 32 << 20
 LINKS_AT_ONCE = 10_000
+RUNS_AT_ONCE = 1 << 17
 
 
 class Tree:
@@ -140,26 +142,57 @@ def _count_common(batches: Iterator[pa.RecordBatch], words: int, at_least: int)
                                          names=["shingle", "n"])
 
 
-def _describe(batches: Iterator[pa.RecordBatch], common: Broadcast, words: int, percent: int
-              ) -> Iterator[pa.RecordBatch]:
-    """Per document: size and digest of its set, its rarest shingles and its bitmap."""
-    known, counts = common.value
+def _describe(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    """Per document: size and digest of its set, and its bitmap."""
     for batch in batches:
         rows = []
         for shingles in shingle_sets(batch.column("text"), words):
             size = len(shingles)
-            rare = size - (percent * size + 99) // 100 + 1 if size else 0
-            order = shingles
-            if size and len(known):
-                at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
-                order = shingles[np.argsort(np.where(known[at] == shingles, counts[at], 0), kind="stable")]
             bits = _bitmap(shingles, _width(size)).to_bytes(_width(size) // 8, "little") if size else b""
-            rows.append((size, int(shingles.sum().view(np.int64)), int(mix(shingles).sum().view(np.int64)),
-                         order[:rare].view(np.int64), bits))
-        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary()]
+            rows.append((size, int(shingles.sum().view(np.int64)), int(mix(shingles).sum().view(np.int64)), bits))
+        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
         columns = [pa.array(c, t) for c, t in zip(zip(*rows), kinds)] if rows else [pa.array([], t) for t in kinds]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns],
-                                         names=["doc_id", "n_shingles", "digest_a", "digest_b", "rare", "bits"])
+                                         names=["doc_id", "n_shingles", "digest_a", "digest_b", "bits"])
+
+
+def first_runs(shingles: np.ndarray, known: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of the runs of which a set shares at least one with every set that is similar to it.
+
+    ``known`` ascends and holds the shingles that count as frequent. A run is a shingle and the next one in order; the
+    first one follows the last. A shingle that only this set has breaks two runs, one that only the other set has
+    breaks one. The most break if the other set is as small as can be, so it lacks ``100 - percent`` percent.
+    """
+    size = len(shingles)
+    if not size:
+        return shingles
+    if len(known):
+        at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
+        shingles = shingles[np.argsort(np.where(known[at] == shingles, counts[at], 0), kind="stable")]
+    if percent <= 50:  # All runs may be broken, so single shingles have to do.
+        return shingles[:(100 - percent) * size // 100 + 1]
+    some = 2 * (100 - percent) * size // 100 + 1
+    return mix(mix(shingles[:some]) + np.roll(shingles, -1)[:some])
+
+
+def _runs(batches: Iterator[pa.RecordBatch], common: Broadcast, words: int, percent: int) -> Iterator[pa.RecordBatch]:
+    known, counts = common.value
+
+    def together(ids: list[int], runs: list[np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([
+            pa.array(np.repeat(np.array(ids, np.int64), [len(r) for r in runs])),
+            pa.array(np.concatenate([*runs, np.zeros(0, np.uint64)]).view(np.int64))], names=["doc_id", "run"])
+
+    for batch in batches:
+        ids, runs, held = [], [], 0
+        for doc_id, shingles in zip(batch.column("doc_id").to_pylist(), shingle_sets(batch.column("text"), words)):
+            ids.append(doc_id)
+            runs.append(first_runs(shingles, known, counts, percent))
+            held += len(runs[-1])
+            if held >= RUNS_AT_ONCE:
+                yield together(ids, runs)
+                ids, runs, held = [], [], 0
+        yield together(ids, runs)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
@@ -284,6 +317,12 @@ def _only_members(texts: DataFrame, members: DataFrame) -> DataFrame:
     return texts.where("doc_id IS NOT NULL").where(may_be_member(place))
 
 
+def shared_runs(texts: DataFrame, common: Broadcast, words: int, percent: int) -> DataFrame:
+    """Rows ``doc_id, run`` for the runs that more than one document has among its first ones."""
+    runs = texts.mapInArrow(partial(_runs, common=common, words=words, percent=percent), "doc_id long, run long")
+    return runs.withColumn("n", F.count("*").over(Window.partitionBy("run"))).where("n > 1").drop("n")
+
+
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80,
                       common_shingles: int = COMMON_SHINGLES, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Group documents that chains of similar pairs connect.
@@ -306,25 +345,25 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80,
     shared = spark.sparkContext.broadcast((known[by_value], common["n"].to_numpy()[by_value]))
 
     described = store(texts.mapInArrow(
-        partial(_describe, common=shared, words=words, percent=percent),
-        "doc_id long, n_shingles long, digest_a long, digest_b long, rare array<long>, bits binary"), "shingles")
+        partial(_describe, words=words),
+        "doc_id long, n_shingles long, digest_a long, digest_b long, bits binary"), "shingles")
     some = described.where("n_shingles > 0 AND doc_id IS NOT NULL")
     equal = ["n_shingles", "digest_a", "digest_b"]
     firsts = some.groupBy(*equal).agg(F.min("doc_id").alias("first_id"))
-    copies = store(some.select("doc_id", *equal).join(firsts, equal).select("doc_id", "first_id"), "copies")
-    different = copies.where("doc_id = first_id").select("doc_id").distinct()
-    sets = store(some.join(different, "doc_id").select("doc_id", "n_shingles", "rare", "bits"), "different-sets")
+    copies = store(some.select("doc_id", *equal).join(firsts, equal).select("doc_id", "n_shingles", "first_id"), "copies")
+    different = copies.where("doc_id = first_id").select("doc_id", "n_shingles").distinct()
+    sets = some.select("doc_id", "n_shingles", "bits")
 
-    # Documents meet in a block if they share a rare shingle and no gap in size between them is too wide.
-    rare = sets.select("doc_id", "n_shingles", F.explode("rare").alias("shingle"))
-    by_size = Window.partitionBy("shingle").orderBy("n_shingles")
+    # Documents meet in a block if they share a run and no gap in size between them is too wide.
+    runs = shared_runs(_only_members(texts, different), shared, words, percent).join(different, "doc_id")
+    by_size = Window.partitionBy("run").orderBy("n_shingles")
     too_small = 100 * F.lag("n_shingles").over(by_size) < percent * F.col("n_shingles")
-    rare = rare.withColumn("gap", F.coalesce(too_small.cast("int"), F.lit(0)))
-    rare = rare.withColumn("gaps", F.sum("gap").over(by_size))
-    rare = with_searches(rare, ["shingle", "gaps"], 512 + F.col("n_shingles"), percent, chunk_bytes)
-    block = Window.partitionBy("shingle", "gaps")
-    # Similar documents share many shingles: blocks are named by their members, so that equal ones become one.
-    blocks = rare.select("doc_id", "searches", F.count("*").over(block).alias("n"), F.bit_xor(
+    runs = runs.withColumn("gap", F.coalesce(too_small.cast("int"), F.lit(0)))
+    runs = runs.withColumn("gaps", F.sum("gap").over(by_size))
+    runs = with_searches(runs, ["run", "gaps"], 512 + F.col("n_shingles"), percent, chunk_bytes)
+    block = Window.partitionBy("run", "gaps")
+    # Similar documents share many runs: blocks are named by their members, so that equal ones become one.
+    blocks = runs.select("doc_id", "searches", F.count("*").over(block).alias("n"), F.bit_xor(
         F.xxhash64("doc_id", "n_shingles")).over(block).alias("block")).where("n > 1")
     blocks = blocks.select("doc_id", "block", F.explode("searches").alias("search")).select(
         F.xxhash64("block", "search").alias("block"), "doc_id")
