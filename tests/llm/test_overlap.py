@@ -92,7 +92,8 @@ def test_documents_do_not_meet_over_single_phrases(spark):
     phrases = [s for _, text, _, _ in rows for s in shingles(text, 3)]
     assert len(set(phrases)) < 0.6 * len(phrases)
     none = spark.sparkContext.broadcast((np.zeros(0, np.uint64), np.zeros(0, np.int64)))
-    assert shared_runs(documents(spark, rows), none, 3, 90).select("doc_id").distinct().count() < 30
+    docs = documents(spark, rows)
+    assert shared_runs(docs, docs, none, 3, 90).select("doc_id").distinct().count() < 30
 
 
 def test_large_groups_are_searched_in_chunks(spark):

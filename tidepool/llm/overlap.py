@@ -175,7 +175,8 @@ def first_runs(shingles: np.ndarray, known: np.ndarray, counts: np.ndarray, perc
     return mix(mix(shingles[:some]) + np.roll(shingles, -1)[:some])
 
 
-def _runs(batches: Iterator[pa.RecordBatch], common: Broadcast, words: int, percent: int) -> Iterator[pa.RecordBatch]:
+def _runs(batches: Iterator[pa.RecordBatch], members: Broadcast, common: Broadcast, words: int, percent: int
+          ) -> Iterator[pa.RecordBatch]:
     known, counts = common.value
 
     def together(ids: list[int], runs: list[np.ndarray]) -> pa.RecordBatch:
@@ -184,6 +185,7 @@ def _runs(batches: Iterator[pa.RecordBatch], common: Broadcast, words: int, perc
             pa.array(np.concatenate([*runs, np.zeros(0, np.uint64)]).view(np.int64))], names=["doc_id", "run"])
 
     for batch in batches:
+        batch = batch.filter(_may_be_member(members, batch.column("place")))
         ids, runs, held = [], [], 0
         for doc_id, shingles in zip(batch.column("doc_id").to_pylist(), shingle_sets(batch.column("text"), words)):
             ids.append(doc_id)
@@ -297,29 +299,46 @@ def with_searches(rows: DataFrame, group: list[str], weight: Column, percent: in
         F.least(other, "chunk").alias("low"), F.greatest(other, "chunk").alias("high")))).drop("chunk", "least")
 
 
-def _only_members(texts: DataFrame, members: DataFrame) -> DataFrame:
-    """Leave out nearly all rows whose ``doc_id`` isn't in ``members``, before anything is shuffled.
+def _place() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(MEMBER_BITS))
 
-    A bitmap over hashed ids of fixed size says which rows may be there; the join that follows is exact.
-    """
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(MEMBER_BITS))
-    words = members.select(place.alias("place")).groupBy(F.shiftright("place", 5).alias("word")).agg(
+
+def _member_map(members: DataFrame) -> Broadcast:
+    """A bitmap of fixed size over the hashed ids of ``members``."""
+    words = members.select(_place().alias("place")).groupBy(F.shiftright("place", 5).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(place & 31 as int))")).alias("bits")).toArrow()
     bitmap = np.zeros(MEMBER_BITS // 32, np.int64)
     bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
-    shared = texts.sparkSession.sparkContext.broadcast(bitmap)
+    return members.sparkSession.sparkContext.broadcast(bitmap)
+
+
+def _may_be_member(members: Broadcast, places: pa.Array) -> pa.Array:
+    at = places.to_numpy(zero_copy_only=False)
+    return pa.array((members.value[at >> 5] >> (at & 31) & 1).astype(bool))
+
+
+def _only_members(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Leave out nearly all rows whose ``doc_id`` isn't in ``members``, before anything is shuffled.
+
+    The bitmap says which rows may be there; the join that follows is exact.
+    """
+    shared = _member_map(members)
 
     @F.arrow_udf("boolean")
     def may_be_member(places: pa.Array) -> pa.Array:
-        at = places.to_numpy(zero_copy_only=False)
-        return pa.array((shared.value[at >> 5] >> (at & 31) & 1).astype(bool))
+        return _may_be_member(shared, places)
+
+    return texts.where("doc_id IS NOT NULL").where(may_be_member(_place()))
 
-    return texts.where("doc_id IS NOT NULL").where(may_be_member(place))
 
+def shared_runs(texts: DataFrame, members: DataFrame, common: Broadcast, words: int, percent: int) -> DataFrame:
+    """Rows ``doc_id, run`` for the runs that more than one document has among its first ones.
 
-def shared_runs(texts: DataFrame, common: Broadcast, words: int, percent: int) -> DataFrame:
-    """Rows ``doc_id, run`` for the runs that more than one document has among its first ones."""
-    runs = texts.mapInArrow(partial(_runs, common=common, words=words, percent=percent), "doc_id long, run long")
+    Only ``members`` count, and few others. They are told apart where the runs are computed: a function of its own would
+    keep a second Python process busy beside each task.
+    """
+    runs = texts.where("doc_id IS NOT NULL").select("doc_id", "text", _place().alias("place")).mapInArrow(
+        partial(_runs, members=_member_map(members), common=common, words=words, percent=percent), "doc_id long, run long")
     return runs.withColumn("n", F.count("*").over(Window.partitionBy("run"))).where("n > 1").drop("n")
 
 
@@ -355,7 +374,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80,
     sets = some.select("doc_id", "n_shingles", "bits")
 
     # Documents meet in a block if they share a run and no gap in size between them is too wide.
-    runs = shared_runs(_only_members(texts, different), shared, words, percent).join(different, "doc_id")
+    runs = shared_runs(texts, different, shared, words, percent).join(different, "doc_id")
     by_size = Window.partitionBy("run").orderBy("n_shingles")
     too_small = 100 * F.lag("n_shingles").over(by_size) < percent * F.col("n_shingles")
     runs = runs.withColumn("gap", F.coalesce(too_small.cast("int"), F.lit(0)))
