@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -35,6 +36,22 @@ def test_ids_equal_the_tokenizers_own(spark, small_dir, tokenizer):
         assert ids.tolist() == own.ids, text[:80]
 
 
+def test_known_words_take_little_memory():
+    with open(PATH, encoding="utf-8") as file:
+        words = WordTokenizer(file.read())
+    # Made-up words, so that each is new to the tokenizer.
+    texts = pa.array([" ".join(f"word{k}x" for k in range(first, first + 1000)) for first in range(0, 30_000, 1000)])
+    tracemalloc.start()
+    try:
+        before = pa.total_allocated_bytes()
+        ids = [part.tolist() for part in words.encode(texts)]
+        assert [part.tolist() for part in words.encode(texts)] == ids
+        del ids
+        assert tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before < 100 * 30_000
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_plan_places_every_piece_once_with_little_padding(seed):
     draw = random.Random(seed)

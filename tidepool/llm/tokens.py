@@ -20,7 +20,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-BYTES_AT_ONCE = 24 << 20
+BYTES_AT_ONCE = 8 << 20
 #: Words whose ids are remembered from one batch to the next.
 REMEMBERED_WORDS = 1_000_000
 
@@ -35,9 +35,15 @@ class WordTokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         letters = [chr(c) for c in range(0xDF, 0x100) if chr(c).isalpha()]
-        self.known: dict[str, bytes] = {}
+        self._forget()
         self.spelled = str.maketrans({c: self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters})
 
+    def _forget(self) -> None:
+        # Words and ids stand one after the other: a Python object for each would take several times the memory.
+        self.words = pa.array([], pa.string())
+        self.ids = np.zeros(0, np.uint32)
+        self.ends = np.zeros(1, np.int64)
+
     def word(self, word: str) -> list[int]:
         if _PLAIN_WORD.fullmatch(word):  # nothing to split or to normalise but case
             return [t.id for t in self.tokenizer.model.tokenize(word.lower().translate(self.spelled))]
@@ -59,24 +65,32 @@ class WordTokenizer:
         apart = pc.replace_substring_regex(texts, r"(\pL)([.,;:!?]+)(\s|$)", r"\1 \2\3")
         words = pc.ascii_split_whitespace(apart)
         distinct = words.flatten().dictionary_encode()
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        ids = []
-        for word in distinct.dictionary.to_pylist():
-            found = self.known.get(word)
-            if found is None:
-                found = self.known[word] = array("I", self.word(word)).tobytes()
-            ids.append(found)
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        flat = np.frombuffer(b"".join(ids), np.uint32)
-        begins = np.cumsum(lengths) - lengths
-        places = distinct.indices.to_numpy()
+        places = self._places(distinct.dictionary)[distinct.indices.to_numpy()]
+        ids, ends = self.ids, self.ends
         bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
         for begin, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
             word = places[begin:end]
-            count = lengths[word]
+            first = ends[word]
+            count = ends[word + 1] - first
             total = int(count.sum())
-            yield flat[np.repeat(begins[word] - np.cumsum(count) + count, count) + np.arange(total)]
+            yield ids[np.repeat(first - np.cumsum(count) + count, count) + np.arange(total)]
+
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """Where the words stand among the known ones; new words are tokenized and added."""
+        if len(self.words) > REMEMBERED_WORDS:
+            self._forget()
+        places = pc.index_in(words, value_set=self.words)
+        new = words.filter(places.is_null())
+        ids, ends = array("I"), array("q")
+        for word in new.to_pylist():
+            ids.extend(self.word(word))
+            ends.append(len(ids))
+        found = places.fill_null(0).to_numpy().copy()
+        found[places.is_null().to_numpy(zero_copy_only=False)] = np.arange(len(self.words), len(self.words) + len(new))
+        self.words = pa.concat_arrays([self.words, new])
+        self.ends = np.append(self.ends, np.frombuffer(ends, np.int64) + len(self.ids))
+        self.ids = np.append(self.ids, np.frombuffer(ids, np.uint32))
+        return found
 
 
 @lru_cache(maxsize=2)
