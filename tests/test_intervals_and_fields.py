@@ -38,6 +38,30 @@ def test_overlaps_equal_all_pairs(spark):
     assert len(found) == len(set(found)) == expected > 1000
 
 
+@pytest.mark.parametrize("groups,at_once", [(1, 1 << 18), (5, 1 << 18), (3, 10)])
+def test_overlaps_are_added_up_where_they_are_found(spark, groups, at_once):
+    draw, day = random.Random(3), dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for k in range(200):
+        first = draw.randrange(200)
+        rows.append((draw.choice("ab"), k % 23, day + dt.timedelta(hours=first),
+                     day + dt.timedelta(hours=first + draw.choice([0, 0, 1, 5, 150]))))
+    stays = spark.createDataFrame([*rows, (None, 1, day, day), ("a", None, day, day)],
+                                  "place string, id int, first timestamp, last timestamp")
+    got = overlapping_pairs(stays, ["place"], "id", "first", "last", totals=True, groups=groups, at_once=at_once)
+    assert plan_text(got).count("hashpartitioning") == 1  # only the intervals themselves move, not their pairs
+    found = {(r.place, *sorted((r.one, r.other))): (r.overlaps, r.first, r.last, r.micros) for r in got.collect()}
+    expected = {}
+    for p, i, a, b in rows:
+        for q, j, c, d in rows:
+            if p == q and i < j and a <= d and c <= b:
+                expected.setdefault((p, i, j), []).append((max(a, c), min(b, d)))
+    assert got.count() == len(found) == len(expected) > 200
+    assert {key: (n, a.timestamp(), b.timestamp(), micros) for key, (n, a, b, micros) in found.items()} == {
+        key: (len(both), min(a for a, _ in both).timestamp(), max(b for _, b in both).timestamp(),
+              sum((b - a) // dt.timedelta(microseconds=1) for a, b in both)) for key, both in expected.items()}
+
+
 def test_fields_of_json_texts():
     assert field_kinds(b' {"a": [1, {"B": null}, "x", 2.5], "a b": {"c": true}}\n') == {
         ("$", "object"), ("$.a", "array"), ("$.a[]", "number"), ("$.a[]", "object"), ("$.a[]", "string"), ("$.a[].B", "null"),
