@@ -32,6 +32,32 @@ def test_text_objects_keep_edges_of_text(spark, tmp_path):
     assert back == {i: t for i, t in texts}
 
 
+def test_many_text_objects_take_few_tasks(spark, tmp_path):
+    # Made-up messages: empty, repeated and without a number.
+    texts = [(i, "" if i % 7 == 0 else f"line {i}\n") for i in range(120)] + [(5, "line 5\n"), (None, "no number")]
+    prefix = str(tmp_path / "objects")
+    objects.write_text_objects(spark.createDataFrame(texts, "msg_id int, data string"), "msg_id", "data", prefix)
+    sc, part_size = spark.sparkContext, spark.conf.get("spark.sql.files.maxPartitionBytes")
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    listing_tasks = spark.conf.get(setting)
+    sc.setJobGroup("list text objects", "")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4m")  # an object a part
+    try:
+        back = objects.read_text_objects(spark, prefix, "msg_id")
+        assert back.rdd.getNumPartitions() <= 4 * sc.defaultParallelism
+        rows = [tuple(r) for r in back.collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", part_size)
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    tracker = sc.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("list text objects") for s in tracker.getJobInfo(job).stageIds]
+    assert max(tracker.getStageInfo(s).numTasks for s in stages) <= 4 * sc.defaultParallelism
+    assert spark.conf.get(setting) == listing_tasks
+    # Texts of one name share an object.
+    expected = {i: t for i, t in texts} | {5: "line 5\n\nline 5\n"}
+    assert len(rows) == len(expected) and dict(rows) == expected
+
+
 def test_listing_is_relative_and_sized(spark, tmp_path):
     root = tmp_path / "bucket"
     (root / "a" / "b").mkdir(parents=True)
