@@ -1,8 +1,12 @@
 """Overlapping intervals against all pairs, JSON fields against known texts, and tables in hash partitions."""
 
 import datetime as dt
+import decimal
 import random
+import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,6 +28,26 @@ def test_matches_sql(spark, data_dir, job, sql):
     assert_same(job(spark, data_dir), sql, data_dir)
 
 
+def test_subtotals_count_buyers_without_repeating_them(spark, tmp_path):
+    # Made-up sales: few buyers with many sales each, missing values everywhere, and every fifth sale loaded twice.
+    draw, day = random.Random(4), dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    sales_lines = [(k, draw.choice([None, 1, 1, 1, 2, 3, 4, 5, 6]), decimal.Decimal(draw.randrange(9999)) / 100,
+                    draw.choice([None, "", "EUR", "eur", "USD"]), draw.choice([None, "card", "card ", "cash"]),
+                    draw.choice([None, day + dt.timedelta(hours=draw.randrange(3000))])) for k in range(60)]
+    table = pa.table(dict(zip(
+        ["transaction_id", "user_id", "total_amount", "currency", "payment_method", "created_at"],
+        [pa.array(values, kind) for values, kind in zip(zip(*sales_lines, *sales_lines[::5]), [
+            pa.int64(), pa.int64(), pa.decimal128(10, 2), pa.string(), pa.string(), pa.timestamp("us", "UTC")])])))
+    pq.write_table(table, tmp_path / "shop_transactions.parquet")
+    report = sales.subtotals(spark, str(tmp_path))
+    assert assert_same(report, sales.SUBTOTALS_SQL, str(tmp_path)) > 50
+    empty = tmp_path / "empty"
+    empty.mkdir()
+    pq.write_table(table.slice(0, 0), empty / "shop_transactions.parquet")
+    assert sales.subtotals(spark, str(empty)).count() == 0
+    assert not re.search(r"Keys \[\d+\]: \[[^]]*spark_grouping_id[^]]*user_id", plan_text(report))
+
+
 def test_overlaps_equal_all_pairs(spark):
     draw, day = random.Random(2), dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
     rows = []

Subtotals (sales_subtotals): count buyers without repeating them for each way to split

Symptom: Tasks spilled to disk while distinct buyers were counted for all eight ways to split the sales.
Evidence: Every buyer's sums were repeated eight times, then hashed and shuffled by group and buyer: 10.4 of 13.3 million shuffled rows.
Fix: A buyer's sums meet in one task, which marks the first in each group by three sorts; only finished groups are repeated.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 932 -> 306 s, shuffle 2.87 -> 1.23 GB, spill 1.75 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 53 -> 7 s, peak JVM execution memory of a task 839 -> 504 MB; at 6 GB of input CPU 4376 -> 1146 s, shuffle 16.40 -> 7.26 GB, spill 10.01 -> 0.00 GB, read 1.76 -> 1.76 GB, longest task 89 -> 19 s, peak JVM execution memory of a task 2550 -> 1040 MB; with hot keys, at 1 GB of input CPU 983 -> 308 s, shuffle 2.87 -> 1.23 GB, spill 1.75 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 55 -> 8 s, peak JVM execution memory of a task 839 -> 504 MB.

@@ -635,15 +635,34 @@ def subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions, revenue and buyers by month, currency and payment method, with all subtotals and the grand total.
 
     ``by_month``, ``by_currency`` and ``by_payment_method`` tell a subtotal from a group whose value is missing. Sales are
-    summed up per buyer first, so that only these sums are repeated for each of the eight ways to split them.
+    summed up per buyer first. A buyer's sums then meet in one task, which marks the first of them in each group that the
+    buyer belongs to, so a group has as many buyers as marks. Only the finest groups with their marks, never the buyers,
+    are repeated for each of the eight ways to split them.
     """
     sales = unique_sales(spark, data_dir, "user_id", "currency", "payment_method", "total_amount", "created_at")
     keys = ["month", "currency", "payment_method"]
-    per_buyer = sales.withColumn("month", _month()).groupBy(*keys, "user_id").agg(
-        F.count("*").alias("transactions"), F.sum("total_amount").alias("revenue"))
-    cube = per_buyer.cube(*keys).agg(
+    marked = sales.withColumn("month", _month()).groupBy(*keys, "user_id").agg(
+        F.count("*").alias("transactions"), F.sum("total_amount").alias("revenue")).repartition("user_id")
+    # In order of all three keys, a buyer's sums of one group stand together where sales are split by the first key or the
+    # first two, so three orders serve every way to split. The ways are numbered as by grouping_id.
+    for order, by_one, by_two in [(["month", "currency", "payment_method"], 3, 1),
+                                  (["currency", "payment_method", "month"], 5, 4),
+                                  (["payment_method", "month", "currency"], 6, 2)]:
+        in_order = Window.partitionBy("user_id").orderBy(*order)
+        marked = marked.withColumns({"first_7": F.row_number().over(in_order) == 1,
+                                     "before_one": F.lag(order[0]).over(in_order),
+                                     "before_two": F.lag(order[1]).over(in_order)})
+        first_by_one = F.col("first_7") | ~F.col("before_one").eqNullSafe(F.col(order[0]))
+        first_by_two = first_by_one | ~F.col("before_two").eqNullSafe(F.col(order[1]))
+        marked = marked.withColumns({f"first_{by_one}": first_by_one, f"first_{by_two}": first_by_two}).drop(
+            "before_one", "before_two")
+    finest = marked.withColumn("first_0", F.lit(True)).groupBy(*keys).agg(
+        F.sum("transactions").alias("transactions"), F.sum("revenue").alias("revenue"),
+        *[F.count(F.when(F.col(f"first_{way}"), F.col("user_id"))).alias(f"buyers_{way}") for way in range(8)])
+    cube = finest.cube(*keys).agg(
         *[(F.grouping(key) == 0).alias(f"by_{key}") for key in keys], F.sum("transactions").alias("transactions"),
-        F.sum("revenue").cast(MONEY).alias("revenue"), F.count_distinct("user_id").alias("buyers"))
+        F.sum("revenue").cast(MONEY).alias("revenue"),
+        F.array(*[F.sum(f"buyers_{way}") for way in range(8)])[F.grouping_id()].alias("buyers"))
     return cube.select(*[f"by_{key}" for key in keys], *keys, "transactions", "revenue", "buyers")
 
 
