@@ -339,13 +339,13 @@ def velocity_alerts(spark: SparkSession, data_dir: str, span_seconds: int = 600,
     Time is cut into slices as long as the look-back. Each payment is judged in its own slice, where those of
     the slice before are at hand too, so a user with very many payments is spread over many tasks.
     """
-    parsed = accepted(_payments(spark, data_dir)).select(
-        "partition", "offset", "tx_id", "user_id", "event_time", "amount")
-    once = parsed.where("tx_id IS NOT NULL").groupBy("tx_id").agg(
-        F.min_by(F.struct(*parsed.columns), F.struct("partition", "offset")).alias("first")).select("first.*")
+    # A number of its own keeps each payment without tx_id, so every record is parsed once and goes through one aggregation.
+    columns = ["partition", "offset", "tx_id", "user_id", "event_time", "amount"]
+    parsed = accepted(_payments(spark, data_dir).withColumn("row", F.monotonically_increasing_id()))
+    once = parsed.groupBy("tx_id", F.when(F.col("tx_id").isNull(), F.col("row")).alias("row")).agg(
+        F.min_by(F.struct(*columns), F.struct("partition", "offset")).alias("first")).select("first.*")
     span = span_seconds * 1_000_000
-    counted = once.union(parsed.where("tx_id IS NULL")).where("user_id IS NOT NULL").withColumn(
-        "at", F.unix_micros("event_time"))
+    counted = once.where("user_id IS NOT NULL").withColumn("at", F.unix_micros("event_time"))
     own = F.floor(F.col("at") / F.lit(span))
     sliced = counted.withColumn("own", own).withColumn("slice", F.explode(F.array("own", F.col("own") + 1)))
     recent = Window.partitionBy("user_id", "slice").orderBy("at").rangeBetween(1 - span, 0)

@@ -29,22 +29,24 @@ def parse_payments(records: DataFrame) -> DataFrame:
     (invalid UTF-8, not JSON, not an object, truncated), 'bad_time' (ts absent or not ISO-8601
     with an offset, or an impossible date).
     """
-    value = F.col("value")
-    text = decode_payload(value)
-    is_object = F.coalesce(is_utf8(value), F.lit(False)) & is_json_object(text)
-    data = F.from_json(text, PAYMENT_SCHEMA)
+    # Text, check and fields are columns before they are used, so a record is decoded and parsed once, not once a field.
+    value, raw, is_object, data = (F.col(c) for c in ("value", "raw", "is_object", "data"))
+    texts = records.select("partition", "offset", "timestamp", decode_payload(value).alias("raw"),
+                           F.coalesce(is_utf8(value), F.lit(False)).alias("is_text"))
+    checked = texts.select("partition", "offset", "timestamp", "raw", F.from_json(raw, PAYMENT_SCHEMA).alias("data"),
+                           (F.col("is_text") & is_json_object(raw)).alias("is_object"))
     event_time = parse_event_time(data["ts"])
     finite = F.when(F.abs(data["amount"]) < float("inf"), data["amount"])  # the text "NaN" is not a number
-    reason = (F.when(value.isNull(), F.lit("null_value"))
-              .when(is_blank(text), F.lit("empty"))
+    reason = (F.when(raw.isNull(), F.lit("null_value"))
+              .when(is_blank(raw), F.lit("empty"))
               .when(~is_object, F.lit("not_json"))
               .when(event_time.isNull(), F.lit("bad_time")))
-    return records.select(
+    return checked.select(
         "partition", "offset", "timestamp",
         *[F.when(is_object, data[c]).alias(c) for c in ("tx_id", "user_id")],
         F.when(is_object, finite).alias("amount"), F.when(is_object, data["currency"]).alias("currency"),
         F.when(is_object, event_time).alias("event_time"),
-        reason.alias("reason"), text.alias("raw"))
+        reason.alias("reason"), "raw")
 
 
 def parsed_objects(parsed: DataFrame) -> DataFrame:
